@@ -257,13 +257,17 @@ class DemandCheck:
     only rejected orders are expanded by recipe line.
     """
 
-    def __init__(self, t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG):
+    def __init__(self, t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, attrs: DataFrame | None = None,
+                 recipes: DataFrame | None = None, extrusion: DataFrame | None = None,
+                 packing: DataFrame | None = None):
+        """Stored results (for example tables a refresh job has already written) may be passed
+        in place of recomputing them."""
         self.t = t
         self.cfg = cfg
-        self.attrs = item_attributes(t)
-        self.recipes = blend_recipes(t, cfg, attrs=self.attrs)
-        self.extrusion = extrusion_rates(t, cfg, self.attrs)
-        self.packing = packing_rates(t, cfg, self.attrs)
+        self.attrs = item_attributes(t) if attrs is None else attrs
+        self.recipes = blend_recipes(t, cfg, attrs=self.attrs) if recipes is None else recipes
+        self.extrusion = extrusion_rates(t, cfg, self.attrs) if extrusion is None else extrusion
+        self.packing = packing_rates(t, cfg, self.attrs) if packing is None else packing
 
     def goods(self) -> DataFrame:
         """Per finished good in the recipes: whether every component has an extrusion rate."""
@@ -446,12 +450,14 @@ def component_where_used(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> Dat
 # Bulk inventory
 
 
-def inventory_positions(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, chk: DemandCheck | None = None) -> DataFrame:
+def inventory_positions(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, chk: DemandCheck | None = None,
+                        accepted: DataFrame | None = None) -> DataFrame:
     """Per (component, facility): stock pounds on hand (``actual``) and pounds needed by accepted
     demand for buyable components (``needed``); a missing side is 0."""
     chk = DemandCheck(t, cfg) if chk is None else chk
     actual = stock_pounds(t.inventory, t.work_centers, chk.attrs)
-    acc = chk.accepted().groupBy("finished_good", "facility").agg(F.sum("demand_pounds").alias("_pounds"))
+    accepted = chk.accepted() if accepted is None else accepted
+    acc = accepted.groupBy("finished_good", "facility").agg(F.sum("demand_pounds").alias("_pounds"))
     lines = chk.recipes.select("finished_good", "component_formula", "blend_percentage")
     need = acc.join(lines, "finished_good", "inner").withColumn("_need", F.col("_pounds") * F.col("blend_percentage"))
     buyable = t.item_facility.filter(F.col("item_status") == "1").select(
@@ -479,9 +485,10 @@ def stock_pounds(inventory: DataFrame, work_centers: DataFrame, attrs: DataFrame
     )
 
 
-def bulk_inventory(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, chk: DemandCheck | None = None) -> DataFrame:
+def bulk_inventory(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, chk: DemandCheck | None = None,
+                   accepted: DataFrame | None = None) -> DataFrame:
     """Bulk stock per component and facility, topped up to what accepted demand needs."""
-    pos = inventory_positions(t, cfg, chk)
+    pos = inventory_positions(t, cfg, chk, accepted)
     return pos.select("component_formula", "facility", F.greatest("actual", "needed").alias("quantity"))
 
 
