@@ -456,7 +456,7 @@ SELECT run, category_code, work_center, starting_date, sum(hours) AS hours, coun
 FROM daily WHERE category_code IN ('INT', 'FG') AND starting_date IS NOT NULL
 GROUP BY 1, 2, 3, 4"""
 
-CAMPAIGNS_CTE = f"""
+CAMPAIGN_RAW_CTE = """
 flagged AS (
   SELECT *, CASE WHEN lag(item_number) OVER w IS NULL AND row_number() OVER w = 1 THEN 1
                  WHEN lag(item_number) OVER w IS DISTINCT FROM item_number THEN 1 ELSE 0 END AS st
@@ -480,7 +480,10 @@ camp_raw AS (
     first(work_order_ref ORDER BY sequence, src_ord) AS work_order_ref,
     round_even(sum(demand), 1) AS demand, round_even(sum(production), 1) AS production,
     round_even(sum(hours), 1) AS hours
-  FROM numbered GROUP BY run, work_center, cid),
+  FROM numbered GROUP BY run, work_center, cid)"""
+
+CAMPAIGNS_CTE = f"""
+{CAMPAIGN_RAW_CTE},
 stock AS (SELECT item_number, facility_code, sum(inventory) AS inventory FROM invf GROUP BY 1, 2),
 camps AS (
   SELECT c.run, c.work_center, c.sequence, c.item_number, c.purchase_order, c.starting_date, c.starting_hour,

@@ -86,7 +86,11 @@ def at_hour(date_col: str, hour_col: str):
 
 def extrusion_rows(t: Tables, process_date=None, keep_src_ord: bool = False) -> DataFrame:
     """The extrusion schedule in report shape (``extrusion_facts``), optionally with src_ord."""
-    s = t.schedule_bulk
+    return clean_extrusion(t.schedule_bulk, process_date, keep_src_ord)
+
+
+def clean_extrusion(s: DataFrame, process_date=None, keep_src_ord: bool = False) -> DataFrame:
+    """Row-by-row cleaning of extrusion schedule rows into report shape (works on streams too)."""
     cols = [
         F.col("run"), F.col("machine").alias("work_center"), F.col("machine_code").alias("work_center_code"),
         F.col("facility"), F.col("facility_code"), F.col("bulk_code").alias("item_number"),

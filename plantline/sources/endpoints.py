@@ -85,6 +85,13 @@ class EndpointDataSource(DataSource):
 
 
 def _register(spark: SparkSession) -> None:
+    # The reader runs in executor Python workers, which need not have this package installed:
+    # ship this module's code with the data source instead of a reference to it.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(EndpointDataSource)
 
 
@@ -94,12 +101,17 @@ def read_endpoint_table(spark: SparkSession, url: str, table: str) -> DataFrame:
     return read_endpoint_tables(spark, {table: url})[table]
 
 
-def read_endpoint_tables(spark: SparkSession, urls: dict[str, str]) -> dict[str, DataFrame]:
+def read_endpoint_tables(spark: SparkSession, urls: dict[str, str], staging: str | None = None) -> dict[str, DataFrame]:
     """Fetch several tables, one URL each, in one parallel scan; returns typed frames by name.
 
     All URLs are read by a single scan with one partition per URL, so the fetches run at the same
-    time on different executors. Fields are text; each table is then split out and typed.
+    time on different executors, and each URL is fetched once: the text rows are landed in
+    ``staging`` (a new folder under the shared work folder by default) and every table is typed
+    from there.
     """
+    from plantline.functions.exprs import recode
+    from plantline.session import scratch_path
+
     _register(spark)
     names = list(urls)
     fields: list[str] = []
@@ -110,9 +122,13 @@ def read_endpoint_tables(spark: SparkSession, urls: dict[str, str]) -> dict[str,
     schema = StructType([StructField("_url", StringType()), StructField("_pos", LongType())]
                         + [StructField(f, StringType()) for f in fields])
     raw = spark.read.format(FORMAT).schema(schema).option("urls", json.dumps([urls[t] for t in names])).load()
+    staging = staging or scratch_path(spark, "endpoint-extracts")
+    raw.withColumn("_table", recode("_url", {u: t for t, u in urls.items()})).write.mode("overwrite").partitionBy(
+        "_table").parquet(staging)
+    landed = spark.read.schema(StructType(schema.fields + [StructField("_table", StringType())])).parquet(staging)
     out = {}
     for t in names:
-        part = raw.filter(F.col("_url") == urls[t])
+        part = landed.filter(F.col("_table") == t)
         declared = [f.name for f in TABLES[t].fields]
         cols = [F.col(c) for c in declared if c != "src_ord"]
         if "src_ord" in declared:
