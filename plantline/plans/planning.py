@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +59,14 @@ def run_col(t: Tables, run: str | None) -> Column:
 
 
 def item_attributes(t: Tables) -> DataFrame:
-    """One row per item: each attribute's first non-null value in extract order."""
-    return first_per_key(t.item_master, ["item_number"], "src_ord", list(ATTRIBUTE_COLS))
+    """One row per item: each attribute's first non-null value in extract order.
+
+    The collapsed master feeds most plans several times over; it is persisted (memory, then
+    disk) so every branch reads one computed copy instead of re-aggregating the master with its
+    own column subset. Lost blocks are recomputed from the master.
+    """
+    return first_per_key(t.item_master, ["item_number"], "src_ord", list(ATTRIBUTE_COLS)).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def item_key_violations(t: Tables) -> DataFrame:
@@ -265,9 +272,11 @@ class DemandCheck:
         self.t = t
         self.cfg = cfg
         self.attrs = item_attributes(t) if attrs is None else attrs
-        self.recipes = blend_recipes(t, cfg, attrs=self.attrs) if recipes is None else recipes
-        self.extrusion = extrusion_rates(t, cfg, self.attrs) if extrusion is None else extrusion
-        self.packing = packing_rates(t, cfg, self.attrs) if packing is None else packing
+        # Recipes and rates are each read by several branches of the demand plans.
+        keep = StorageLevel.MEMORY_AND_DISK
+        self.recipes = blend_recipes(t, cfg, attrs=self.attrs).persist(keep) if recipes is None else recipes
+        self.extrusion = extrusion_rates(t, cfg, self.attrs).persist(keep) if extrusion is None else extrusion
+        self.packing = packing_rates(t, cfg, self.attrs).persist(keep) if packing is None else packing
 
     def goods(self) -> DataFrame:
         """Per finished good in the recipes: whether every component has an extrusion rate."""

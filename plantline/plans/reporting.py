@@ -8,6 +8,7 @@ nearest in size.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -262,7 +263,9 @@ def assign_work_orders(camps: DataFrame, orders: DataFrame, cfg: PlanningConfig
 def assigned_campaigns(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, process_date=None, run: str | None = None,
                        chk: DemandCheck | None = None) -> DataFrame:
     """Campaigns matched to the open intermediate order nearest in size."""
-    camps = campaigns(t, cfg, process_date, run, chk)
+    # Campaigns come from the largest table through ordered scans; keep one computed copy for
+    # the several branches of the nearest-size match.
+    camps = campaigns(t, cfg, process_date, run, chk).persist(StorageLevel.MEMORY_AND_DISK)
     orders = open_work_orders_published(t, cfg, process_date, run)
     return assign_work_orders(camps, orders, cfg)
 
