@@ -655,3 +655,10 @@ FROM walk WHERE level > 0 GROUP BY item"""
 
 REFERENCE_SQL["bom_cycles"] = BOM_CYCLES_SQL
 REFERENCE_SQL["multi_level_requirements"] = MULTI_LEVEL_REQUIREMENTS_SQL
+
+BACKLOG_BY_WEEK_SQL = f"""WITH {BACKLOG_CTE}
+SELECT facility, date_trunc('week', original_due_date)::DATE AS week_start, sum(unpacked_amount) AS unpacked_pounds,
+  count(DISTINCT work_order) AS orders, count(*) AS rows
+FROM backlog GROUP BY 1, 2"""
+
+REFERENCE_SQL["backlog_by_week"] = BACKLOG_BY_WEEK_SQL

@@ -385,6 +385,20 @@ def approx_campaign_size_quantiles(t: Tables, cfg: PlanningConfig = DEFAULT_CONF
     return g.select("item_number", "campaigns", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+def backlog_by_week(t: Tables) -> DataFrame:
+    """Unpacked backlog per facility and due week: pounds left unpacked and orders affected.
+
+    Rows without a due date form their own week (NULL); placeholder items are kept, since an
+    order whose item is unknown still went unpacked.
+    """
+    b = backlog_facts(t)
+    return b.groupBy("facility", week_start("original_due_date").alias("week_start")).agg(
+        F.sum("unpacked_amount").alias("unpacked_pounds"),
+        F.count_distinct("work_order").alias("orders"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points over a folder of tables
 
@@ -463,3 +477,7 @@ def approx_items_per_week_at(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_campaign_size_quantiles_at(spark: SparkSession, root: str) -> DataFrame:
     return approx_campaign_size_quantiles(_t(spark, root))
+
+
+def backlog_by_week_at(spark: SparkSession, root: str) -> DataFrame:
+    return backlog_by_week(_t(spark, root))
