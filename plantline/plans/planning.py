@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,16 @@ from plantline.functions.exprs import (
     upper_or_zero,
     week_start,
 )
-from plantline.operators.keyed import first_non_null, first_per_key, first_row_value, mark_matching
+from plantline.operators.keyed import (
+    first_non_null,
+    first_per_key,
+    first_row_value,
+    flag_whole_group,
+    key_violations,
+    mark_matching,
+    prefer_or_first,
+    share_of_total,
+)
 from plantline.tables import Tables
 
 ATTRIBUTE_COLS = ("description", "category_code", "product_type", "default_facility", "item_weight",
@@ -61,21 +69,16 @@ def run_col(t: Tables, run: str | None) -> Column:
 def item_attributes(t: Tables) -> DataFrame:
     """One row per item: each attribute's first non-null value in extract order.
 
-    The collapsed master feeds most plans several times over; it is persisted (memory, then
-    disk) so every branch reads one computed copy instead of re-aggregating the master with its
-    own column subset. Lost blocks are recomputed from the master.
+    The aggregate is combined map-side, so an item repeated on many rows costs one partial row
+    per task. Plans that use it several times re-aggregate the (small) master with the columns
+    each branch needs; that is cheaper than materialising a cached copy at every size measured.
     """
-    return first_per_key(t.item_master, ["item_number"], "src_ord", list(ATTRIBUTE_COLS)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    return first_per_key(t.item_master, ["item_number"], "src_ord", list(ATTRIBUTE_COLS))
 
 
 def item_key_violations(t: Tables) -> DataFrame:
     """Item numbers on more than one item-master row, with their row counts."""
-    return (
-        t.item_master.groupBy("item_number")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .filter(F.col("row_count") > 1)
-    )
+    return key_violations(t.item_master, ["item_number"], "row_count")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -92,15 +95,8 @@ def _usable_fg_lines(t: Tables, attrs: DataFrame) -> DataFrame:
 
 def _chosen_facility(lines: DataFrame) -> DataFrame:
     """Per item: its default facility when some line is there, else the first line's facility."""
-    return lines.groupBy("item_number").agg(
-        F.coalesce(F.bool_or(F.col("facility") == F.col("default_facility")), F.lit(False)).alias("is_default"),
-        F.first("default_facility", ignorenulls=True).alias("_default"),
-        F.min_by("facility", "src_ord").alias("_first"),
-    ).select(
-        "item_number",
-        F.when(F.col("is_default"), F.col("_default")).otherwise(F.col("_first")).alias("chosen_facility"),
-        "is_default",
-    )
+    chosen = prefer_or_first(lines, "item_number", "facility", "default_facility", "src_ord", out="chosen_facility")
+    return chosen.withColumnRenamed("is_preferred", "is_default")
 
 
 def fg_facility_choice(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -135,10 +131,9 @@ def recipe_lines(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, attrs: DataFra
         F.col("item_number").alias("component_item_number"), F.col("legacy_code").alias("component_legacy_code")
     )
     kept = kept.join(comps, "component_item_number", "inner")
-    totals = kept.groupBy("item_number").agg(F.sum("quantity").alias("_total"))
-    return kept.join(totals, "item_number", "left").select(
-        "item_number", "facility", "bom_code", "component_item_number", "quantity",
-        F.try_divide(F.col("quantity"), F.col("_total")).alias("blend_percentage"),
+    # One facility and code remain per item, so the (item, facility, code) total is the item's.
+    return share_of_total(kept, ["item_number"], "quantity", "blend_percentage").select(
+        "item_number", "facility", "bom_code", "component_item_number", "quantity", "blend_percentage",
         "bag_weight", "component_legacy_code",
     )
 
@@ -272,19 +267,16 @@ class DemandCheck:
         self.t = t
         self.cfg = cfg
         self.attrs = item_attributes(t) if attrs is None else attrs
-        # Recipes and rates are each read by several branches of the demand plans.
-        keep = StorageLevel.MEMORY_AND_DISK
-        self.recipes = blend_recipes(t, cfg, attrs=self.attrs).persist(keep) if recipes is None else recipes
-        self.extrusion = extrusion_rates(t, cfg, self.attrs).persist(keep) if extrusion is None else extrusion
-        self.packing = packing_rates(t, cfg, self.attrs).persist(keep) if packing is None else packing
+        self.recipes = blend_recipes(t, cfg, attrs=self.attrs) if recipes is None else recipes
+        self.extrusion = extrusion_rates(t, cfg, self.attrs) if extrusion is None else extrusion
+        self.packing = packing_rates(t, cfg, self.attrs) if packing is None else packing
 
     def goods(self) -> DataFrame:
         """Per finished good in the recipes: whether every component has an extrusion rate."""
         rated = self.extrusion.select(F.col("component_formula")).distinct().withColumn("_rated", F.lit(True))
         lines = self.recipes.select("finished_good", "component_formula").join(rated, "component_formula", "left")
-        return lines.groupBy("finished_good").agg(
-            F.bool_and(F.coalesce(F.col("_rated"), F.lit(False))).alias("recipe_ok")
-        ).withColumn("in_breakout", F.lit(True))
+        lines = lines.withColumn("_rated", F.coalesce(F.col("_rated"), F.lit(False)))
+        return flag_whole_group(lines, ["finished_good"], "_rated", "recipe_ok").withColumn("in_breakout", F.lit(True))
 
     def eligible(self) -> DataFrame:
         """Finished-good order rows with positive demand pounds (all statuses and operations)."""

@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from plantline.schemas import TABLES, conform
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``root/name.parquet`` and conform it to the table's declared schema."""
-    return conform(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), name)
+def read_table(spark: SparkSession, root: str, name: str, check_columns: bool = False) -> DataFrame:
+    """Read ``root/name.parquet`` with the table's declared schema.
+
+    By default the declared schema is handed to the reader, so the driver reads no file footer
+    to plan the scan. With ``check_columns`` the stored schema is read first and the table is
+    conformed to the declared one, failing early on a missing required column.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if check_columns:
+        return conform(spark.read.parquet(path), name)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 class Tables:
@@ -21,14 +29,18 @@ class Tables:
     and Catalyst prunes columns and pushes filters into each scan.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, check_columns: bool = False):
         self.spark = spark
         self.root = root
+        self.check_columns = check_columns
+        self._loaded: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise KeyError(f"unknown table {name!r}")
-        return read_table(self.spark, self.root, name)
+        if name not in self._loaded:
+            self._loaded[name] = read_table(self.spark, self.root, name, self.check_columns)
+        return self._loaded[name]
 
     @cached_property
     def item_master(self) -> DataFrame:
