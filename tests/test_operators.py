@@ -105,6 +105,22 @@ def test_nearest_match_matches_brute_force(spark):
     assert result[1000] == "W500"  # at or below: the highest order number among equal demands
 
 
+def test_nearest_match_hot_pair_and_null_keys(spark):
+    # One (item, quantity) pair holds most left rows; a NULL item matches nothing.
+    left = [(i, "x", 20.0) for i in range(300)] + [(300, None, 7.0), (301, "x", 41.0), (302, "q", 1.0)]
+    right = [("x", 20.0, f"W{i:03d}") for i in range(40)] + [("x", 40.0, None), ("x", 40.0, "W900"),
+                                                           (None, 6.0, "N1"), (None, 9.0, "N2")]
+    ldf = spark.createDataFrame(left, "lid long, item string, q double")
+    rdf = spark.createDataFrame(right, "item string, demand double, wo string")
+    got = nearest_match(ldf, rdf, "item", "q", "demand", "wo", ["demand", "wo"], out="m", buckets=4)
+    result = {r.lid: (None if r.m is None else r.m.wo) for r in got.collect()}
+    assert len(result) == len(left)
+    assert {result[i] for i in range(300)} == {"W039"}
+    assert result[300] is None
+    assert result[301] == "W900"  # at or below: a set order number beats a missing one
+    assert result[302] is None
+
+
 def test_nearest_match_tie_prefers_smaller(spark):
     ldf = spark.createDataFrame([(1, "i", 1050.0)], "lid long, item string, q double")
     rdf = spark.createDataFrame([("i", 1000.0, "WO6"), ("i", 1100.0, "WO7")], "item string, demand double, wo string")
