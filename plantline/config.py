@@ -58,6 +58,8 @@ class PlanningConfig:
     sequence_bucket: int = 4096
     # Number of quantity buckets per item used by the nearest-size match.
     quantity_buckets: int = 64
+    # Machine hours available in one week, the capacity a weekly extruder load is measured against.
+    week_hours: float = 168.0
 
 
 DEFAULT_CONFIG = PlanningConfig()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantline.config import DEFAULT_CONFIG, PlanningConfig
@@ -431,6 +431,37 @@ def component_demand_by_week(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) ->
     )
 
 
+def component_availability_by_week(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per intermediate component and facility: pounds needed by accepted demand in each
+    raw-material week, the running total up to that week, and the status-A stock on hand.
+
+    ``short`` marks weeks whose running need exceeds the stock, and ``first_short_week`` is
+    the earliest such week of the pair (NULL when the stock covers every dated week). Weeks
+    start on Monday; demand without a raw-material date forms a last, NULL week. Only pairs with
+    demand appear; a pair without stock has 0 pounds of stock. The running total is a window per
+    (component, facility) over weekly totals, so a window group holds one row per week of the
+    horizon however many orders fall in it.
+    """
+    chk = DemandCheck(t, cfg)
+    weekly = _accepted_component_pounds(chk).groupBy(
+        "component_formula", "facility", week_start("raw_material_date").alias("week_start")
+    ).agg(F.coalesce(F.sum("pounds"), F.lit(0.0)).alias("pounds"))
+    stock = stock_pounds(t.inventory, t.work_centers, chk.attrs)
+    pair = ["component_formula", "facility"]
+    running = Window.partitionBy(*pair).orderBy(F.col("week_start").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    df = weekly.join(stock, pair, "left").select(
+        *pair, "week_start", "pounds", F.sum("pounds").over(running).alias("cumulative_pounds"),
+        F.coalesce(F.col("actual"), F.lit(0.0)).alias("stock_pounds"),
+    )
+    short = F.col("cumulative_pounds") > F.col("stock_pounds")
+    return df.select(
+        *pair, "week_start", "pounds", "cumulative_pounds", "stock_pounds",
+        (F.col("stock_pounds") - F.col("cumulative_pounds")).alias("remaining_pounds"), short.alias("short"),
+        F.min(F.when(short, F.col("week_start"))).over(Window.partitionBy(*pair)).alias("first_short_week"),
+    )
+
+
 def component_where_used(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per intermediate component: finished goods using it, accepted pounds, extrusion rate."""
     chk = DemandCheck(t, cfg)
@@ -687,3 +718,7 @@ def orders_unknown_work_center_at(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_vs_packing_schedule_at(spark: SparkSession, root: str) -> DataFrame:
     return plan_vs_packing_schedule(_t(spark, root))
+
+
+def component_availability_by_week_at(spark: SparkSession, root: str) -> DataFrame:
+    return component_availability_by_week(_t(spark, root))

@@ -662,3 +662,61 @@ SELECT facility, date_trunc('week', original_due_date)::DATE AS week_start, sum(
 FROM backlog GROUP BY 1, 2"""
 
 REFERENCE_SQL["backlog_by_week"] = BACKLOG_BY_WEEK_SQL
+
+COMPONENT_AVAILABILITY_BY_WEEK_SQL = f"""{_POS_WITH},
+wk AS (
+  SELECT r.component_formula, a.facility, date_trunc('week', a.raw_material_date)::DATE AS week_start,
+    coalesce(sum(a.demand_pounds * r.blend_percentage), 0.0) AS pounds
+  FROM accepted a JOIN recipes r USING (finished_good) GROUP BY 1, 2, 3),
+cum AS (
+  SELECT w.component_formula, w.facility, w.week_start, w.pounds,
+    sum(w.pounds) OVER (PARTITION BY w.component_formula, w.facility ORDER BY w.week_start NULLS LAST
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_pounds,
+    coalesce(s.actual, 0.0) AS stock_pounds
+  FROM wk w LEFT JOIN actual s ON s.component_formula = w.component_formula AND s.facility = w.facility)
+SELECT component_formula, facility, week_start, pounds, cumulative_pounds, stock_pounds,
+  stock_pounds - cumulative_pounds AS remaining_pounds, cumulative_pounds > stock_pounds AS short,
+  min(CASE WHEN cumulative_pounds > stock_pounds THEN week_start END)
+    OVER (PARTITION BY component_formula, facility) AS first_short_week
+FROM cum"""
+
+EXTRUDER_LOAD_BY_WEEK_SQL = f"""WITH {EXTRUSION_RAW_CTE},
+t AS (SELECT run, work_center, {_ts('starting_date', 'starting_hour')} AS s,
+        {_ts('ending_date', 'ending_hour')} AS e FROM ext_src),
+pieces AS (
+  SELECT t.run, t.work_center, w.wk::DATE AS week_start,
+    date_diff('second', greatest(t.s, w.wk), least(t.e, w.wk + INTERVAL 7 DAY)) AS secs
+  FROM t, LATERAL (SELECT unnest(generate_series(date_trunc('week', t.s), t.e - INTERVAL 1 MICROSECOND,
+                                                 INTERVAL 7 DAY)) AS wk) w
+  WHERE t.s IS NOT NULL AND t.e IS NOT NULL AND t.e > t.s)
+SELECT run, work_center, week_start, weekofyear(week_start) AS iso_week, sum(secs) / 3600.0 AS scheduled_hours,
+  count(*) AS rows, 168.0 AS available_hours, sum(secs) / 3600.0 / 168.0 AS load,
+  sum(secs) / 3600.0 > 168.0 AS over_capacity
+FROM pieces GROUP BY 1, 2, 3"""
+
+CAMPAIGN_DAILY_PRODUCTION_SQL = f"""WITH {EXTRUSION_RAW_CTE}, {CAMPAIGN_RAW_CTE},
+firsts AS (
+  SELECT run, work_center, cid, first(sequence ORDER BY sequence, src_ord) AS campaign_sequence,
+    first(src_ord ORDER BY sequence, src_ord) AS campaign_first_row
+  FROM numbered GROUP BY 1, 2, 3),
+t AS (SELECT run, work_center, cid, item_number, starting_date, production,
+        {_ts('starting_date', 'starting_hour')} AS s, {_ts('ending_date', 'ending_hour')} AS e FROM numbered),
+pieces AS (
+  SELECT t.run, t.work_center, t.cid, t.item_number, d.day::DATE AS day,
+    date_diff('second', greatest(t.s, d.day), least(t.e, d.day + INTERVAL 1 DAY)) AS secs,
+    t.production * date_diff('second', greatest(t.s, d.day), least(t.e, d.day + INTERVAL 1 DAY))
+      / date_diff('second', t.s, t.e) AS pounds
+  FROM t, LATERAL (SELECT unnest(generate_series(t.s::DATE::TIMESTAMP, t.e - INTERVAL 1 MICROSECOND,
+                                                 INTERVAL 1 DAY)) AS day) d
+  WHERE t.s IS NOT NULL AND t.e IS NOT NULL AND t.e > t.s
+  UNION ALL
+  SELECT run, work_center, cid, item_number, starting_date AS day, 0 AS secs, production::DOUBLE AS pounds
+  FROM t WHERE s IS NULL OR e IS NULL OR e <= s)
+SELECT p.run, p.work_center, f.campaign_sequence, f.campaign_first_row, p.item_number, p.day,
+  sum(p.secs) / 3600.0 AS hours, sum(p.pounds) AS production, count(*) AS rows
+FROM pieces p JOIN firsts f USING (run, work_center, cid)
+GROUP BY p.run, p.work_center, f.campaign_sequence, f.campaign_first_row, p.cid, p.item_number, p.day"""
+
+REFERENCE_SQL["component_availability_by_week"] = COMPONENT_AVAILABILITY_BY_WEEK_SQL
+REFERENCE_SQL["extruder_load_by_week"] = EXTRUDER_LOAD_BY_WEEK_SQL
+REFERENCE_SQL["campaign_daily_production"] = CAMPAIGN_DAILY_PRODUCTION_SQL

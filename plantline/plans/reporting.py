@@ -23,7 +23,7 @@ from plantline.functions.exprs import (
     week_label,
     week_start,
 )
-from plantline.operators.intervals import split_by_day
+from plantline.operators.intervals import cut_at_periods, split_by_day
 from plantline.operators.ordered import label_runs, nearest_match, next_in_order
 from plantline.operators.sets import fill_report_nulls, replace_text, union_aligned
 from plantline.plans.planning import (
@@ -399,6 +399,65 @@ def backlog_by_week(t: Tables) -> DataFrame:
     )
 
 
+def _timed_extrusion_rows(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_s", at_hour("starting_date", "starting_hour")).withColumn(
+        "_e", at_hour("ending_date", "ending_hour"))
+
+
+def extruder_load_by_week(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Scheduled hours per extruder and week (Monday to Sunday) against the hours a week holds.
+
+    Each extrusion row's interval, start to end, is cut at Monday 00:00 and every piece's hours
+    go to its week, so a run across a weekend loads both weeks. Rows with a missing or unreadable
+    bound, or an end not after the start, add no hours. ``rows`` counts the schedule rows
+    touching the week; ``load`` is scheduled over available hours.
+    """
+    rows = _timed_extrusion_rows(extrusion_rows(t)).select("run", "work_center", "_s", "_e")
+    pieces = cut_at_periods(rows, "_s", "_e", "week", out="week_start", seconds="_sec")
+    g = pieces.groupBy("run", "work_center", "week_start").agg(
+        (F.sum("_sec") / 3600.0).alias("scheduled_hours"), F.count(F.lit(1)).alias("rows"))
+    avail = F.lit(float(cfg.week_hours))
+    return g.select(
+        "run", "work_center", "week_start", F.weekofyear("week_start").alias("iso_week"), "scheduled_hours", "rows",
+        avail.alias("available_hours"), (F.col("scheduled_hours") / avail).alias("load"),
+        (F.col("scheduled_hours") > avail).alias("over_capacity"),
+    )
+
+
+def campaign_daily_production(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Extrusion campaign output per calendar day, each row's pounds apportioned by its hours.
+
+    Rows are grouped into campaigns as in ``campaigns`` (consecutive rows of one item on a
+    machine and run). A row's interval is cut at midnight and its production split across the
+    days in proportion to the seconds spent in each, so a campaign's daily figures add up to its
+    production instead of repeating it on every day. A row with a missing or unreadable bound,
+    or an end not after its start, puts all its pounds on its starting date (NULL when unknown)
+    with no hours. A campaign is identified by its run, work center and first row
+    (``campaign_sequence``, ``campaign_first_row``: that row's sequence and source order).
+    """
+    rows = extrusion_rows(t, keep_src_ord=True)
+    labeled = label_runs(rows, ["run", "work_center"], ["sequence", "src_ord"], "item_number",
+                         cfg.sequence_bucket, out="_start")
+    timed = _timed_extrusion_rows(labeled).select(
+        "run", "work_center", "_start", "item_number", "starting_date", "production", "_s", "_e")
+    placed = cut_at_periods(timed, "_s", "_e", "day", out="day", seconds="_sec").select(
+        "run", "work_center", "_start", "item_number", "day", "_sec",
+        (F.col("production") * F.col("_sec") / seconds_between("_s", "_e")).alias("_p"),
+    )
+    has_interval = F.coalesce(F.col("_s").isNotNull() & F.col("_e").isNotNull() & (F.col("_e") > F.col("_s")),
+                              F.lit(False))
+    unplaced = timed.filter(~has_interval).select(
+        "run", "work_center", "_start", "item_number", F.col("starting_date").alias("day"),
+        F.lit(0).cast("long").alias("_sec"), F.col("production").cast("double").alias("_p"),
+    )
+    g = placed.unionByName(unplaced).groupBy("run", "work_center", "_start", "item_number", "day").agg(
+        (F.sum("_sec") / 3600.0).alias("hours"), F.sum("_p").alias("production"), F.count(F.lit(1)).alias("rows"))
+    return g.select(
+        "run", "work_center", F.col("_start.sequence").alias("campaign_sequence"),
+        F.col("_start.src_ord").alias("campaign_first_row"), "item_number", "day", "hours", "production", "rows",
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points over a folder of tables
 
@@ -481,3 +540,11 @@ def approx_campaign_size_quantiles_at(spark: SparkSession, root: str) -> DataFra
 
 def backlog_by_week_at(spark: SparkSession, root: str) -> DataFrame:
     return backlog_by_week(_t(spark, root))
+
+
+def extruder_load_by_week_at(spark: SparkSession, root: str) -> DataFrame:
+    return extruder_load_by_week(_t(spark, root))
+
+
+def campaign_daily_production_at(spark: SparkSession, root: str) -> DataFrame:
+    return campaign_daily_production(_t(spark, root))

@@ -34,8 +34,10 @@ def build_session(master: str = "local[*]", app: str = "plantline", shuffle_part
 def shared_dir(spark: SparkSession) -> str:
     """The folder shared by all executors in which jobs keep intermediate tables.
 
-    This is the cluster's ``spark.checkpoint.dir``. When the session names none (a local or
-    test session), a fresh private folder is created and registered as the checkpoint folder.
+    This is the cluster's ``spark.checkpoint.dir``. Only a local-mode session (one machine, as in
+    tests) that names none gets a fresh private folder registered as its checkpoint folder; a
+    cluster session without one is refused, since executors on other machines could not read
+    a folder local to the driver.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="plantline-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
