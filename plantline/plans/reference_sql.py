@@ -680,9 +680,11 @@ SELECT component_formula, facility, week_start, pounds, cumulative_pounds, stock
     OVER (PARTITION BY component_formula, facility) AS first_short_week
 FROM cum"""
 
-EXTRUDER_LOAD_BY_WEEK_SQL = f"""WITH {EXTRUSION_RAW_CTE},
+def _weekly_load_sql(rows: str) -> str:
+    """Weekly hours per (run, work center) over the named report-shape schedule rows."""
+    return f"""
 t AS (SELECT run, work_center, {_ts('starting_date', 'starting_hour')} AS s,
-        {_ts('ending_date', 'ending_hour')} AS e FROM ext_src),
+        {_ts('ending_date', 'ending_hour')} AS e FROM {rows}),
 pieces AS (
   SELECT t.run, t.work_center, w.wk::DATE AS week_start,
     date_diff('second', greatest(t.s, w.wk), least(t.e, w.wk + INTERVAL 7 DAY)) AS secs
@@ -694,6 +696,10 @@ SELECT run, work_center, week_start, weekofyear(week_start) AS iso_week, sum(sec
   sum(secs) / 3600.0 > 168.0 AS over_capacity
 FROM pieces GROUP BY 1, 2, 3"""
 
+
+EXTRUDER_LOAD_BY_WEEK_SQL = f"WITH {EXTRUSION_RAW_CTE}, {_weekly_load_sql('ext_src')}"
+PACKLINE_LOAD_BY_WEEK_SQL = f"WITH {PACKING_CTE}, {_weekly_load_sql('pack')}"
+
 CAMPAIGN_DAILY_PRODUCTION_SQL = f"""WITH {EXTRUSION_RAW_CTE}, {CAMPAIGN_RAW_CTE},
 firsts AS (
   SELECT run, work_center, cid, first(sequence ORDER BY sequence, src_ord) AS campaign_sequence,
@@ -719,4 +725,5 @@ GROUP BY p.run, p.work_center, f.campaign_sequence, f.campaign_first_row, p.cid,
 
 REFERENCE_SQL["component_availability_by_week"] = COMPONENT_AVAILABILITY_BY_WEEK_SQL
 REFERENCE_SQL["extruder_load_by_week"] = EXTRUDER_LOAD_BY_WEEK_SQL
+REFERENCE_SQL["packline_load_by_week"] = PACKLINE_LOAD_BY_WEEK_SQL
 REFERENCE_SQL["campaign_daily_production"] = CAMPAIGN_DAILY_PRODUCTION_SQL

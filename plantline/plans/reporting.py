@@ -399,21 +399,23 @@ def backlog_by_week(t: Tables) -> DataFrame:
     )
 
 
-def _timed_extrusion_rows(rows: DataFrame) -> DataFrame:
+def _timed_rows(rows: DataFrame) -> DataFrame:
+    """Adds ``_s`` and ``_e``: the start and end timestamps of report-shape schedule rows."""
     return rows.withColumn("_s", at_hour("starting_date", "starting_hour")).withColumn(
         "_e", at_hour("ending_date", "ending_hour"))
 
 
-def extruder_load_by_week(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Scheduled hours per extruder and week (Monday to Sunday) against the hours a week holds.
+def weekly_load(rows: DataFrame, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Scheduled hours per (run, work center) and week (Monday to Sunday) against the hours a
+    week holds, from schedule rows in report shape.
 
-    Each extrusion row's interval, start to end, is cut at Monday 00:00 and every piece's hours
-    go to its week, so a run across a weekend loads both weeks. Rows with a missing or unreadable
-    bound, or an end not after the start, add no hours. ``rows`` counts the schedule rows
-    touching the week; ``load`` is scheduled over available hours.
+    Each row's interval, start to end, is cut at Monday 00:00 and every piece's hours go to its
+    week, so a run across a weekend loads both weeks. Rows with a missing or unreadable bound,
+    or an end not after the start, add no hours. ``rows`` counts the schedule rows touching the
+    week; ``load`` is scheduled over available hours.
     """
-    rows = _timed_extrusion_rows(extrusion_rows(t)).select("run", "work_center", "_s", "_e")
-    pieces = cut_at_periods(rows, "_s", "_e", "week", out="week_start", seconds="_sec")
+    timed = _timed_rows(rows).select("run", "work_center", "_s", "_e")
+    pieces = cut_at_periods(timed, "_s", "_e", "week", out="week_start", seconds="_sec")
     g = pieces.groupBy("run", "work_center", "week_start").agg(
         (F.sum("_sec") / 3600.0).alias("scheduled_hours"), F.count(F.lit(1)).alias("rows"))
     avail = F.lit(float(cfg.week_hours))
@@ -424,6 +426,17 @@ def extruder_load_by_week(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> Da
     )
 
 
+def extruder_load_by_week(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Scheduled hours per extruder and week against the hours a week holds (``weekly_load``)."""
+    return weekly_load(extrusion_rows(t), cfg)
+
+
+def packline_load_by_week(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Scheduled hours per packline and week against the hours a week holds (``weekly_load``);
+    the run is the extrusion schedule's, as on the packing facts."""
+    return weekly_load(packing_facts(t), cfg)
+
+
 def campaign_daily_production(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
     """Extrusion campaign output per calendar day, each row's pounds apportioned by its hours.
 
@@ -438,7 +451,7 @@ def campaign_daily_production(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -
     rows = extrusion_rows(t, keep_src_ord=True)
     labeled = label_runs(rows, ["run", "work_center"], ["sequence", "src_ord"], "item_number",
                          cfg.sequence_bucket, out="_start")
-    timed = _timed_extrusion_rows(labeled).select(
+    timed = _timed_rows(labeled).select(
         "run", "work_center", "_start", "item_number", "starting_date", "production", "_s", "_e")
     placed = cut_at_periods(timed, "_s", "_e", "day", out="day", seconds="_sec").select(
         "run", "work_center", "_start", "item_number", "day", "_sec",
@@ -546,5 +559,9 @@ def extruder_load_by_week_at(spark: SparkSession, root: str) -> DataFrame:
     return extruder_load_by_week(_t(spark, root))
 
 
+def packline_load_by_week_at(spark: SparkSession, root: str) -> DataFrame:
+    return packline_load_by_week(_t(spark, root))
+
+
 def campaign_daily_production_at(spark: SparkSession, root: str) -> DataFrame:
     return campaign_daily_production(_t(spark, root))
