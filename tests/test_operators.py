@@ -9,16 +9,17 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantline.functions.exprs import round_even, text_date, week_label, week_start
 from plantline.operators.intervals import split_by_day
 from plantline.operators.keyed import first_per_key, multiset_overlap, share_of_total
-from plantline.operators.ordered import label_runs, nearest_match, next_in_order
+from plantline.operators.ordered import _sequence_buckets, label_runs, nearest_match, next_in_order
 from plantline.operators.sets import fill_report_nulls
 
 
-def _schedule_rows(seed: int = 3, n: int = 400):
+def _schedule_rows(seed: int = 3, n: int = 400, repeated: int = 150):
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
@@ -27,6 +28,9 @@ def _schedule_rows(seed: int = 3, n: int = 400):
         seq = rnd.randrange(0, 300)
         item = rnd.choice(["a", "a", "b", "c", None])
         rows.append(("1", machine, seq, i, item))
+    for j in range(repeated):
+        # One sequence value of the hot machine repeated on many rows.
+        rows.append(("1", "hot", 150, n + rnd.randrange(0, 50) * 1000 + j, rnd.choice(["a", "a", "b", None])))
     return rows
 
 
@@ -48,18 +52,32 @@ def _brute_runs(rows):
     return out
 
 
-def test_label_runs_matches_brute_force(spark):
+@pytest.mark.parametrize("hot_rows", [1 << 20, 3])
+def test_label_runs_matches_brute_force(spark, hot_rows):
     rows = _schedule_rows()
     df = spark.createDataFrame(rows, "run string, machine string, seq long, src long, item string")
-    got = label_runs(df, ["run", "machine"], ["seq", "src"], "item", bucket_width=7, out="start")
+    got = label_runs(df, ["run", "machine"], ["seq", "src"], "item", bucket_width=7, out="start", hot_rows=hot_rows)
     result = {(r.run, r.machine, r.src): (r.start.seq, r.start.src) for r in got.collect()}
     assert result == _brute_runs(rows)
 
 
-def test_next_in_order_matches_brute_force(spark):
+def test_repeated_sequence_is_spread_over_buckets(spark):
+    rows = _schedule_rows()
+    df = spark.createDataFrame(rows, "run string, machine string, seq long, src long, item string")
+    whole = _sequence_buckets(df, ["run", "machine"], ["seq", "src"], 7, hot_rows=1 << 20)
+    cut = _sequence_buckets(df, ["run", "machine"], ["seq", "src"], 7, hot_rows=3)
+    hot = (F.col("machine") == "hot") & (F.col("seq") == 150)
+    assert whole.filter(hot).select("_b").distinct().count() == 1
+    assert cut.filter(hot).select("_b").distinct().count() > 10
+    assert cut.count() == len(rows)
+
+
+@pytest.mark.parametrize("hot_rows", [1 << 20, 3])
+def test_next_in_order_matches_brute_force(spark, hot_rows):
     rows = _schedule_rows(seed=5)
     df = spark.createDataFrame(rows, "run string, machine string, seq long, src long, item string")
-    got = next_in_order(df, ["run", "machine"], ["seq", "src"], ["seq", "src"], bucket_width=5, out="nxt")
+    got = next_in_order(df, ["run", "machine"], ["seq", "src"], ["seq", "src"], bucket_width=5, out="nxt",
+                        hot_rows=hot_rows)
     result = {r.src: (None if r.nxt is None else (r.nxt.seq, r.nxt.src)) for r in got.collect()}
     expected = {}
     groups = {}
