@@ -723,6 +723,55 @@ SELECT p.run, p.work_center, f.campaign_sequence, f.campaign_first_row, p.item_n
 FROM pieces p JOIN firsts f USING (run, work_center, cid)
 GROUP BY p.run, p.work_center, f.campaign_sequence, f.campaign_first_row, p.cid, p.item_number, p.day"""
 
+def _apportion_sql(src: str, keys: str) -> str:
+    """Rows of ``src`` (with s, e, starting_date, amount) split by day in proportion to seconds."""
+    return f"""
+  SELECT {keys}, d.day::DATE AS day,
+    x.amount * date_diff('second', greatest(x.s, d.day), least(x.e, d.day + INTERVAL 1 DAY))
+      / date_diff('second', x.s, x.e) AS amount
+  FROM {src} x, LATERAL (SELECT unnest(generate_series(x.s::DATE::TIMESTAMP, x.e - INTERVAL 1 MICROSECOND,
+                                                       INTERVAL 1 DAY)) AS day) d
+  WHERE x.s IS NOT NULL AND x.e IS NOT NULL AND x.e > x.s
+  UNION ALL
+  SELECT {keys}, x.starting_date AS day, x.amount FROM {src} x WHERE x.s IS NULL OR x.e IS NULL OR x.e <= x.s"""
+
+
+INTERMEDIATE_DAILY_BALANCE_SQL = f"""{_UNIFIED_WITH},
+et AS (SELECT run, item_number AS component_formula, facility_code AS facility, starting_date,
+         production::DOUBLE AS amount, {_ts('starting_date', 'starting_hour')} AS s,
+         {_ts('ending_date', 'ending_hour')} AS e FROM ext_src),
+pt AS (SELECT run, item_number AS finished_good, facility_code AS facility, starting_date,
+         production::DOUBLE AS amount, {_ts('starting_date', 'starting_hour')} AS s,
+         {_ts('ending_date', 'ending_hour')} AS e FROM pack),
+made AS (
+  SELECT run, component_formula, facility, day, sum(amount) AS made_pounds
+  FROM ({_apportion_sql('et', 'x.run, x.component_formula, x.facility')}) GROUP BY 1, 2, 3, 4),
+packed AS (
+  SELECT run, finished_good, facility, day, sum(amount) AS packed
+  FROM ({_apportion_sql('pt', 'x.run, x.finished_good, x.facility')}) GROUP BY 1, 2, 3, 4),
+used AS (
+  SELECT p.run, r.component_formula, p.facility, p.day, coalesce(sum(p.packed * r.blend_percentage), 0.0) AS used_pounds
+  FROM packed p JOIN recipes r ON r.finished_good = p.finished_good GROUP BY 1, 2, 3, 4),
+daily AS (
+  SELECT coalesce(m.run, u.run) AS run, coalesce(m.component_formula, u.component_formula) AS component_formula,
+    coalesce(m.facility, u.facility) AS facility, coalesce(m.day, u.day) AS day,
+    coalesce(m.made_pounds, 0.0) AS made_pounds, coalesce(u.used_pounds, 0.0) AS used_pounds
+  FROM made m FULL JOIN used u ON m.run = u.run AND m.component_formula = u.component_formula
+    AND m.facility = u.facility AND m.day IS NOT DISTINCT FROM u.day),
+bal AS (
+  SELECT d.*, coalesce(a.actual, 0.0) AS stock_pounds FROM daily d
+  LEFT JOIN actual a ON a.component_formula = d.component_formula AND a.facility = d.facility),
+runbal AS (
+  SELECT *, stock_pounds + sum(made_pounds - used_pounds) OVER (
+      PARTITION BY run, component_formula, facility ORDER BY day NULLS LAST
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance_pounds
+  FROM bal)
+SELECT run, component_formula, facility, day, made_pounds, used_pounds, stock_pounds, balance_pounds,
+  balance_pounds < 0 AS short,
+  min(CASE WHEN balance_pounds < 0 THEN day END) OVER (PARTITION BY run, component_formula, facility) AS first_short_day
+FROM runbal"""
+
+REFERENCE_SQL["intermediate_daily_balance"] = INTERMEDIATE_DAILY_BALANCE_SQL
 REFERENCE_SQL["component_availability_by_week"] = COMPONENT_AVAILABILITY_BY_WEEK_SQL
 REFERENCE_SQL["extruder_load_by_week"] = EXTRUDER_LOAD_BY_WEEK_SQL
 REFERENCE_SQL["packline_load_by_week"] = PACKLINE_LOAD_BY_WEEK_SQL

@@ -9,7 +9,7 @@ nearest in size.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantline.config import DEFAULT_CONFIG, PlanningConfig
@@ -23,16 +23,18 @@ from plantline.functions.exprs import (
     week_label,
     week_start,
 )
-from plantline.operators.intervals import cut_at_periods, split_by_day
+from plantline.operators.intervals import apportion_by_day, cut_at_periods, split_by_day
 from plantline.operators.ordered import label_runs, nearest_match, next_in_order
 from plantline.operators.sets import fill_report_nulls, replace_text, union_aligned
 from plantline.plans.planning import (
     DemandCheck,
+    blend_recipes,
     bulk_inventory,
     item_attributes,
     open_work_orders_published,
     process_date_col,
     run_col,
+    stock_pounds,
 )
 from plantline.tables import Tables
 
@@ -453,24 +455,67 @@ def campaign_daily_production(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -
                          cfg.sequence_bucket, out="_start")
     timed = _timed_rows(labeled).select(
         "run", "work_center", "_start", "item_number", "starting_date", "production", "_s", "_e")
-    placed = cut_at_periods(timed, "_s", "_e", "day", out="day", seconds="_sec").select(
-        "run", "work_center", "_start", "item_number", "day", "_sec",
-        (F.col("production") * F.col("_sec") / seconds_between("_s", "_e")).alias("_p"),
-    )
-    has_interval = F.coalesce(F.col("_s").isNotNull() & F.col("_e").isNotNull() & (F.col("_e") > F.col("_s")),
-                              F.lit(False))
-    unplaced = timed.filter(~has_interval).select(
-        "run", "work_center", "_start", "item_number", F.col("starting_date").alias("day"),
-        F.lit(0).cast("long").alias("_sec"), F.col("production").cast("double").alias("_p"),
-    )
-    g = placed.unionByName(unplaced).groupBy("run", "work_center", "_start", "item_number", "day").agg(
-        (F.sum("_sec") / 3600.0).alias("hours"), F.sum("_p").alias("production"), F.count(F.lit(1)).alias("rows"))
+    pieces = apportion_by_day(timed, "_s", "_e", "production", "starting_date", out="day", seconds="_sec")
+    g = pieces.groupBy("run", "work_center", "_start", "item_number", "day").agg(
+        (F.sum("_sec") / 3600.0).alias("hours"), F.sum("production").alias("production"),
+        F.count(F.lit(1)).alias("rows"))
     return g.select(
         "run", "work_center", F.col("_start.sequence").alias("campaign_sequence"),
         F.col("_start.src_ord").alias("campaign_first_row"), "item_number", "day", "hours", "production", "rows",
     )
 
 
+def intermediate_daily_balance(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per run, intermediate and facility and day: pounds extruded against pounds the packing
+    schedule consumes, with the running balance from the stock on hand.
+
+    Extruded pounds are the extrusion rows' production and consumed pounds the packing rows'
+    production times each recipe component's blend share, both split between the days a row
+    touches in proportion to its hours (``apportion_by_day``; a row without a proper interval
+    counts on its starting date). Rows are matched by facility code. ``balance_pounds`` is the
+    status-A stock plus everything extruded minus everything consumed up to and including the
+    day; ``short`` marks a negative balance and ``first_short_day`` is the pair's first such
+    day. Days without a date come last. The running sums are windows per (run, intermediate,
+    facility) over daily totals, so a window group holds one row per day of the horizon.
+    """
+    ext = _timed_rows(extrusion_rows(t)).select(
+        "run", F.col("item_number").alias("component_formula"), F.col("facility_code").alias("facility"),
+        "starting_date", "production", "_s", "_e")
+    made = apportion_by_day(ext, "_s", "_e", "production", "starting_date", seconds="_sec").groupBy(
+        "run", "component_formula", "facility", "day").agg(F.sum("production").alias("made_pounds"))
+
+    pack = _timed_rows(packing_facts(t)).select(
+        "run", F.col("item_number").alias("finished_good"), F.col("facility_code").alias("facility"),
+        "starting_date", "production", "_s", "_e")
+    packed = apportion_by_day(pack, "_s", "_e", "production", "starting_date", seconds="_sec").groupBy(
+        "run", "finished_good", "facility", "day").agg(F.sum("production").alias("_packed"))
+    attrs = item_attributes(t)
+    shares = blend_recipes(t, cfg, attrs=attrs).select("finished_good", "component_formula", "blend_percentage")
+    used = packed.join(shares, "finished_good", "inner").groupBy("run", "component_formula", "facility", "day").agg(
+        F.coalesce(F.sum(F.col("_packed") * F.col("blend_percentage")), F.lit(0.0)).alias("used_pounds"))
+
+    keys = ["run", "component_formula", "facility", "day"]
+    # Null-safe, so that the undated pounds of both sides meet in one row.
+    daily = made.join(used, [made[k].eqNullSafe(used[k]) for k in keys], "full").select(
+        *[F.coalesce(made[k], used[k]).alias(k) for k in keys],
+        F.coalesce(F.col("made_pounds"), F.lit(0.0)).alias("made_pounds"),
+        F.coalesce(F.col("used_pounds"), F.lit(0.0)).alias("used_pounds"))
+    stock = stock_pounds(t.inventory, t.work_centers, attrs).withColumnRenamed("actual", "stock_pounds")
+    daily = daily.join(stock, ["component_formula", "facility"], "left").withColumn(
+        "stock_pounds", F.coalesce(F.col("stock_pounds"), F.lit(0.0)))
+
+    group = ["run", "component_formula", "facility"]
+    running = Window.partitionBy(*group).orderBy(F.col("day").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    balance = F.col("stock_pounds") + F.sum(F.col("made_pounds") - F.col("used_pounds")).over(running)
+    df = daily.select(*keys, "made_pounds", "used_pounds", "stock_pounds", balance.alias("balance_pounds"))
+    short = F.col("balance_pounds") < 0
+    return df.select(
+        *keys, "made_pounds", "used_pounds", "stock_pounds", "balance_pounds", short.alias("short"),
+        F.min(F.when(short, F.col("day"))).over(Window.partitionBy(*group)).alias("first_short_day"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points over a folder of tables
 
@@ -563,5 +608,9 @@ def packline_load_by_week_at(spark: SparkSession, root: str) -> DataFrame:
     return packline_load_by_week(_t(spark, root))
 
 
+def intermediate_daily_balance_at(spark: SparkSession, root: str) -> DataFrame:
+    return intermediate_daily_balance(_t(spark, root))
+
+
 def campaign_daily_production_at(spark: SparkSession, root: str) -> DataFrame:
     return campaign_daily_production(_t(spark, root))

@@ -1,5 +1,6 @@
-"""Weekly extruder load, daily campaign output and component availability: the interval cut
-against a brute-force walk, and the daily split against the campaigns it came from."""
+"""Weekly machine load, daily campaign output, daily balances and component availability: the
+interval cut and the day apportioning against brute-force walks, and the daily split against the
+campaigns it came from."""
 
 from __future__ import annotations
 
@@ -8,7 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from plantline.operators.intervals import cut_at_periods
+from plantline.operators.intervals import apportion_by_day, cut_at_periods
 from plantline.plans import planning, reporting
 from plantline.tables import Tables
 
@@ -53,6 +54,31 @@ def test_cut_at_periods_matches_brute_force(spark):
         assert got == want, period
 
 
+def test_apportion_by_day_keeps_every_pound(spark):
+    rnd = random.Random(9)
+    base = dt.datetime(2021, 6, 27, 0, 0, 0)
+    rows = []
+    for i in range(150):
+        s = base + dt.timedelta(seconds=rnd.randrange(0, 10 * 86400))
+        e = s + dt.timedelta(seconds=rnd.randrange(-3600, 5 * 86400))
+        rows.append((i, s, e, s.date(), float(rnd.randrange(0, 50000))))
+    rows += [(900, None, None, None, 75.0), (901, base, base, base.date(), 10.0)]  # no interval; empty interval
+    df = spark.createDataFrame(rows, "id int, s timestamp_ntz, e timestamp_ntz, d date, pounds double")
+    got = {}
+    for r in apportion_by_day(df, "s", "e", "pounds", "d", out="day", seconds="sec").collect():
+        got.setdefault(r.id, {})[r.day] = (r.sec, r.pounds)
+    for i, s, e, d, pounds in rows:
+        cut = _brute_cut(s, e, 1)
+        if cut:
+            total = sum(cut.values())
+            assert set(got[i]) == set(cut)
+            for day, sec in cut.items():
+                assert got[i][day][0] == sec
+                assert abs(got[i][day][1] - pounds * sec / total) < 1e-6
+        else:
+            assert got[i] == {d: (0, pounds)}
+
+
 def test_extruder_load_adds_up_to_scheduled_intervals(spark, data_dir):
     t = Tables(spark, f"{data_dir}/odd")
     load = reporting.extruder_load_by_week(t)
