@@ -8,14 +8,16 @@ batch's folder on a replay, so a restart from the checkpoint neither loses nor d
 rows. Readers take, per key, the row of the latest batch.
 
 Campaigns depend on row order, so a late row can split or join campaigns already published.
-Their sink keeps every arrived row and, per micro-batch, recomputes the campaigns of the
-(run, machine) schedules the batch touched, publishing them as that schedule's new version.
+Their sink keeps every arrived row, partitioned by schedule, and per micro-batch recomputes the
+campaigns of the (run, machine) schedules the batch touched, replacing only those schedules'
+partitions of the campaign table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -147,32 +149,54 @@ def read_inventory_positions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 CAMPAIGN_STREAM_COLS = ("run", "work_center", "sequence", "item_number", "starting_date", "starting_hour",
                         "ending_date", "ending_hour", "demand", "production", "hours")
+CAMPAIGN_STREAM_SCHEMA = ("run string, work_center string, sequence long, item_number string, starting_date date, "
+                          "starting_hour string, ending_date date, ending_hour string, demand double, "
+                          "production double, hours double")
 
 
 class CampaignSink:
     """``foreachBatch`` sink that keeps campaigns current as extrusion rows arrive.
 
-    Every batch's rows are added to ``out/rows``; the (run, machine) schedules the batch touched
-    get their campaigns recomputed from all their rows so far and written as a new version
-    under ``out/campaigns``, with the touched keys under ``out/touched``. A late row inside or
-    next to a campaign therefore revises, splits or merges it, and retracts what it replaces.
+    Each batch's rows go to ``out/rows``, partitioned by (run, machine, batch), and the
+    schedules it touched to ``out/touched``, partitioned by batch. The touched schedules'
+    campaigns are recomputed from their own row folders only (the join with the touched keys,
+    one row per schedule, is broadcast, and dynamic partition pruning skips the other schedules'
+    files) and replace those schedules' partitions of ``out/campaigns``; other schedules keep
+    theirs. A late row inside or next to a
+    campaign therefore revises, splits or merges it. A replayed batch rewrites the same folders,
+    so a restart from the checkpoint neither loses nor repeats rows.
     """
 
     def __init__(self, out_dir: str, cfg: PlanningConfig = DEFAULT_CONFIG):
         self.out = out_dir.rstrip("/")
         self.cfg = cfg
 
+    def _layout(self) -> list:
+        # One writer per schedule and sequence range: a schedule folder gets one file per range
+        # instead of one per task, and a schedule with very many rows is still written by many tasks.
+        return ["run", "work_center", F.floor(F.col("sequence") / F.lit(self.cfg.sequence_bucket))]
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = clean_extrusion(batch, keep_src_ord=True)
-        rows.write.mode("overwrite").parquet(f"{self.out}/rows/{BATCH_COL}={batch_id}")
-        touched = rows.select("run", "work_center").distinct()
-        touched.write.mode("overwrite").parquet(f"{self.out}/touched/{BATCH_COL}={batch_id}")
-        touched = spark.read.parquet(f"{self.out}/touched/{BATCH_COL}={batch_id}")
-        all_rows = spark.read.schema(rows.schema).parquet(f"{self.out}/rows").join(
-            touched, ["run", "work_center"], "left_semi")
+        row_schema = rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).schema
+        (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).repartition(*self._layout())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run", "work_center", BATCH_COL).parquet(f"{self.out}/rows"))
+        this_batch = F.col(BATCH_COL) == batch_id
+        (spark.read.schema(row_schema).parquet(f"{self.out}/rows").filter(this_batch)
+         .select("run", "work_center", BATCH_COL).distinct()
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COL).parquet(f"{self.out}/touched"))
+        # Read back through the batch filter: a filtered build side lets Spark prune the row
+        # table's partitions of untouched schedules at run time.
+        touched = spark.read.schema(f"run string, work_center string, {BATCH_COL} long").parquet(
+            f"{self.out}/touched").filter(this_batch).drop(BATCH_COL)
+        all_rows = spark.read.schema(row_schema).parquet(f"{self.out}/rows").join(
+            F.broadcast(touched), ["run", "work_center"], "left_semi").drop(BATCH_COL)
         camps = campaigns_from_rows(all_rows, None, self.cfg).select(*CAMPAIGN_STREAM_COLS)
-        camps.write.mode("overwrite").parquet(f"{self.out}/campaigns/{BATCH_COL}={batch_id}")
+        (camps.repartition(*self._layout()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run", "work_center").parquet(f"{self.out}/campaigns"))
 
 
 def start_campaigns(schedule_rows: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -184,9 +208,10 @@ def start_campaigns(schedule_rows: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def read_campaigns(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current campaigns: for each (run, machine), those of the latest version published."""
-    out = out_dir.rstrip("/")
-    touched = spark.read.parquet(f"{out}/touched")
-    latest = touched.groupBy("run", "work_center").agg(F.max(BATCH_COL).alias(BATCH_COL))
-    camps = spark.read.parquet(f"{out}/campaigns")
-    return camps.join(latest, ["run", "work_center", BATCH_COL], "inner").select(*CAMPAIGN_STREAM_COLS)
+    """Current campaigns of every schedule the stream has seen."""
+    path = f"{out_dir.rstrip('/')}/campaigns"
+    try:
+        camps = spark.read.schema(CAMPAIGN_STREAM_SCHEMA).parquet(path)
+    except AnalysisException:  # no batch has published yet
+        return spark.createDataFrame([], CAMPAIGN_STREAM_SCHEMA)
+    return camps.select(*CAMPAIGN_STREAM_COLS)
