@@ -771,6 +771,14 @@ SELECT run, component_formula, facility, day, made_pounds, used_pounds, stock_po
   min(CASE WHEN balance_pounds < 0 THEN day END) OVER (PARTITION BY run, component_formula, facility) AS first_short_day
 FROM runbal"""
 
+EXTRUDER_TIME_BY_WEEK_SQL = f"""WITH {EXTRUSION_RAW_CTE}
+SELECT run, work_center, date_trunc('week', starting_date)::DATE AS week_start, count(*) AS rows,
+  sum(hours) AS scheduled_hours, sum(co_time) AS changeover_hours, sum(waiting_time) AS waiting_hours,
+  sum(demand) AS planned_pounds, sum(production) AS attained_pounds,
+  CASE WHEN sum(demand) = 0 THEN NULL ELSE sum(production)::DOUBLE / sum(demand) END AS attainment
+FROM ext GROUP BY 1, 2, 3"""
+
+REFERENCE_SQL["extruder_time_by_week"] = EXTRUDER_TIME_BY_WEEK_SQL
 REFERENCE_SQL["intermediate_daily_balance"] = INTERMEDIATE_DAILY_BALANCE_SQL
 REFERENCE_SQL["component_availability_by_week"] = COMPONENT_AVAILABILITY_BY_WEEK_SQL
 REFERENCE_SQL["extruder_load_by_week"] = EXTRUDER_LOAD_BY_WEEK_SQL

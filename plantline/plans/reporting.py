@@ -439,6 +439,27 @@ def packline_load_by_week(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> Da
     return weekly_load(packing_facts(t), cfg)
 
 
+def extruder_time_by_week(t: Tables) -> DataFrame:
+    """Per run, extruder and week of the start date: rows, scheduled, changeover and waiting
+    hours, and planned against attained pounds, for reviewing where machine time goes.
+
+    Rows count in the week they start (Monday to Sunday); rows without a start date form a NULL
+    week. ``attainment`` is attained over planned pounds, NULL when nothing was planned. One
+    grouped aggregate, combined map-side, so a busy machine costs one partial row per task.
+    """
+    rows = extrusion_rows(t)
+    g = rows.groupBy("run", "work_center", week_start("starting_date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("hours").alias("scheduled_hours"),
+        F.sum("co_time").alias("changeover_hours"),
+        F.sum("waiting_time").alias("waiting_hours"),
+        F.sum("demand").alias("planned_pounds"),
+        F.sum("production").alias("attained_pounds"),
+    )
+    return g.withColumn("attainment", F.try_divide(F.col("attained_pounds").cast("double"),
+                                                   F.col("planned_pounds").cast("double")))
+
+
 def campaign_daily_production(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
     """Extrusion campaign output per calendar day, each row's pounds apportioned by its hours.
 
@@ -612,5 +633,9 @@ def intermediate_daily_balance_at(spark: SparkSession, root: str) -> DataFrame:
     return intermediate_daily_balance(_t(spark, root))
 
 
+def extruder_time_by_week_at(spark: SparkSession, root: str) -> DataFrame:
+    return extruder_time_by_week(_t(spark, root))
+
+
 def campaign_daily_production_at(spark: SparkSession, root: str) -> DataFrame:
     return campaign_daily_production(_t(spark, root))
