@@ -27,10 +27,23 @@ def flow_down(start: DataFrame, edges: DataFrame) -> DataFrame:
     children. An edge to an item already on the path from the start item is not followed, so
     cycles end. Returns (item, amount, level) for every item reached below level 0: amount summed
     over all paths, level the deepest one reached.
+
+    Only items on the graph's cycle-bearing core can ever be met twice on one path (a repeat
+    closes a cycle through them), so a path is kept as the sorted set of core items it has
+    visited, and frontier rows with the same item and set are merged. In a graph without cycles
+    every set is empty and each level holds at most one row per item, however many paths lead
+    there.
     """
-    frontier = _persist_level(start.select(
-        F.col("item"), F.col("amount").cast("double").alias("amount"), F.array(F.col("item")).alias("path")))
     e = edges.select("parent", "child", F.col("share").cast("double").alias("share"))
+    core = trim_to_cycles(e.select(F.col("parent").alias("src"), F.col("child").alias("dst")))
+    core_items = core.select(F.col("src").alias("_node")).unionByName(core.select(F.col("dst").alias("_node"))).distinct()
+    e = _persist_level(e.join(core_items.withColumn("_in_core", F.lit(True)), F.col("child") == F.col("_node"), "left")
+                       .select("parent", "child", "share", F.coalesce("_in_core", F.lit(False)).alias("child_in_core")))
+    empty = F.array().cast("array<string>")
+    s0 = start.select(F.col("item"), F.col("amount").cast("double").alias("amount"))
+    s0 = s0.join(core_items.withColumn("_in_core", F.lit(True)), F.col("item") == F.col("_node"), "left")
+    frontier = _persist_level(s0.select(
+        "item", "amount", F.when(F.col("_in_core"), F.array(F.col("item"))).otherwise(empty).alias("path")))
     reached = None
     level = 0
     while True:
@@ -40,10 +53,9 @@ def flow_down(start: DataFrame, edges: DataFrame) -> DataFrame:
         ).select(
             F.col("child").alias("item"),
             (F.col("amount") * F.col("share")).alias("amount"),
-            F.concat(F.col("path"), F.array(F.col("child"))).alias("path"),
+            F.when(F.col("child_in_core"), F.array_sort(F.concat(F.col("path"), F.array(F.col("child")))))
+            .otherwise(F.col("path")).alias("path"),
         )
-        # Paths that meet at one item carry on separately, since each path has its own visited set;
-        # identical paths are merged.
         step = _persist_level(step.groupBy("item", "path").agg(F.sum("amount").alias("amount")))
         if step.isEmpty():
             break

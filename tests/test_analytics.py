@@ -4,6 +4,7 @@ model's held-out accuracy."""
 from __future__ import annotations
 
 import math
+import random
 
 from compare import duck_connection
 from pyspark.sql import functions as F
@@ -73,6 +74,45 @@ def test_flow_down_sums_paths_and_stops_at_cycles(spark):
     assert got == {"I1": (75.0, 3), "I2": (50.0, 1), "R": (75.0, 2)}
 
 
+def _brute_flow(starts, edges):
+    """Amount per item over every simple path from each start (no item twice), deepest level."""
+    children = {}
+    for p, c, w in edges:
+        children.setdefault(p, []).append((c, w))
+    out = {}
+
+    def walk(item, amount, path):
+        for c, w in children.get(item, []):
+            if c in path:
+                continue
+            a, lvl = out.get(c, (0.0, 0))
+            out[c] = (a + amount * w, max(lvl, len(path)))
+            walk(c, amount * w, path + [c])
+
+    for item, amount in starts:
+        walk(item, amount, [item])
+    return out
+
+
+def test_flow_down_matches_simple_paths_on_random_graphs(spark):
+    rnd = random.Random(17)
+    nodes = [f"N{i}" for i in range(14)]
+    edges = set()
+    while len(edges) < 30:
+        a, b = rnd.sample(nodes, 2)
+        edges.add((a, b))
+    # Forward edges give shared components; a few backward ones close cycles.
+    weighted = [(a, b, rnd.choice([0.25, 0.5, 1.0])) for a, b in sorted(edges)]
+    starts = [("N0", 100.0), ("N3", 40.0), ("N7", 10.0)]
+    got = {r.item: (r.amount, r.level) for r in flow_down(
+        spark.createDataFrame(starts, "item string, amount double"),
+        spark.createDataFrame(weighted, "parent string, child string, share double")).collect()}
+    want = _brute_flow(starts, weighted)
+    assert got.keys() == want.keys()
+    for k, (a, lvl) in want.items():
+        assert math.isclose(got[k][0], a, rel_tol=1e-9) and got[k][1] == lvl, k
+
+
 def test_attainment_model_beats_planned_on_held_out_rows(spark, data_dir):
     scored = analytics.attainment_model(Tables(spark, f"{data_dir}/sf0.01"))
     test = scored.filter((F.col("split") == "test") & F.col("attained").isNotNull())
