@@ -87,15 +87,40 @@ def trim_to_cycles(edges: DataFrame) -> DataFrame:
     return e
 
 
+def _min_reach_label(nodes: DataFrame, edges: DataFrame, forward: bool) -> DataFrame:
+    """(node, label): the smallest node that can reach ``node`` (``forward``), or that ``node``
+    can reach, itself included. Labels spread one edge per level until none changes."""
+    src, dst = ("src", "dst") if forward else ("dst", "src")
+    e = edges.select(F.col(src).alias("_from"), F.col(dst).alias("_to"))
+    labels = _persist_level(nodes.select("node", F.col("node").alias("label")))
+    while True:
+        spread = e.join(labels, e["_from"] == labels["node"], "inner").select(F.col("_to").alias("node"), "label")
+        nxt = _persist_level(labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label")))
+        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old"))
+        if changed.isEmpty():
+            return nxt
+        labels = nxt
+
+
 def shortest_cycles(edges: DataFrame) -> DataFrame:
     """(node, cycle_length) for every node on a directed cycle, with its shortest cycle's length.
 
-    ``edges`` has (src, dst). The graph is first trimmed to its cycle-bearing core; then a
-    breadth-first search runs from every core node at once, each start stopping at its first
-    return. Visited (start, node) pairs are kept so no pair is expanded twice.
+    ``edges`` has (src, dst). The graph is first trimmed to its cycle-bearing core. Every core
+    node is then coloured by the smallest node that can reach it and the smallest node it can
+    reach; nodes of one strongly connected component share both, so a cycle never leaves its
+    colour and only edges within one colour are kept. A breadth-first search then runs from
+    every core node at once inside its colour, each start stopping at its first return. Visited
+    (start, node) pairs are kept so no pair is expanded twice; they never cross colours.
     """
-    core = trim_to_cycles(edges)
+    trimmed = trim_to_cycles(edges)
     spark = edges.sparkSession
+    nodes = trimmed.select(F.col("src").alias("node")).unionByName(trimmed.select(F.col("dst").alias("node"))).distinct()
+    fwd = _min_reach_label(nodes, trimmed, forward=True).withColumnRenamed("label", "_up")
+    bwd = _min_reach_label(nodes, trimmed, forward=False).withColumnRenamed("label", "_down")
+    colour = fwd.join(bwd, "node").select(F.col("node").alias("_n"), F.struct("_up", "_down").alias("_c"))
+    core = trimmed.join(colour, trimmed["src"] == colour["_n"]).select("src", "dst", F.col("_c").alias("_cs"))
+    core = core.join(colour, core["dst"] == colour["_n"]).filter(F.col("_cs") == F.col("_c")).select("src", "dst")
+    core = _persist_level(core)
     found = spark.createDataFrame([], "node string, cycle_length int")
     frontier = _persist_level(core.select(F.col("src").alias("start"), F.col("dst").alias("node")))
     visited = frontier

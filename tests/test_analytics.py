@@ -74,6 +74,47 @@ def test_flow_down_sums_paths_and_stops_at_cycles(spark):
     assert got == {"I1": (75.0, 3), "I2": (50.0, 1), "R": (75.0, 2)}
 
 
+def _brute_shortest_cycles(edges):
+    out = {}
+    nodes = {a for a, _ in edges} | {b for _, b in edges}
+    children = {}
+    for a, b in edges:
+        children.setdefault(a, set()).add(b)
+    for v in nodes:
+        seen, frontier, length = set(), {v}, 0
+        while frontier and v not in out:
+            length += 1
+            nxt = set()
+            for u in frontier:
+                for c in children.get(u, ()):
+                    if c == v:
+                        out[v] = length
+                    elif c not in seen:
+                        seen.add(c)
+                        nxt.add(c)
+            frontier = nxt
+    return out
+
+
+def test_shortest_cycles_on_random_graphs(spark):
+    rnd = random.Random(23)
+    edges = set()
+    # Several small cycles joined by one-way links, plus self-loops and stray edges.
+    for k in range(6):
+        ring = [f"C{k}_{i}" for i in range(rnd.randrange(1, 5))]
+        for a, b in zip(ring, ring[1:] + ring[:1]):
+            edges.add((a, b))
+        if len(ring) > 2:
+            edges.add((ring[0], ring[2]))
+        if k:
+            edges.add((f"C{k - 1}_0", ring[-1]))
+    for _ in range(10):
+        edges.add((f"S{rnd.randrange(5)}", f"C{rnd.randrange(6)}_0"))
+    edges = sorted(edges)
+    got = {r.node: r.cycle_length for r in shortest_cycles(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert got == _brute_shortest_cycles(edges)
+
+
 def _brute_flow(starts, edges):
     """Amount per item over every simple path from each start (no item twice), deepest level."""
     children = {}
