@@ -198,12 +198,14 @@ def daily_facts(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, process_date=No
 # Campaigns
 
 
-def campaigns_from_rows(rows: DataFrame, inventory: DataFrame | None, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
+def campaigns_from_rows(rows: DataFrame, inventory: DataFrame | None, cfg: PlanningConfig = DEFAULT_CONFIG,
+                        keep_first_row: bool = False) -> DataFrame:
     """Merge consecutive rows of one item per (run, work center), ordered by sequence.
 
     ``rows`` are extrusion facts carrying ``src_ord`` (the tie-break between equal sequences).
     ``inventory`` has (item_number, facility_code, inventory); stock is summed per key before
-    the join. Pass ``None`` to leave inventory NULL.
+    the join. Pass ``None`` to leave inventory NULL. With ``keep_first_row`` a last column
+    ``first_row`` holds the ``src_ord`` of the campaign's first row.
     """
     labeled = label_runs(rows, ["run", "work_center"], ["sequence", "src_ord"], "item_number",
                          cfg.sequence_bucket, out="_start")
@@ -219,14 +221,14 @@ def campaigns_from_rows(rows: DataFrame, inventory: DataFrame | None, cfg: Plann
         "run", "work_center", *[F.col(f"_f.{c}").alias(c) for c in FIRST_ROW_FIELDS],
         *[F.col(f"_l.{c}").alias(c) for c in LAST_ROW_FIELDS],
         round_even("demand", 1).alias("demand"), round_even("production", 1).alias("production"),
-        round_even("hours", 1).alias("hours"),
+        round_even("hours", 1).alias("hours"), F.col("_start.src_ord").alias("first_row"),
     )
     if inventory is None:
         g = g.withColumn("inventory", F.lit(None).cast("long"))
     else:
         stock = inventory.groupBy("item_number", "facility_code").agg(F.sum("inventory").alias("inventory"))
         g = g.join(stock, ["item_number", "facility_code"], "left")
-    return g.select(*CAMPAIGN_COLS)
+    return g.select(*CAMPAIGN_COLS, *(["first_row"] if keep_first_row else []))
 
 
 def campaigns(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, process_date=None, run: str | None = None,

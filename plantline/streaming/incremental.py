@@ -157,14 +157,21 @@ CAMPAIGN_STREAM_SCHEMA = ("run string, work_center string, sequence long, item_n
 class CampaignSink:
     """``foreachBatch`` sink that keeps campaigns current as extrusion rows arrive.
 
-    Each batch's rows go to ``out/rows``, partitioned by (run, machine, batch), and the
-    schedules it touched to ``out/touched``, partitioned by batch. The touched schedules'
-    campaigns are recomputed from their own row folders only (the join with the touched keys,
-    one row per schedule, is broadcast, and dynamic partition pruning skips the other schedules'
-    files) and replace those schedules' partitions of ``out/campaigns``; other schedules keep
-    theirs. A late row inside or next to a
-    campaign therefore revises, splits or merges it. A replayed batch rewrites the same folders,
-    so a restart from the checkpoint neither loses nor repeats rows.
+    Each batch's rows go to ``out/rows``, partitioned by (run, machine, batch). New rows cannot
+    move a campaign boundary that lies before the last stored campaign starting ahead of the
+    earliest of them, so per touched schedule only the rows from that campaign's start on are
+    relabelled; earlier campaigns are kept as stored. The touched schedules and the position
+    (sequence, source order) to relabel from go to ``out/touched``, partitioned by batch. When no
+    stored campaign starts ahead of the new rows (a schedule's first batch, or a late row before
+    all others) the whole schedule is relabelled. A late row inside or next to a campaign
+    therefore revises, splits or merges it.
+
+    Only the touched schedules' row and campaign folders are read (the join with the touched
+    keys is broadcast, and dynamic partition pruning skips the others). The schedules' new
+    campaign sets are staged under ``out/staging`` (reused by every batch) and then replace their partitions of
+    ``out/campaigns``; other schedules keep theirs. A replayed batch rewrites the same folders,
+    and it relabels a schedule whose partition was lost whole, so a restart from the checkpoint
+    neither loses nor repeats rows.
     """
 
     def __init__(self, out_dir: str, cfg: PlanningConfig = DEFAULT_CONFIG):
@@ -176,26 +183,55 @@ class CampaignSink:
         # instead of one per task, and a schedule with very many rows is still written by many tasks.
         return ["run", "work_center", F.floor(F.col("sequence") / F.lit(self.cfg.sequence_bucket))]
 
+    def _read(self, spark: SparkSession, name: str, schema) -> DataFrame | None:
+        try:
+            return spark.read.schema(schema).parquet(f"{self.out}/{name}")
+        except AnalysisException:  # nothing stored yet
+            return None
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = clean_extrusion(batch, keep_src_ord=True)
-        row_schema = rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).schema
-        (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).repartition(*self._layout())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        keys = ["run", "work_center"]
+        rows = clean_extrusion(batch, keep_src_ord=True).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        row_schema = rows.schema
+        (rows.repartition(*self._layout()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run", "work_center", BATCH_COL).parquet(f"{self.out}/rows"))
         this_batch = F.col(BATCH_COL) == batch_id
-        (spark.read.schema(row_schema).parquet(f"{self.out}/rows").filter(this_batch)
-         .select("run", "work_center", BATCH_COL).distinct()
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        stored_rows = self._read(spark, "rows", row_schema)
+        new_pos = stored_rows.filter(this_batch).groupBy(*keys, BATCH_COL).agg(
+            F.min(F.struct("sequence", "src_ord")).alias("_new"))
+        camp_schema = f"{CAMPAIGN_STREAM_SCHEMA}, first_row long"
+        stored = self._read(spark, "campaigns", camp_schema)
+        # A campaign's start and a row's position compare as (sequence, source order).
+        start = F.struct(F.col("sequence").alias("sequence"), F.col("first_row").alias("src_ord"))
+        pos_type = "struct<sequence:bigint,src_ord:bigint>"
+        if stored is None:
+            bounds = new_pos.withColumn("_from", F.lit(None).cast(pos_type))
+        else:
+            starts = stored.join(F.broadcast(new_pos), keys, "inner").filter(start < F.col("_new")).groupBy(
+                *keys).agg(F.max(start).alias("_from"))
+            bounds = new_pos.join(starts, keys, "left")
+        (bounds.select(*keys, "_from", BATCH_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COL).parquet(f"{self.out}/touched"))
-        # Read back through the batch filter: a filtered build side lets Spark prune the row
-        # table's partitions of untouched schedules at run time.
-        touched = spark.read.schema(f"run string, work_center string, {BATCH_COL} long").parquet(
-            f"{self.out}/touched").filter(this_batch).drop(BATCH_COL)
-        all_rows = spark.read.schema(row_schema).parquet(f"{self.out}/rows").join(
-            F.broadcast(touched), ["run", "work_center"], "left_semi").drop(BATCH_COL)
-        camps = campaigns_from_rows(all_rows, None, self.cfg).select(*CAMPAIGN_STREAM_COLS)
-        (camps.repartition(*self._layout()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Read back through the batch filter: a filtered build side lets Spark prune the row and
+        # campaign partitions of untouched schedules at run time.
+        touched = F.broadcast(self._read(spark, "touched", f"run string, work_center string, _from {pos_type}, "
+                                                           f"{BATCH_COL} long").filter(this_batch).drop(BATCH_COL))
+
+        redo_rows = stored_rows.drop(BATCH_COL).join(touched, keys, "inner").filter(
+            F.col("_from").isNull() | (F.struct(F.col("sequence"), F.col("src_ord")) >= F.col("_from"))
+        ).drop("_from")
+        redone = campaigns_from_rows(redo_rows, None, self.cfg, keep_first_row=True).select(
+            *CAMPAIGN_STREAM_COLS, "first_row")
+        if stored is None:
+            kept = spark.createDataFrame([], camp_schema)
+        else:
+            kept = stored.join(touched, keys, "inner").filter(
+                F.col("_from").isNotNull() & (start < F.col("_from"))).select(*CAMPAIGN_STREAM_COLS, "first_row")
+        staging = f"{self.out}/staging"
+        kept.unionByName(redone).write.mode("overwrite").parquet(staging)
+        (spark.read.schema(camp_schema).parquet(staging).repartition(*self._layout())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run", "work_center").parquet(f"{self.out}/campaigns"))
 
 

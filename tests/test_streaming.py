@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from plantline.plans import planning as plan
@@ -22,8 +24,12 @@ def _schedule(spark, rows):
 
 
 def _run_in_two_parts(spark, tmp_path, first, second, start):
+    return _run_in_parts(spark, tmp_path, [first, second], start)
+
+
+def _run_in_parts(spark, tmp_path, parts, start):
     src, ckpt, out = str(tmp_path / "src"), str(tmp_path / "ckpt"), str(tmp_path / "out")
-    for part in (first, second):
+    for part in parts:
         part.coalesce(1).write.mode("append").parquet(src)
         stream = spark.readStream.schema(part.schema).option("maxFilesPerTrigger", 1).parquet(src)
         start(stream, out, ckpt).awaitTermination()
@@ -48,6 +54,30 @@ def test_campaign_stream_revises_on_late_rows(spark, tmp_path):
     assert got == expected == [(10, "A", 90.0), (20, "C", 90.0), (30, "A", 180.0), (40, "B", 180.0)]
 
 
+def test_campaign_stream_over_many_batches_equals_batch(spark, tmp_path):
+    # Two machines; most rows arrive in sequence order, a few arrive late into earlier stretches,
+    # so later batches relabel only a tail of each schedule and keep the campaigns before it.
+    rnd = random.Random(31)
+    rows = []
+    for m in ("EX-1", "EX-2"):
+        for k in range(60):
+            item = rnd.choice(["A", "A", "B", "C"])
+            rows.append([len(rows) + 1, "1", m, m, "PLANT A1", "20001", item, 10 * k, "2021-07-01",
+                         f"{k % 24:02d}:00:00", "2021-07-01", f"{k % 24:02d}:30:00", 100.0, float(k), 1.0,
+                         "missing", "P1"])
+    late = [r for r in rows if rnd.random() < 0.1]
+    on_time = [r for r in rows if r not in late]
+    parts = [on_time[j * len(on_time) // 4:(j + 1) * len(on_time) // 4] for j in range(4)]
+    parts[2] = parts[2] + late[: len(late) // 2]
+    parts[3] = parts[3] + late[len(late) // 2:]
+    out = _run_in_parts(spark, tmp_path, [_schedule(spark, p) for p in parts],
+                        lambda s, o, c: inc.start_campaigns(s, o, c))
+    got = sorted(tuple(r) for r in inc.read_campaigns(spark, out).collect())
+    whole = rep.campaigns_from_rows(rep.clean_extrusion(_schedule(spark, rows), keep_src_ord=True), None)
+    expected = sorted(tuple(r) for r in whole.select(*inc.CAMPAIGN_STREAM_COLS).collect())
+    assert got == expected
+
+
 def test_daily_hours_stream_equals_batch(spark, tmp_path, data_dir):
     t = Tables(spark, f"{data_dir}/odd")
     s = t.schedule_bulk
