@@ -8,9 +8,9 @@ batch's folder on a replay, so a restart from the checkpoint neither loses nor d
 rows. Readers take, per key, the row of the latest batch.
 
 Campaigns depend on row order, so a late row can split or join campaigns already published.
-Their sink keeps every arrived row, partitioned by schedule, and per micro-batch recomputes the
-campaigns of the (run, machine) schedules the batch touched, replacing only those schedules'
-partitions of the campaign table.
+Their sink keeps every arrived row, partitioned by schedule, and per micro-batch relabels each
+touched (run, machine) schedule from the last stored campaign ahead of the batch's earliest new
+row, replacing only those schedules' partitions of the campaign table.
 """
 
 from __future__ import annotations
