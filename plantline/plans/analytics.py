@@ -82,7 +82,7 @@ def attainment_model(t: Tables, test_fraction: float = 0.2, optimism: float = 0.
     with planned pounds, so each machine and item gets its own attainment ratio) is fitted with
     Spark ML on a hash-chosen training share of the rows. Every row is scored. A row is flagged
     ``optimistic`` when the model expects less than ``optimism`` times the planned pounds.
-    ``split`` tells training rows from the held-out rows used to judge accuracy.
+    ``split`` tells training rows from the held-out rows used to measure accuracy.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
