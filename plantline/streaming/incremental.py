@@ -190,6 +190,8 @@ class CampaignSink:
             return None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():  # nothing arrived, so no schedule changed
+            return
         spark = batch.sparkSession
         keys = ["run", "work_center"]
         rows = clean_extrusion(batch, keep_src_ord=True).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
