@@ -43,6 +43,8 @@ def test_cut_at_periods_matches_brute_force(spark):
         (901, dt.datetime(2021, 7, 5, 0, 0), dt.datetime(2021, 7, 5, 0, 0)),  # empty interval
         (902, None, dt.datetime(2021, 7, 5, 0, 0)),  # missing start
         (903, dt.datetime(2021, 7, 6, 5, 0), dt.datetime(2021, 7, 6, 4, 0)),  # end before start
+        (904, dt.datetime(2021, 12, 30, 18, 0), dt.datetime(2022, 1, 4, 6, 30)),  # across a year end
+        (905, dt.datetime(2020, 12, 27, 23, 0), dt.datetime(2021, 1, 11, 0, 0)),  # ISO week 53, ends on a Monday
     ]
     df = spark.createDataFrame(rows, "id int, s timestamp_ntz, e timestamp_ntz")
     for period, days in (("day", 1), ("week", 7)):
