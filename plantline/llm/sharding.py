@@ -12,6 +12,7 @@ Exact positions need no sort in one task: rows are dealt into many small buckets
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def _positions(rows: DataFrame, groups: Sequence[str], part: Column, buckets: in
             .drop("_bucket", "_before", "_inside"))
 
 
-def interleaved_shards(docs: DataFrame, shards: int = 8, seed: int = 17, bucket_rows: int = 10_000) -> DataFrame:
+def interleaved_shards(docs: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame:
     """Assign every document a shard and a slot in it.
 
     Row counts of the shards differ by one at most, and so, within rounding, do each source's.
@@ -51,7 +52,7 @@ def interleaved_shards(docs: DataFrame, shards: int = 8, seed: int = 17, bucket_
         .withColumn("_stratum", F.when(F.col("source").isNull(), "null").otherwise(F.concat(F.lit("="), "source"))),
         "shard-keys")
     total = rows.count()
-    buckets = -(-max(total, 1) // bucket_rows)
+    buckets = isqrt(total) + 1  # as many buckets as rows in each, so neither sizes nor rows pile up
 
     share = (F.shiftrightunsigned("_key", 1) / F.lit(2.0**63)).cast("double")
     ranked = _positions(rows.withColumn("_share", share), ["_stratum"], F.col("_share"), buckets,
