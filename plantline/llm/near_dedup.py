@@ -11,9 +11,10 @@ Texts that agree in all coordinates of a band share a bucket. Links are only loo
 buckets and are always confirmed on the full shingle sets. Two texts at the threshold miss each other
 in all bands with a probability of about five in a million; above it, far less.
 
-Only groups matter in the end, so a bucket need not compare all its pairs: texts already known
-to be connected are skipped, and rounds of growing width compare the others with more and more of the
-bucket, until each bucket is one group or has every remaining pair compared.
+Only groups matter in the end, so a bucket need not compare all its pairs. Everything in a bucket is
+first compared with its smallest id, then what is still apart with a few others. That leaves the
+texts of large families that are like many others, yet just not similar enough. These are held against the
+whole family in blocks of bounded size, so that no link is lost and no list of pairs is made.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ from plantline.llm.storage import documents, stored
 
 BANDS = 40
 BAND_SIZE = 6
+PROBES = 8
+#: Texts on either side of a comparison in blocks.
+BLOCK = 256
 _SEEDS = np.random.default_rng(11).integers(0, 2**63, 2 * BANDS * BAND_SIZE, dtype=np.uint64)
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -126,16 +130,77 @@ def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     return now.join(buckets.filter("groups > 1").drop("groups"), "key")
 
 
-def _next_pairs(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of different groups: everything outside a bucket's largest group against about ``width`` members."""
-    share = F.pmod(F.xxhash64("id", "key", F.lit(width)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    probes = members.filter(share * F.col("size") < width).select(
+def _next_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups: everything outside a bucket's largest group against about ``PROBES`` members."""
+    share = F.pmod(F.xxhash64("id", "key"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    probes = members.filter(share * F.col("size") < PROBES).select(
         "key", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
     return members.filter("group <> largest").join(probes, "key").filter("group <> other_group").filter(
         100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")).select(
         F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
 
 
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every set on the left with every set on the right."""
+    common = np.intersect1d(np.unique(np.concatenate(left)), np.unique(np.concatenate(right)), assume_unique=True)
+    out = np.zeros((len(left), len(right)), np.float32)
+
+    def table(sets: list[np.ndarray], part: np.ndarray) -> np.ndarray:
+        has = np.zeros((len(sets), len(part)), np.float32)
+        for row, one in zip(has, sets, strict=True):
+            near = one[np.searchsorted(one, part[0]):np.searchsorted(one, part[-1], "right")]
+            at = np.searchsorted(part, near)
+            row[at[part[at] == near]] = 1
+        return has
+
+    for start in range(0, len(common), 4096):
+        part = common[start:start + 4096]
+        out += table(left, part) @ table(right, part).T
+    return out
+
+
+def _links_in_families(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare what is outside each family's largest group with all of the family, in blocks.
+
+    A family is what open buckets connect. Returns links from ids (``a``) to groups (``b``).
+    """
+    def compare(table: pa.Table) -> pa.Table:
+        outside = np.array(table["outside"].to_pylist(), bool)
+        sets = list(shingle_sets(table["text"].combine_chunks(), words))
+        ids, groups = table["id"].to_numpy(), table["group"].to_numpy()
+        left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+        links = set()
+        if len(left) and len(right):
+            both = _overlaps([sets[i] for i in left], [sets[i] for i in right])
+            size = np.array([len(one) for one in sets], np.float32)
+            near = 100 * both >= percent * (size[left][:, None] + size[right] - both)
+            near &= groups[left][:, None] != groups[right]
+            a, b = np.nonzero(near)
+            links = set(zip(ids[left[a]].tolist(), groups[right[b]].tolist(), strict=True))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    least = members.groupBy("key").agg(F.min("id").alias("b"))
+    families = components(members.join(least, "key").select(F.col("id").alias("a"), "b"))
+    one = members.select("id", "group").distinct()
+    one = stored(one.join(families, one["id"] == families["node"], "left").select(
+        "id", "group", F.coalesce("component", "id").alias("family")), "families")
+    parts = one.groupBy("family", "group").agg(F.count("*").alias("part"))
+    sizes = parts.groupBy("family").agg(
+        F.sum("part").alias("size"), F.max(F.struct("part", "group")).alias("top")).select(
+        "family", F.col("top.group").alias("largest"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
+        F.ceil((F.col("size") - F.col("top.part")) / BLOCK).cast("int").alias("outside_blocks"))
+    rows = one.join(sizes, "family").join(texts, one["id"] == texts["doc_id"])
+    deal = F.xxhash64("id", F.lit(3))
+    inner = rows.select(
+        "family", "id", "group", "text", F.lit(False).alias("outside"), F.pmod(deal, "blocks").cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("outside_blocks") - 1)).alias("outside_block"))
+    outer = rows.filter("group <> largest").select(
+        "family", "id", "group", "text", F.lit(True).alias("outside"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.pmod(deal, "outside_blocks").cast("int").alias("outside_block"))
+    return inner.unionByName(outer).groupBy("family", "block", "outside_block").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose texts are similar, directly or through others.
 
@@ -168,19 +233,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     tested = stored(pairs, "pairs")
     links = stored(_confirmed(tested, texts, words, percent), "confirmed")
     groups = components(links)
-    width = 4
-    while True:
-        members = stored(_open_buckets(members.select("key", "id", "n"), groups), "buckets")
-        if members.isEmpty():
-            break
-        pairs = stored(_next_pairs(members, width, percent).join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = tested.unionByName(pairs)
-        found = stored(_confirmed(pairs, texts, words, percent), "confirmed")
-        if not found.isEmpty():
-            links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found)
-            groups = components(links)
-        members = members.filter(F.col("size") > width)  # the others have had every pair compared
-        width *= 8
+
+    # Then what is still apart against a few others, which settles small buckets.
+    members = stored(_open_buckets(members, groups), "buckets")
+    pairs = stored(_next_pairs(members, percent).join(tested, ["a", "b"], "left_anti"), "pairs")
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = components(links.unionByName(_confirmed(pairs, texts, words, percent)))
+
+    # Last, what large buckets still hold apart against all of its family.
+    members = stored(_open_buckets(members.filter(F.col("size") > PROBES).select("key", "id", "n"), groups), "buckets")
+    if not members.isEmpty():
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = components(links.unionByName(_links_in_families(members, texts, words, percent)))
 
     named = sets.join(groups, sets["id"] == groups["node"], "left").select(
         "digest", F.coalesce("component", "id").alias("_component"))
