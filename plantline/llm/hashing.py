@@ -152,6 +152,23 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, rule: WordRule) -> tuple[np
     return hashes[0], words
 
 
+_EXACT = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) | _U(1)
+
+
+def hash_pieces(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The hash of every piece ``data[bounds[i]:bounds[i + 1]]``, capitals told from small letters."""
+    out, i = [np.zeros(0, np.uint64)], 0
+    while i < len(bounds) - 1:
+        j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + _SEGMENT, "right")) - 1)
+        part, at = data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i]
+        up, down = _powers.upto(len(part))
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_EXACT[part] * up[:len(part)], out=total[1:])
+        out.append(mix((total[at[1:]] - total[at[:-1]]) * down[at[:-1]]))
+        i = j
+    return np.concatenate(out)
+
+
 def blocks(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole texts of about ``size`` bytes: first row, bytes, bounds."""
     data, bounds = text_bytes(texts)
