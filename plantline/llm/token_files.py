@@ -228,7 +228,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     "doc_id": pa.array(doc_ids, pa.int64()), "start": pa.array([before + s for s in starts], pa.int64()),
                     "n_tokens": pa.array(sizes, pa.int64()), "ids_crc32": pa.array(crcs, pa.int64())})
 
-    return files.select("path", "first_token").repartition("path").mapInArrow(
+    return files.select("path", "first_token").repartition(max(1, files.count()), "path").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
