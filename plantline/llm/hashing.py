@@ -78,7 +78,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array and the bounds of each text in them (null: empty)."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.fill_null("").cast(pa.large_string())
+    return binary_bytes(texts.fill_null(""))
+
+
+def binary_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary array without nulls, and the bounds of each entry in them."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if len(texts) == 0 or texts.buffers()[2] is None:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
@@ -169,6 +176,23 @@ def hash_pieces(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def hash_windows(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` bytes from each position on."""
+    n = len(data)
+    up, down = _powers.upto(n)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(_EXACT[data] * up[:n], out=total[1:])
+    return mix((total[length:] - total[:-length]) * down[:n - length + 1])
+
+
+def hash_symbols(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of every stretch ``symbols[starts[i]:ends[i]]``; stretches may overlap."""
+    up, down = _powers.upto(len(symbols))
+    total = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(mix(symbols.astype(np.uint64) + _U(1)) * up[:len(symbols)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 def blocks(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole texts of about ``size`` bytes: first row, bytes, bounds."""
     data, bounds = text_bytes(texts)
