@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -203,6 +204,16 @@ def blocks(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, np.ndarr
         row = end
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of rows with about ``size`` bytes of text, to bound a step's memory."""
+    for batch in batches:
+        row, ends = 0, np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        while row < len(batch):
+            end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + size, "right")))
+            yield batch.slice(row, end - row)
+            row = end
+
+
 def runs(hashes: np.ndarray, k: int) -> np.ndarray:
     """One hash for every run of ``k`` consecutive word hashes."""
     n = len(hashes) - k + 1

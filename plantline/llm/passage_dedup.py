@@ -94,7 +94,7 @@ def _spans(doc: np.ndarray, place: np.ndarray, start: np.ndarray | int, stop: np
 def _whole_segments(docs: DataFrame) -> DataFrame:
     """Repeated segments as spans, and contested anchors (rows with nothing but ``anchor``)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.slices(batches, 8 * SHARD_BYTES):
             table, again, _ = _segment_rows(batch)
             # What is known to repeat only passes through: a negative place, spread over all tasks.
             place = table["place"].to_numpy()
@@ -128,9 +128,9 @@ def _whole_segments(docs: DataFrame) -> DataFrame:
 def _anchor_filter(anchors: DataFrame, most_bits: int = 28) -> np.ndarray:
     """A table of bits with one set for each anchor. Its size is bounded; fuller tables only let more pass."""
     bits = min(most_bits, max(16, (32 * anchors.count()).bit_length()))
-    place = F.shiftrightunsigned("anchor", 64 - bits)
-    words = anchors.groupBy(F.shiftright(place, 5).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - bits}) & 31 as int))")).alias("bits")).toArrow()
+    # Anchors are the smallest of many hashes, so only their low bits are even.
+    words = anchors.groupBy(F.expr(f"shiftright(anchor & {(1 << bits) - 1}L, 5)").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(anchor & 31 as int))")).alias("bits")).toArrow()
     out = np.zeros(1 << bits - 5, np.uint32)
     out[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
     return out
@@ -174,11 +174,11 @@ def _contested_segments(docs: DataFrame, anchors: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(anchors)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = (len(shared.value) * 32).bit_length() - 1
-        for batch in batches:
+        mask = len(shared.value) * 32 - 1
+        for batch in hashing.slices(batches, 8 * SHARD_BYTES):
             table, again, parts = _segment_rows(batch)
-            place = table["anchor"].to_numpy().view(np.uint64) >> np.uint64(64 - bits)
-            wanted = ~again & (shared.value[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & 1).astype(bool)
+            place = table["anchor"].to_numpy() & mask
+            wanted = ~again & (shared.value[place >> 5] >> (place & 31).astype(np.uint32) & 1).astype(bool)
             found, at = [], 0
             for data, start, width in parts:
                 own = np.flatnonzero(wanted[at:at + len(start)])

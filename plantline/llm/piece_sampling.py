@@ -88,8 +88,8 @@ class Lattice:
 
     def __init__(self, words: Vocabulary, data: np.ndarray, bounds: np.ndarray):
         n = len(data)
-        unit_end = np.repeat(bounds[1:], np.diff(bounds))
-        at, nodes, starts, pieces, stops = np.arange(n), np.ones(n, np.int32), [], [], []
+        unit_end = np.repeat(bounds[1:], np.diff(bounds)).astype(np.int32)
+        at, nodes, starts, pieces, stops = np.arange(n, dtype=np.int32), np.ones(n, np.int32), [], [], []
         depth = 0
         while len(at):
             nodes = words.trie[nodes, data[at + depth]]
@@ -101,13 +101,14 @@ class Lattice:
             pieces.append(found[hit])
             more = (nodes > 0) & (at + depth < unit_end[at])
             at, nodes = at[more], nodes[more]
-        starts.append(np.arange(n))
-        stops.append(np.arange(1, n + 1))
+        starts.append(np.arange(n, dtype=np.int32))
+        stops.append(np.arange(1, n + 1, dtype=np.int32))
         pieces.append(words.byte_ids[data])
-        start, stop, piece = (np.concatenate(x) for x in (starts, stops, pieces))
+        start, last, piece = (np.concatenate(x) for x in (starts, stops, pieces))
+        del starts, stops, pieces
         # A node that ends one unit begins the next, so edges are kept by their last byte instead.
-        last = stop - 1
-        depth_of = last - np.repeat(bounds[:-1], np.diff(bounds))[last]
+        last -= 1
+        depth_of = last - np.repeat(bounds[:-1], np.diff(bounds)).astype(np.int32)[last]
         order = np.lexsort((last, depth_of))
         start, last, piece, depth_of = start[order], last[order], piece[order], depth_of[order]
         first = np.flatnonzero(np.append(True, last[1:] != last[:-1]))
@@ -184,17 +185,20 @@ def encode(words: Vocabulary, data: np.ndarray, bounds: np.ndarray, keys: np.nda
     return ids, np.concatenate([[0], stops])[np.searchsorted(units, bounds)]
 
 
-def decode(words: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
-    """The texts that piece ids stand for."""
+def decode_bytes(words: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The UTF-8 texts that piece ids stand for, without the word mark at their start."""
     sizes = words.sizes[ids]
     ends = np.concatenate([[0], np.cumsum(sizes)])
     data = words.bytes[np.repeat(words.starts[ids] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
     cuts = ends[bounds].tolist()
-    return [data[a + 1:b].decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return [data[a + 1:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def encode_pieces(docs: DataFrame, model_file: str, seed: int = 1, sharpness: float = 1.0) -> DataFrame:
-    """Sample a segmentation of the whole text of every document: ``row`` (its columns) and ``ids``.
+    """Sample a segmentation of the whole text of every document.
+
+    Returns ``row`` (its columns), ``ids``, and ``lossless``: whether the ids decode to the same text, which is
+    checked on the spot.
 
     ``sharpness`` raises the pieces' weights to a power: at 0 all segmentations are equally likely, and the larger
     it is, the likelier are few and frequent pieces. Rows with the same ``doc_id`` and text are segmented alike.
@@ -205,13 +209,17 @@ def encode_pieces(docs: DataFrame, model_file: str, seed: int = 1, sharpness: fl
         for batch in batches:
             row = batch.column("row")
             keys = hashing.mix(row.field("doc_id").fill_null(-1).to_numpy().view(np.uint64) ^ hashing.mix(np.array([seed], np.uint64)))
-            for first, data, bounds in hashing.blocks(row.field("text"), 1 << 22):
+            for first, data, bounds in hashing.blocks(row.field("text"), 1 << 21):
                 n = len(bounds) - 1
                 ids, ends = encode(words, data, bounds, keys[first:first + n])
+                texts = decode_bytes(words, ids, ends)
+                raw = data.tobytes()
+                same = [text == raw[a:b] for text, a, b in zip(texts, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict({
-                    "row": row.slice(first, n), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))})
+                    "row": row.slice(first, n), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                    "lossless": pa.array(same)})
 
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.array().cast("array<int>").alias("ids"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.array().cast("array<int>").alias("ids"), F.lit(True).alias("lossless"))
     return rows.mapInArrow(apply, rows.schema)
 
 
@@ -225,7 +233,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
             for a in range(0, len(batch), 1000):
                 b = min(a + 1000, len(batch))
                 ids = lists.slice(a, b - a).flatten().to_numpy()
-                texts = decode(words, ids, bounds[a:b + 1] - bounds[a])
+                texts = [text.decode() for text in decode_bytes(words, ids, bounds[a:b + 1] - bounds[a])]
                 columns = {name: batch.column(name).slice(a, b - a) for name in batch.schema.names if name != "decoded"}
                 yield pa.RecordBatch.from_pydict(columns | {"decoded": pa.array(texts, pa.string())})
 
@@ -238,14 +246,7 @@ def model_path(tokenizers: str | None = None) -> str:
     return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
-    """Encode and decode every document: its columns, ``ids``, ``n_ids`` and whether the text came back ``lossless``."""
-    both = decode_pieces(encode_pieces(docs, model_file), model_file)
-    return both.select(
-        "row.*", "ids", F.size("ids").alias("n_ids"),
-        (F.col("decoded") == F.coalesce("row.text", F.lit(""))).alias("lossless"))
-
-
 def sampled_pieces_at(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of all documents in ``folder``."""
-    return round_trip(documents(spark, folder).select("doc_id", "text"), model_path()).drop("text")
+    encoded = encode_pieces(documents(spark, folder).select("doc_id", "text"), model_path())
+    return encoded.select("row.doc_id", F.size("ids").alias("n_ids"), "ids", "lossless")
