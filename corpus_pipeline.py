@@ -34,7 +34,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def to_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode documents as sampled pieces and check that they decode to the same text."""
-    return piece_sampling.round_trip(docs, piece_sampling.model_path()).drop("text")
+    return piece_sampling.encode_pieces(docs, piece_sampling.model_path()).select("row.*", "ids", "lossless").drop("text")
 
 
 STAGES = [
