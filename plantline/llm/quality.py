@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from plantline.llm import hashing
 from plantline.llm.storage import LABEL_COLUMNS, documents, read
 
-TERMS = 2048
+TERMS = 1024
 DIMENSIONS = 48
 NEIGHBOURS = 15
 #: Makes a text of nothing but repeated words as long a vector as its other terms do.
@@ -45,7 +45,7 @@ def term_weights(texts: pa.Array) -> Iterator[np.ndarray]:
     """
     for _, data, bounds in hashing.blocks(texts, 1 << 18):
         kinds = KINDS[data]
-        runs = ((kinds[:-2] << 16 | kinds[1:-1] << 8 | kinds[2:]) * np.uint32(2654435761)) >> np.uint32(21)
+        runs = ((kinds[:-2] << 16 | kinds[1:-1] << 8 | kinds[2:]) * np.uint32(2654435761)) >> np.uint32(22)
         words, ends = hashing.hash_words(data, bounds, hashing.SPACED)
         for start, end, first, last in zip(bounds[:-1], bounds[1:], ends[:-1], ends[1:], strict=True):
             weights = np.zeros(TERMS + 1, np.float32)
@@ -98,7 +98,7 @@ def _label_sample(labels: DataFrame, learn_from: Column | None, size: int) -> Da
     return rows.groupBy("doc_id").agg(F.max("quality").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
 
 
-def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, sample: int = 3000) -> Neighbours:
+def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, sample: int = 2000) -> Neighbours:
     """Fit the classifier on at most ``sample`` labelled documents, restricted to rows where ``learn_from`` holds.
 
     Labels other than 0 and 1 are ignored. Without any labelled document every score is 0.5.
@@ -112,9 +112,9 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
     chosen = F.broadcast(_label_sample(labels, learn_from, sample))  # at most ``sample`` rows
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", "text").mapInArrow(
         weigh, "doc_id long, label int, terms binary").groupBy("doc_id").agg(
-        F.first("label").alias("label"), F.min("terms").alias("terms")).orderBy("doc_id").collect()
-    weights = np.array([np.frombuffer(r.terms, np.float32) for r in rows], np.float32).reshape(len(rows), TERMS + 1)
-    return fit(weights, np.array([r.label for r in rows], float))
+        F.first("label").alias("label"), F.min("terms").alias("terms")).orderBy("doc_id").toArrow()
+    weights, _ = hashing.binary_bytes(rows["terms"])
+    return fit(weights.view(np.float32).reshape(len(rows), TERMS + 1), rows["label"].to_numpy().astype(float))
 
 
 def score(docs: DataFrame, model: Neighbours) -> DataFrame:
