@@ -114,8 +114,7 @@ def _cut(data: np.ndarray, bounds: np.ndarray, start: int, rule: WordRule) -> in
     return stop
 
 
-def _segment_words(data: np.ndarray, text_starts: np.ndarray, rule: WordRule,
-                   prefixes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+def _segment_words(data: np.ndarray, text_starts: np.ndarray, rule: WordRule) -> tuple[np.ndarray, np.ndarray]:
     inside = rule.is_word[data]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
@@ -128,36 +127,30 @@ def _segment_words(data: np.ndarray, text_starts: np.ndarray, rule: WordRule,
     up, down = _powers.upto(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(rule.values[data] * up[:len(data)], out=total[1:])
-    stops = [ends, *(np.minimum(ends, starts + n) for n in prefixes)]
-    return starts, np.stack([mix((total[stop] - total[starts]) * down[starts]) for stop in stops])
+    return starts, mix((total[ends] - total[starts]) * down[starts])
 
 
-def hash_prefixes(data: np.ndarray, bounds: np.ndarray, rule: WordRule,
-                  prefixes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts in ``data`` and of their first bytes.
-
-    Returns a row of hashes for whole words and one for each prefix length, the byte at which each
-    word starts, and the bounds of each text's words.
-    """
+def locate_words(data: np.ndarray, bounds: np.ndarray, rule: WordRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in ``data``, the byte each starts at, and the bounds of each text's words."""
     starts, hashes, at = [], [], 0
     filled = bounds[:-1][np.diff(bounds) > 0]
     while at < len(data):
         end = _cut(data, bounds, at, rule)
         inner = filled[np.searchsorted(filled, at):np.searchsorted(filled, end)] - at
-        s, h = _segment_words(data[at:end], inner, rule, prefixes)
+        s, h = _segment_words(data[at:end], inner, rule)
         starts.append(s + at)
         hashes.append(h)
         at = end
     if not hashes:
-        return np.zeros((1 + len(prefixes), 0), np.uint64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
     where = np.concatenate(starts)
-    return np.concatenate(hashes, axis=1), where, np.searchsorted(where, bounds)
+    return np.concatenate(hashes), where, np.searchsorted(where, bounds)
 
 
 def hash_words(data: np.ndarray, bounds: np.ndarray, rule: WordRule) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in ``data``, and the bounds of each text's words."""
-    hashes, _, words = hash_prefixes(data, bounds, rule, ())
-    return hashes[0], words
+    hashes, _, words = locate_words(data, bounds, rule)
+    return hashes, words
 
 
 _EXACT = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) | _U(1)

@@ -1,8 +1,7 @@
 """Toxic spans and document toxicity from a linear-chain conditional random field.
 
-Each word is tagged toxic or clean. Its evidence is the word itself and its first four, five and six bytes, so
-inflected forms of an insult count too; neighbouring tags depend on each other. Labels exist for whole
-documents only, so training words are tagged first: toxic are those whose word or stem occurs in
+Each word is tagged toxic or clean, by the word itself and by the tags of its neighbours. Labels exist for
+whole documents only, so training words are tagged first: toxic are those that occur in
 significantly many toxic documents and in hardly any clean one. The field is then fitted to these
 tags. For a new text, the forward-backward recursions give every word's probability of being toxic; runs of
 probable words are the offending spans, and the most probable word decides the document's score.
@@ -21,8 +20,8 @@ from pyspark.sql import functions as F
 from plantline.llm import hashing
 from plantline.llm.storage import LABEL_COLUMNS, documents, read
 
-STEMS = (4, 5, 6)
 _AREA = 1 << 20
+EVIDENCE = 26.0
 
 
 @dataclass
@@ -44,7 +43,7 @@ class TagField:
 
     def odds(self, places: np.ndarray) -> np.ndarray:
         """Each word's own odds of being toxic, before its neighbours count."""
-        return np.exp(np.clip(self.bias + np.append(self.weights, 0.0)[places].sum(axis=0), -30, 30))
+        return np.exp(np.clip(self.bias + np.append(self.weights, 0.0)[places], -30, 30))
 
     def messages(self, odds: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Forward and backward odds. ``odds`` has a column for each text, longest first, and a row for each word."""
@@ -63,7 +62,7 @@ class TagField:
 
     def marginals(self, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each word's probability of being toxic; ``bounds`` delimit the texts."""
-        out = np.zeros(places.shape[1])
+        out = np.zeros(len(places))
         odds = self.odds(places)
         for texts, lengths in groups(bounds):
             grid, inside = lay_out(odds, bounds[texts], lengths)
@@ -92,46 +91,65 @@ def lay_out(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tupl
     return np.where(inside, values[np.minimum(starts + rows, len(values) - 1)], 1.0), inside
 
 
-def tag_words(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, evidence: float = 20.0) -> np.ndarray:
-    """The features that mark a word as toxic, from whole texts' labels.
+def toxic_words(words: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The words that mark a text as toxic, learned from whole texts' labels.
 
-    A feature counts once for each text and once for each word it follows, whichever is less, so that
-    neither copies of a text nor one text's favourite word weigh much. It qualifies if a
-    log-likelihood ratio test ties it to toxic texts and one in twenty of its places at most is clean.
+    Rarer ones, of a less frequent language say, only stand out among toxic texts that no known word
+    explains, so the search is repeated on those until nothing new turns up.
+    """
+    text = np.repeat(np.arange(len(toxic)), np.diff(bounds))
+    marks, left = np.zeros(0, np.uint64), np.ones(len(toxic), bool)
+    while (toxic & left).any():
+        inside = left[text]
+        sizes = np.where(left, np.diff(bounds), 0)[left]
+        new = significant_words(words[inside], np.concatenate([[0], np.cumsum(sizes)]), toxic[left])
+        if len(new) == 0:
+            break
+        marks = np.union1d(marks, new)
+        left[text[np.isin(words, new)]] = False
+    return marks
+
+
+def significant_words(words: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, evidence: float = EVIDENCE) -> np.ndarray:
+    """The words tied to toxic texts by a log-likelihood ratio test.
+
+    A word counts once for each text and once for each word it follows; the mean of both is its
+    number of places. So neither copies of a text nor one text's favourite word weigh much. One in twenty of a
+    word's places at most may be clean.
     """
     text = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    before = np.concatenate([features[0][:1], features[0][:-1]])
     bad = toxic[text]
-    names = np.unique(features[:, bad])
-    known = names[np.minimum(np.searchsorted(names, features), len(names) - 1)] == features
-
-    def places(where: np.ndarray) -> np.ndarray:
-        count = []
-        for partner in (text.astype(np.uint64), before):
-            pairs = np.concatenate([np.stack([row[k & where], partner[k & where]]) for row, k in zip(features, known, strict=True)], axis=1)
-            pairs = pairs[:, np.lexsort(pairs[::-1])]
-            new = np.ones(pairs.shape[1], bool)
-            new[1:] = (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)
-            count.append(np.bincount(np.searchsorted(names, pairs[0][new]), minlength=len(names)))
-        return np.minimum(*count).astype(float)
-
-    in_toxic, in_clean = places(bad), places(~bad)
-    share, base = in_toxic / (in_toxic + in_clean), min(max(toxic.mean(), 1e-9), 1 - 1e-9)
-    ratio = 2 * (in_toxic * np.log(share / base) + in_clean * np.log(np.maximum(1 - share, 1e-12) / (1 - base)))
+    names = np.unique(words[bad])
+    known = names[np.minimum(np.searchsorted(names, words), len(names) - 1)] == words
+
+    def places(where: np.ndarray, least: int) -> np.ndarray:
+        counts = []
+        for partner in (text.astype(np.uint64), np.append(np.uint64(0), words[:-1])):
+            word, other = words[where], partner[where]
+            order = np.lexsort((other, word))
+            word, other = word[order], other[order]
+            new = np.ones(len(word), bool)
+            new[1:] = (word[1:] != word[:-1]) | (other[1:] != other[:-1])
+            counts.append(np.bincount(np.searchsorted(names, word[new]), minlength=len(names)))
+        return np.where(np.minimum(*counts) >= least, np.add(*counts) / 2, 0)
+
+    in_toxic, in_clean = places(bad, 3), places(known & ~bad, 0)
+    share, base = in_toxic / np.maximum(in_toxic + in_clean, 1), min(max(toxic.mean(), 1e-9), 1 - 1e-9)
+    ratio = 2 * (in_toxic * np.log(np.maximum(share, 1e-12) / base) + in_clean * np.log(np.maximum(1 - share, 1e-12) / (1 - base)))
     return names[(share >= 0.95) & (ratio >= evidence)]
 
 
-def fit(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, steps: int = 60) -> TagField:
-    """Fit a field to texts given as word features (a row for words, one for each stem length) and labels."""
+def fit(words: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, steps: int = 60) -> TagField:
+    """Fit a field to labelled texts, given as word hashes and the bounds of each text's words."""
     if len(toxic) == 0 or not toxic.any():
         return TagField()
-    marks = tag_words(features, bounds, toxic)
+    marks = toxic_words(words, bounds, toxic)
     model = TagField(marks, np.ones(len(marks)))
     text = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    places = model.places(features)
-    tags = ((places < len(marks)).any(axis=0) & toxic[text]).astype(float)
+    places = model.places(words)
+    tags = ((places < len(marks)) & toxic[text]).astype(float)
     used = np.flatnonzero(np.isin(text, np.unique(text[tags > 0])) | (text % 8 == 0))  # and an eighth of the rest
-    places, tags, text = places[:, used], tags[used], text[used]
+    places, tags, text = places[used], tags[used], text[used]
     bounds = np.concatenate([[0], np.flatnonzero(np.diff(text)) + 1, [len(text)]])
     rate = np.full(len(marks) + 4, 0.5)
     past, size = np.zeros(len(rate)), np.zeros(len(rate))
@@ -150,7 +168,7 @@ def fit(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, steps: int
             kinds = np.exp(model.steps)[:, None] * np.stack([b, a, a * b])
             now, then = tags[where[1:][both]], tags[where[:-1][both]]
             pairs += np.array([(1 - then) @ now, then @ (1 - now), then @ now]) - (kinds / (1 + kinds.sum(axis=0))).sum(axis=1)
-        slope = np.bincount(places.ravel(), np.tile(gap, len(places)), len(marks) + 1)[:-1]
+        slope = np.bincount(places, gap, len(marks) + 1)[:-1]
         slope = np.concatenate([slope - 0.05 * model.weights, [gap.sum()], pairs - 0.5 * model.steps])
         past = 0.9 * past + 0.1 * slope
         size = 0.95 * size + 0.05 * slope**2
@@ -160,14 +178,14 @@ def fit(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, steps: int
     return model
 
 
-def _word_features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """By blocks of texts: first text, word features, the byte each word starts at, bounds of texts in words."""
+def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """By blocks of texts: first text, word hashes, the byte each word starts at, bounds of texts in words."""
     for first, data, bounds in hashing.blocks(texts, 1 << 20):
-        features, where, words = hashing.hash_prefixes(data, bounds, hashing.ALPHANUMERIC, STEMS)
-        yield first, features, where - np.repeat(bounds[:-1], np.diff(words)), words
+        words, where, ends = hashing.locate_words(data, bounds, hashing.ALPHANUMERIC)
+        yield first, words, where - np.repeat(bounds[:-1], np.diff(ends)), ends
 
 
-def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, sample: int = 3000,
+def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, sample: int = 10_000,
           longest: int = 8000) -> TagField:
     """Fit the field on at most ``sample`` labelled documents of at most ``longest`` characters.
 
@@ -177,8 +195,8 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for _, features, _, words in _word_features(batch.column("text")):
-                rows += [features[:, a:b].tobytes() for a, b in zip(words[:-1], words[1:], strict=True)]
+            for _, words, _, ends in _words(batch.column("text")):
+                rows += [words[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "label": batch.column("label"), "words": pa.array(rows, pa.binary())})
 
@@ -188,11 +206,9 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
     chosen = rows.groupBy("doc_id").agg(F.max("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter(F.length("text") <= longest)
     found = texts.select("doc_id", "label", "text").mapInArrow(extract, "doc_id long, label int, words binary").groupBy(
-        "doc_id").agg(F.first("label").alias("label"), F.min("words").alias("words")).orderBy("doc_id").collect()
-    words = [np.frombuffer(r.words, np.uint64).reshape(1 + len(STEMS), -1) for r in found]
-    bounds = np.cumsum([0, *(w.shape[1] for w in words)])
-    features = np.concatenate([np.zeros((1 + len(STEMS), 0), np.uint64), *words], axis=1)
-    return fit(features, bounds, np.array([r.label == 1 for r in found], bool))
+        "doc_id").agg(F.first("label").alias("label"), F.min("words").alias("words")).orderBy("doc_id").toArrow()
+    words, bounds = hashing.binary_bytes(found["words"])
+    return fit(words.view(np.uint64), bounds // 8, found["label"].to_numpy() == 1)
 
 
 def tag(docs: DataFrame, model: TagField, span_threshold: float = 0.5) -> DataFrame:
@@ -211,8 +227,8 @@ def tag(docs: DataFrame, model: TagField, span_threshold: float = 0.5) -> DataFr
         for batch in batches:
             row = batch.column("row")
             scores, spans = np.zeros(len(row)), [[] for _ in range(len(row))]
-            for first, features, where, words in _word_features(row.field("text")):
-                chance = shared.value.marginals(shared.value.places(features), words)
+            for first, hashes, where, words in _words(row.field("text")):
+                chance = shared.value.marginals(shared.value.places(hashes), words)
                 filled = np.flatnonzero(np.diff(words))
                 if len(filled):
                     scores[first + filled] = np.maximum.reduceat(chance, words[filled])
