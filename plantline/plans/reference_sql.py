@@ -698,7 +698,10 @@ FROM pieces GROUP BY 1, 2, 3"""
 
 
 EXTRUDER_LOAD_BY_WEEK_SQL = f"WITH {EXTRUSION_RAW_CTE}, {_weekly_load_sql('ext_src')}"
-PACKLINE_LOAD_BY_WEEK_SQL = f"WITH {PACKING_CTE}, {_weekly_load_sql('pack')}"
+# Loads and balances keep each packing row's own run.
+_OWN_RUN_PACKING = PACKING_CTE.replace(f"{_SCHEDULE_RUN} AS run", "run")
+
+PACKLINE_LOAD_BY_WEEK_SQL = f"WITH {_OWN_RUN_PACKING}, {_weekly_load_sql('pack')}"
 
 CAMPAIGN_DAILY_PRODUCTION_SQL = f"""WITH {EXTRUSION_RAW_CTE}, {CAMPAIGN_RAW_CTE},
 firsts AS (
@@ -736,7 +739,7 @@ def _apportion_sql(src: str, keys: str) -> str:
   SELECT {keys}, x.starting_date AS day, x.amount FROM {src} x WHERE x.s IS NULL OR x.e IS NULL OR x.e <= x.s"""
 
 
-INTERMEDIATE_DAILY_BALANCE_SQL = f"""{_UNIFIED_WITH},
+INTERMEDIATE_DAILY_BALANCE_SQL = f"""{_UNIFIED_WITH.replace(PACKING_CTE, _OWN_RUN_PACKING)},
 et AS (SELECT run, item_number AS component_formula, facility_code AS facility, starting_date,
          production::DOUBLE AS amount, {_ts('starting_date', 'starting_hour')} AS s,
          {_ts('ending_date', 'ending_hour')} AS e FROM ext_src),

@@ -9,7 +9,7 @@ nearest in size.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantline.config import DEFAULT_CONFIG, PlanningConfig
@@ -120,9 +120,14 @@ def extrusion_facts(t: Tables, process_date=None) -> DataFrame:
 
 def packing_facts(t: Tables, process_date=None, run: str | None = None) -> DataFrame:
     """Clean the packing schedule, stamped with the extrusion schedule's run."""
+    return packing_rows(t, run_col(t, run), process_date)
+
+
+def packing_rows(t: Tables, run: str | Column = "run", process_date=None) -> DataFrame:
+    """The packing schedule in report shape. ``run`` is each row's own run unless another is given."""
     s = t.schedule_sku
     df = s.select(
-        run_col(t, run).alias("run"), F.col("machine").alias("work_center"),
+        (F.col(run) if isinstance(run, str) else run).alias("run"), F.col("machine").alias("work_center"),
         F.col("machine_code").alias("work_center_code"), F.col("facility"), F.col("facility_code"),
         F.col("sku").alias("item_number"), F.col("formula").alias("diet"),
         F.col("machines_sequences").alias("sequence"),
@@ -208,7 +213,7 @@ def campaigns_from_rows(rows: DataFrame, inventory: DataFrame | None, cfg: Plann
     ``first_row`` holds the ``src_ord`` of the campaign's first row.
     """
     labeled = label_runs(rows, ["run", "work_center"], ["sequence", "src_ord"], "item_number",
-                         cfg.sequence_bucket, out="_start")
+                         out="_start")
     order = F.struct(F.col("sequence"), F.col("src_ord"))
     first = F.min_by(F.struct(*[F.col(c) for c in FIRST_ROW_FIELDS]), order)
     last = F.max_by(F.struct(*[F.col(c) for c in LAST_ROW_FIELDS]), order)
@@ -325,7 +330,7 @@ def schedule_gaps(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
     rows = rows.withColumn("_start", at_hour("starting_date", "starting_hour")).withColumn(
         "_end", at_hour("ending_date", "ending_hour"))
     nxt = next_in_order(rows, ["run", "work_center"], ["sequence", "src_ord"], ["sequence", "_start"],
-                        cfg.sequence_bucket, out="_next")
+                        out="_next")
     nxt = nxt.filter(F.col("_next").isNotNull())
     return nxt.select(
         "run", "work_center", "sequence",
@@ -436,9 +441,9 @@ def extruder_load_by_week(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> Da
 
 
 def packline_load_by_week(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Scheduled hours per packline and week against the hours a week holds (``weekly_load``);
-    the run is the extrusion schedule's, as on the packing facts."""
-    return weekly_load(packing_facts(t), cfg)
+    """Scheduled hours per packline and week against the hours a week holds (``weekly_load``).
+    Every run counts by itself."""
+    return weekly_load(packing_rows(t), cfg)
 
 
 def extruder_time_by_week(t: Tables) -> DataFrame:
@@ -475,7 +480,7 @@ def campaign_daily_production(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -
     """
     rows = extrusion_rows(t, keep_src_ord=True)
     labeled = label_runs(rows, ["run", "work_center"], ["sequence", "src_ord"], "item_number",
-                         cfg.sequence_bucket, out="_start")
+                         out="_start")
     timed = _timed_rows(labeled).select(
         "run", "work_center", "_start", "item_number", "starting_date", "production", "_s", "_e")
     pieces = apportion_by_day(timed, "_s", "_e", "production", "starting_date", out="day", seconds="_sec")
@@ -507,7 +512,7 @@ def intermediate_daily_balance(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG)
     made = apportion_by_day(ext, "_s", "_e", "production", "starting_date", seconds="_sec").groupBy(
         "run", "component_formula", "facility", "day").agg(F.sum("production").alias("made_pounds"))
 
-    pack = _timed_rows(packing_facts(t)).select(
+    pack = _timed_rows(packing_rows(t)).select(
         "run", F.col("item_number").alias("finished_good"), F.col("facility_code").alias("facility"),
         "starting_date", "production", "_s", "_e")
     packed = apportion_by_day(pack, "_s", "_e", "production", "starting_date", seconds="_sec").groupBy(

@@ -1,6 +1,6 @@
 """Operators checked against brute-force versions on small rows built here.
 
-Bucket widths and counts are set tiny so that every ordered scan crosses many bucket edges, and
+Slices and buckets are set small so that every ordered scan crosses many edges, and
 one partition key holds most of the rows.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plantline.functions.exprs import round_even, text_date, week_label, week_start
 from plantline.operators.intervals import split_by_day
 from plantline.operators.keyed import first_per_key, multiset_overlap, share_of_total
-from plantline.operators.ordered import _sequence_buckets, label_runs, nearest_match, next_in_order
+from plantline.operators.ordered import in_slices, label_runs, nearest_match, next_in_order
 from plantline.operators.sets import fill_report_nulls
 
 
@@ -52,32 +52,38 @@ def _brute_runs(rows):
     return out
 
 
-@pytest.mark.parametrize("hot_rows", [1 << 20, 3])
-def test_label_runs_matches_brute_force(spark, hot_rows):
+@pytest.mark.parametrize("slices", [1, 3, 60])
+def test_label_runs_matches_brute_force(spark, slices):
     rows = _schedule_rows()
     df = spark.createDataFrame(rows, "run string, machine string, seq long, src long, item string")
-    got = label_runs(df, ["run", "machine"], ["seq", "src"], "item", bucket_width=7, out="start", hot_rows=hot_rows)
+    got = label_runs(df, ["run", "machine"], ["seq", "src"], "item", out="start", slices=slices)
     result = {(r.run, r.machine, r.src): (r.start.seq, r.start.src) for r in got.collect()}
     assert result == _brute_runs(rows)
 
 
-def test_repeated_sequence_is_spread_over_buckets(spark):
+def test_one_machine_and_one_sequence_span_many_slices(spark):
     rows = _schedule_rows()
     df = spark.createDataFrame(rows, "run string, machine string, seq long, src long, item string")
-    whole = _sequence_buckets(df, ["run", "machine"], ["seq", "src"], 7, hot_rows=1 << 20)
-    cut = _sequence_buckets(df, ["run", "machine"], ["seq", "src"], 7, hot_rows=3)
-    hot = (F.col("machine") == "hot") & (F.col("seq") == 150)
-    assert whole.filter(hot).select("_b").distinct().count() == 1
-    assert cut.filter(hot).select("_b").distinct().count() > 10
+    cut = in_slices(df, ["run", "machine"], ["seq", "src"], 60)
+    hot = cut.filter(F.col("machine") == "hot")
+    assert hot.select("_b").distinct().count() > 30
+    assert hot.filter("seq = 150").select("_b").distinct().count() > 10
+    assert cut.groupBy("_b").count().agg(F.max("count")).first()[0] < 40
     assert cut.count() == len(rows)
 
 
-@pytest.mark.parametrize("hot_rows", [1 << 20, 3])
-def test_next_in_order_matches_brute_force(spark, hot_rows):
+def test_run_across_slices(spark):
+    rows = [("1", "m", i, i, "a" if 20 <= i < 180 else f"x{i}") for i in range(200)]
+    df = spark.createDataFrame(rows, "run string, machine string, seq long, src long, item string")
+    got = label_runs(df, ["run", "machine"], ["seq", "src"], "item", out="start", slices=40)
+    assert {r.src: (r.start.seq, r.start.src) for r in got.collect()} == {k[2]: v for k, v in _brute_runs(rows).items()}
+
+
+@pytest.mark.parametrize("slices", [1, 3, 60])
+def test_next_in_order_matches_brute_force(spark, slices):
     rows = _schedule_rows(seed=5)
     df = spark.createDataFrame(rows, "run string, machine string, seq long, src long, item string")
-    got = next_in_order(df, ["run", "machine"], ["seq", "src"], ["seq", "src"], bucket_width=5, out="nxt",
-                        hot_rows=hot_rows)
+    got = next_in_order(df, ["run", "machine"], ["seq", "src"], ["seq", "src"], out="nxt", slices=slices)
     result = {r.src: (None if r.nxt is None else (r.nxt.seq, r.nxt.src)) for r in got.collect()}
     expected = {}
     groups = {}
