@@ -20,7 +20,6 @@ from plantline.session import scratch_path
 from plantline.sources.stores import (
     append_refresh_log,
     latest_refresh,
-    read_slices,
     read_table_at,
     refresh_log_entry,
     replace_slices,
@@ -36,9 +35,8 @@ def _store(df: DataFrame, out: str, name: str) -> DataFrame:
 
 
 def _store_slices(df: DataFrame, out: str, name: str, process_date: dt.date, run: str) -> DataFrame:
-    path = f"{out.rstrip('/')}/{name}"
-    replace_slices(df, path, clear=[(process_date, run)])
-    return read_slices(df.sparkSession, path, df.schema)
+    """Replace the slices that ``df`` holds, and return only those."""
+    return replace_slices(df, f"{out.rstrip('/')}/{name}", clear=[(process_date, run)])
 
 
 def _summary(stored: dict[str, DataFrame], process_date: dt.date | None = None) -> DataFrame:

@@ -33,6 +33,8 @@ from plantline.operators.keyed import (
     prefer_or_first,
     share_of_total,
 )
+from plantline.session import scratch_path
+from plantline.sources.stores import replace_slices
 from plantline.tables import Tables
 
 ATTRIBUTE_COLS = ("description", "category_code", "product_type", "default_facility", "item_weight",
@@ -696,12 +698,14 @@ def inventory_shortfall_at(spark: SparkSession, root: str) -> DataFrame:
     return inventory_shortfall(_t(spark, root))
 
 
-def open_work_orders_at(spark: SparkSession, root: str) -> DataFrame:
-    return open_work_orders(_t(spark, root))
+def open_work_orders_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace today's slice of open orders stored at ``out`` (a new shared folder by default) and read it back."""
+    return replace_slices(open_work_orders(_t(spark, root)), out or scratch_path(spark, "open_work_orders"))
 
 
-def open_work_orders_published_at(spark: SparkSession, root: str) -> DataFrame:
-    return open_work_orders_published(_t(spark, root))
+def open_work_orders_published_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace today's slice of published open orders stored at ``out`` and read it back."""
+    return replace_slices(open_work_orders_published(_t(spark, root)), out or scratch_path(spark, "open_orders_published"))
 
 
 def open_work_orders_all_lines_at(spark: SparkSession, root: str) -> DataFrame:

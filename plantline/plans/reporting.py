@@ -8,7 +8,6 @@ nearest in size.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +35,8 @@ from plantline.plans.planning import (
     run_col,
     stock_pounds,
 )
+from plantline.session import scratch_path, shared_dir
+from plantline.sources.stores import replace_slices
 from plantline.tables import Tables
 
 EXTRUSION_COLS = (
@@ -274,7 +275,8 @@ def assigned_campaigns(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, process_
     """Campaigns matched to the open intermediate order nearest in size."""
     # Campaigns come from the largest table through ordered scans; keep one computed copy for
     # the several branches of the nearest-size match.
-    camps = campaigns(t, cfg, process_date, run, chk).persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(t.spark)
+    camps = campaigns(t, cfg, process_date, run, chk).checkpoint()
     orders = open_work_orders_published(t, cfg, process_date, run)
     return assign_work_orders(camps, orders, cfg)
 
@@ -568,20 +570,23 @@ def backlog_facts_at(spark: SparkSession, root: str) -> DataFrame:
     return backlog_facts(_t(spark, root))
 
 
-def unified_facts_at(spark: SparkSession, root: str) -> DataFrame:
-    return unified_facts(_t(spark, root))
+def unified_facts_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace today's slices of the table stored at ``out`` (a new shared folder by default) and read them back."""
+    return replace_slices(unified_facts(_t(spark, root)), out or scratch_path(spark, "unified_facts"))
 
 
-def daily_facts_at(spark: SparkSession, root: str) -> DataFrame:
-    return daily_facts(_t(spark, root))
+def daily_facts_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace today's slices of the table stored at ``out`` (a new shared folder by default) and read them back."""
+    return replace_slices(daily_facts(_t(spark, root)), out or scratch_path(spark, "daily_facts"))
 
 
 def campaigns_at(spark: SparkSession, root: str) -> DataFrame:
     return campaigns(_t(spark, root))
 
 
-def assigned_campaigns_at(spark: SparkSession, root: str) -> DataFrame:
-    return assigned_campaigns(_t(spark, root))
+def assigned_campaigns_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace today's slices of the table stored at ``out`` (a new shared folder by default) and read them back."""
+    return replace_slices(assigned_campaigns(_t(spark, root)), out or scratch_path(spark, "assigned_campaigns"))
 
 
 def week_labels_at(spark: SparkSession, root: str) -> DataFrame:

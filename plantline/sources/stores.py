@@ -46,38 +46,38 @@ def read_table_at(spark: SparkSession, path: str, fmt: str = "parquet", schema:
     return r.load(path)
 
 
-def _slice_dir(path: str, keys: Sequence[str], values: Sequence[object]) -> str:
-    parts = []
-    for k, v in zip(keys, values):
-        text = v.isoformat() if isinstance(v, (dt.date, dt.datetime)) else str(v)
-        parts.append(f"{k}={text}")
-    return "/".join([path.rstrip("/")] + parts)
+def _slice_dir(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[object]) -> str:
+    """The folder of a slice, its values escaped as Spark's writer escapes them."""
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    parts = [f"{k}={escape(v.isoformat() if isinstance(v, dt.date) else str(v))}" for k, v in zip(keys, values)]
+    return "/".join([path.rstrip("/"), *parts])
 
 
 def replace_slices(df: DataFrame, path: str, keys: Sequence[str] = SLICE_KEYS,
-                   clear: Iterable[Sequence[object]] = ()) -> None:
+                   clear: Iterable[Sequence[object]] = ()) -> DataFrame:
     """Store ``df`` partitioned by ``keys``, replacing only the slices present in ``df``.
 
     Slices absent from ``df`` are kept. Each slice named in ``clear`` (a tuple of key values) is
     emptied when ``df`` holds no rows for it, so a job whose result is empty still removes its
     earlier output. Failures raise. The replace of one slice is not atomic with the others.
+
+    The rows are computed once, into the shared folder. Returns the slices written, read back
+    from the store; other slices are not scanned.
     """
-    keys = list(keys)
-    data_cols = [c for c in df.columns if c not in keys]
+    spark, keys = df.sparkSession, list(keys)
+    staging = scratch_path(spark, "slices")
+    df.write.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
+    written = staged.select(*keys).distinct()
     for values in clear:
-        cond = None
+        same = F.lit(True)
         for k, v in zip(keys, values):
-            c = F.col(k) == F.lit(v)
-            cond = c if cond is None else cond & c
-        if df.filter(cond).isEmpty():
-            empty = df.sparkSession.createDataFrame([], df.select(*data_cols).schema)
-            empty.write.mode("overwrite").parquet(_slice_dir(path, keys, values))
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
+            same = same & (F.col(k) == F.lit(v))
+        if written.filter(same).isEmpty():
+            empty = spark.createDataFrame([], df.drop(*keys).schema)
+            empty.write.mode("overwrite").parquet(_slice_dir(spark, path, keys, values))
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    return read_slices(spark, path, df.schema).join(written, keys, "left_semi").select(*df.columns)
 
 
 def read_slices(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
