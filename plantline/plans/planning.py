@@ -203,7 +203,8 @@ def recipe_share_check(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataF
 # Line rates
 
 
-def _rate_rows(t: Tables, cfg: PlanningConfig, area: str, category: str, attrs: DataFrame | None = None) -> DataFrame:
+def _rate_rows(t: Tables, cfg: PlanningConfig, area: str, category: str, attrs: DataFrame | None = None,
+               weight_override: bool = False) -> DataFrame:
     attrs = item_attributes(t) if attrs is None else attrs
     routes = t.routing.filter(
         (F.col("use_status") == "2") & (F.col("bom_code") == recode("facility", cfg.facility_bom_codes))
@@ -213,6 +214,10 @@ def _rate_rows(t: Tables, cfg: PlanningConfig, area: str, category: str, attrs:
     )
     items = attrs.filter(F.col("category_code") == category).select("item_number", "item_weight")
     df = routes.join(centers, "work_center", "inner").join(items, "item_number", "inner")
+    if weight_override:
+        by_unit = t.fg_plan.filter((F.col("account") == "lb/Unit") & (F.col("measure") == 500)).select("item_number")
+        df = mark_matching(df, by_unit, ["item_number"], "_by_unit").withColumn("item_weight", F.when(
+            F.col("_by_unit") & (F.col("operation_time") > 0.01), F.lit(500.0)).otherwise(F.col("item_weight")))
     factor = recode("operation_time_units", cfg.time_unit_factors)
     num = F.col("base_quantity") * F.col("item_weight")
     den = factor * F.col("operation_time")
@@ -221,9 +226,14 @@ def _rate_rows(t: Tables, cfg: PlanningConfig, area: str, category: str, attrs:
     return df.filter(keep).withColumn("pounds_per_hour", rate)
 
 
-def packing_rates(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, attrs: DataFrame | None = None) -> DataFrame:
-    """Pounds per hour of each finished good on each modelled packline."""
-    df = _rate_rows(t, cfg, "PACK", "FG", attrs)
+def packing_rates(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, attrs: DataFrame | None = None,
+                  weight_override: bool = False) -> DataFrame:
+    """Pounds per hour of each finished good on each modelled packline.
+
+    With ``weight_override``, goods planned as 500 lb per unit weigh 500 lb on every routing step that
+    takes more than 0.01 of its time unit, whatever the item master says.
+    """
+    df = _rate_rows(t, cfg, "PACK", "FG", attrs, weight_override)
     isolate = F.when(F.col("isolate") == "True", F.lit(1)).when(F.col("isolate") == "False", F.lit(0))
     return df.select(
         F.col("item_number").alias("finished_good"),
@@ -249,6 +259,32 @@ def extrusion_rates(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, attrs: Data
     )
 
 
+def routing_rate_rejects(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Routing rows that give no packing or extrusion rate, with the first reason.
+
+    Planners mend rejected demand at its source with this list. Together with the rows behind the rates, it
+    holds every routing row once.
+    """
+    centers = t.work_centers.groupBy("work_center").agg(
+        F.lit(True).alias("_modelled"), F.max(F.col("area") == "PACK").alias("_packs"), F.max(F.col("area") == "EXTR").alias("_extrudes"))
+    items = item_attributes(t).select("item_number", "category_code", "item_weight", F.lit(True).alias("_known"))
+    rows = t.routing.join(centers, "work_center", "left").join(items, "item_number", "left")
+    category = F.col("category_code")
+    num = F.col("base_quantity") * F.col("item_weight")
+    holds = {
+        "BOM code": F.col("bom_code") == recode("facility", cfg.facility_bom_codes),
+        "Inactive": F.col("use_status") == "2",
+        "Work center not modelled": F.col("_modelled"),
+        "Item unknown": F.col("_known"),
+        "Area and category": (F.col("_packs") & (category == "FG")) | (F.col("_extrudes") & (category == "INT")),
+        "Time unit": recode("operation_time_units", cfg.time_unit_factors).isNotNull(),
+        "No rate": num.isNotNull() & F.col("operation_time").isNotNull() & ~((num == 0) & (F.col("operation_time") == 0)),
+    }
+    reason = F.coalesce(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in holds.items()])
+    return rows.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        "item_number", "facility", "bom_code", "work_center", "reason")
+
+
 # ---------------------------------------------------------------------------------------------
 # Demand feasibility
 
@@ -538,8 +574,8 @@ def inventory_shortfall(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> Data
 # Open work orders
 
 
-def _open_rows(t: Tables, master: DataFrame) -> DataFrame:
-    o = t.work_orders.filter(F.col("order_status") == "1")
+def _open_rows(t: Tables, master: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    o = (t.work_orders if orders is None else orders).filter(F.col("order_status") == "1")
     o = o.join(master.select("item_number", "category_code", "item_weight"), "item_number", "inner")
     return o.filter(
         ((F.col("category_code") == "INT") & (F.col("operation") == "20"))
@@ -554,10 +590,12 @@ def _order_out(df: DataFrame, demand: Column, run: Column, process_date, with_qt
                      process_date_col(process_date).alias("process_date"))
 
 
-def open_work_orders(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, process_date=None) -> DataFrame:
+def open_work_orders(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, process_date=None,
+                     orders: DataFrame | None = None) -> DataFrame:
     """Remaining quantity of each open order operation at refresh time (units for intermediates,
-    pounds for finished goods), rounded to 1 place; fully done orders are dropped."""
-    o = _open_rows(t, item_attributes(t))
+    pounds for finished goods), rounded to 1 place; fully done orders are dropped. ``orders`` replaces
+    the work order table."""
+    o = _open_rows(t, item_attributes(t), orders)
     rem = F.col("planned_qty") - F.col("completed_qty")
     demand = F.when(F.col("category_code") == "FG", rem * F.col("item_weight")).otherwise(rem)
     o = o.withColumn("_d", demand).filter(F.col("_d") > 0)
@@ -726,3 +764,11 @@ def plan_vs_packing_schedule_at(spark: SparkSession, root: str) -> DataFrame:
 
 def component_availability_by_week_at(spark: SparkSession, root: str) -> DataFrame:
     return component_availability_by_week(_t(spark, root))
+
+
+def packing_rates_weight_override_at(spark: SparkSession, root: str) -> DataFrame:
+    return packing_rates(_t(spark, root), weight_override=True)
+
+
+def routing_rate_rejects_at(spark: SparkSession, root: str) -> DataFrame:
+    return routing_rate_rejects(_t(spark, root))

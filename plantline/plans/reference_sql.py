@@ -787,3 +787,61 @@ REFERENCE_SQL["component_availability_by_week"] = COMPONENT_AVAILABILITY_BY_WEEK
 REFERENCE_SQL["extruder_load_by_week"] = EXTRUDER_LOAD_BY_WEEK_SQL
 REFERENCE_SQL["packline_load_by_week"] = PACKLINE_LOAD_BY_WEEK_SQL
 REFERENCE_SQL["campaign_daily_production"] = CAMPAIGN_DAILY_PRODUCTION_SQL
+
+# ---------------------------------------------------------------------------------------------
+# Released schedules and routing
+
+
+def _text_day(c: str) -> str:
+    return f"try_cast(split_part(split_part({c}, ' ', 1), 'T', 1) AS DATE)"
+
+
+LATE_PACKING_ORDERS_SQL = f"""
+WITH d AS (SELECT work_order, {_text_day('original_due_date')} AS due, {_text_day('ending_date')} AS ending_date, ending_hour,
+             demand_attained_pounds AS pounds FROM order_packing WHERE work_order <> 'missing'),
+e AS (SELECT *, {_ts('ending_date', 'ending_hour')} AS e FROM d),
+o AS (SELECT *, min(due) OVER (PARTITION BY work_order) AS due_date FROM e)
+SELECT work_order, due_date, max(e) AS last_end, date_diff('day', due_date, max(e)::DATE)::INTEGER AS days_late,
+  sum(pounds) AS packed_pounds, coalesce(sum(pounds) FILTER (WHERE e::DATE > due_date), 0.0) AS late_pounds
+FROM o GROUP BY work_order, due_date"""
+
+WORK_ORDER_SCHEDULE_COVERAGE_SQL = f"""
+WITH {ITEM_ATTRIBUTES_CTE},
+w AS (SELECT DISTINCT * FROM work_orders),
+o AS (SELECT w.work_order_number AS work_order, item_number, sum(round_even(planned_qty - completed_qty, 1)) AS demand
+      FROM w JOIN attrs a USING (item_number)
+      WHERE order_status = '1' AND a.category_code = 'INT' AND operation = '20' AND planned_qty - completed_qty > 0
+      GROUP BY ALL)
+SELECT o.work_order, o.item_number, any_value(demand) AS demand, count(s.work_order) AS slots,
+  coalesce(sum(prod_att), 0.0) AS scheduled, coalesce(sum(prod_att), 0.0) / any_value(demand) AS coverage,
+  min({_text_day('starting')}) AS first_day, max({_text_day('ending')}) AS last_day
+FROM o LEFT JOIN order_extrusion s ON s.work_order = o.work_order AND s.bulk_code = o.item_number
+GROUP BY o.work_order, o.item_number"""
+
+PACKING_RATES_WEIGHT_OVERRIDE_SQL = "WITH " + ITEM_ATTRIBUTES_CTE + ", " + RATES_CTE.replace(
+    "r.base_quantity * a.item_weight AS num", """r.base_quantity * CASE WHEN r.operation_time > 0.01 AND r.item_number IN (
+      SELECT item_number FROM fg_plan WHERE account = 'lb/Unit' AND measure = 500 AND item_number IS NOT NULL)
+      THEN 500.0 ELSE a.item_weight END AS num""") + " SELECT * FROM packing"
+
+ROUTING_RATE_REJECTS_SQL = f"""
+WITH {ITEM_ATTRIBUTES_CTE}
+SELECT r.item_number, r.facility, r.bom_code, r.work_center, CASE
+  WHEN r.bom_code IS DISTINCT FROM {_BOM_CODE.format(f='r.facility')} OR r.bom_code IS NULL THEN 'BOM code'
+  WHEN r.use_status IS DISTINCT FROM '2' THEN 'Inactive'
+  WHEN NOT EXISTS (SELECT 1 FROM work_centers w WHERE w.work_center = r.work_center) THEN 'Work center not modelled'
+  WHEN a.item_number IS NULL THEN 'Item unknown'
+  WHEN NOT EXISTS (SELECT 1 FROM work_centers w WHERE w.work_center = r.work_center
+    AND ((w.area = 'PACK' AND a.category_code = 'FG') OR (w.area = 'EXTR' AND a.category_code = 'INT'))) THEN 'Area and category'
+  WHEN r.operation_time_units IS NULL OR r.operation_time_units NOT IN ('1', '2') THEN 'Time unit'
+  ELSE 'No rate' END AS reason
+FROM routing r LEFT JOIN attrs a ON a.item_number = r.item_number
+WHERE NOT coalesce(r.bom_code = {_BOM_CODE.format(f='r.facility')} AND r.use_status = '2'
+  AND EXISTS (SELECT 1 FROM work_centers w WHERE w.work_center = r.work_center
+    AND ((w.area = 'PACK' AND a.category_code = 'FG') OR (w.area = 'EXTR' AND a.category_code = 'INT')))
+  AND r.operation_time_units IN ('1', '2') AND r.base_quantity * a.item_weight IS NOT NULL AND r.operation_time IS NOT NULL
+  AND NOT (r.base_quantity * a.item_weight = 0 AND r.operation_time = 0), false)"""
+
+REFERENCE_SQL["late_packing_orders"] = LATE_PACKING_ORDERS_SQL
+REFERENCE_SQL["work_order_schedule_coverage"] = WORK_ORDER_SCHEDULE_COVERAGE_SQL
+REFERENCE_SQL["packing_rates_weight_override"] = PACKING_RATES_WEIGHT_OVERRIDE_SQL
+REFERENCE_SQL["routing_rate_rejects"] = ROUTING_RATE_REJECTS_SQL

@@ -84,6 +84,15 @@ TABLES: dict[str, StructType] = {
         ("finished_good", S), ("due_date", S), ("location", S), ("amount_unpacked", D),
         ("work_order", S), ("purchase_order", S), ("run", S),
     ),
+    "order_extrusion": _schema(
+        ("src_ord", L), ("machine_code", S), ("bulk_code", S), ("work_order", S), ("starting", S),
+        ("starting_hour", S), ("ending", S), ("ending_hour", S), ("prod_att", D),
+    ),
+    "order_packing": _schema(
+        ("src_ord", L), ("machine_code", S), ("sku", S), ("work_order", S), ("original_due_date", S),
+        ("starting_date", S), ("starting_hour", S), ("ending_date", S), ("ending_hour", S),
+        ("demand_attained_pounds", D),
+    ),
 }
 
 # Tables whose row order carries meaning; they must bring a src_ord column.
@@ -103,6 +112,8 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "schedule_bulk": ("src_ord", "run", "machine", "bulk_code", "extruder_sequence"),
     "schedule_sku": ("run", "machine", "sku"),
     "unpacked_backlog": ("finished_good",),
+    "order_extrusion": ("work_order", "bulk_code"),
+    "order_packing": ("work_order",),
 }
 
 

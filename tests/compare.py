@@ -10,7 +10,7 @@ import duckdb
 
 TABLE_NAMES = (
     "item_master", "bom", "item_facility", "routing", "work_orders", "inventory", "work_centers",
-    "bulk_codes", "fg_plan", "schedule_bulk", "schedule_sku", "unpacked_backlog",
+    "bulk_codes", "fg_plan", "schedule_bulk", "schedule_sku", "unpacked_backlog", "order_extrusion", "order_packing",
 )
 
 
