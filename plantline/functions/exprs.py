@@ -27,16 +27,6 @@ def recode(c: ColumnOrName, mapping: Mapping[str, object]) -> Column:
     return F.try_element_at(F.create_map(*pairs), _c(c))
 
 
-def if_else(cond: Column, a: object, b: object) -> Column:
-    return F.when(cond, a).otherwise(b)
-
-
-def open_pounds(planned: ColumnOrName, done: ColumnOrName, weight: ColumnOrName | None = None) -> Column:
-    """Remaining units (planned - done), converted to pounds when a unit weight is given."""
-    remaining = _c(planned) - _c(done)
-    return remaining if weight is None else remaining * _c(weight)
-
-
 def hourly_rate(qty: ColumnOrName, weight: ColumnOrName, factor: ColumnOrName, time: ColumnOrName) -> Column:
     """``qty * weight / (factor * time)``.
 
@@ -54,10 +44,6 @@ def at_least(c: ColumnOrName, floor: float) -> Column:
     return F.when(col < floor, F.lit(floor)).otherwise(col)
 
 
-def row_max(a: ColumnOrName, b: ColumnOrName) -> Column:
-    return F.greatest(_c(a), _c(b))
-
-
 def round_even(c: ColumnOrName, n: int = 0) -> Column:
     """Round half to even at ``n`` decimal places, on the binary value (as NumPy does)."""
     col = _c(c).cast("double")
@@ -83,22 +69,6 @@ def text_date(c: ColumnOrName) -> Column:
     return head.try_cast("date")
 
 
-def join_text(a: ColumnOrName, b: ColumnOrName, sep: str = " ") -> Column:
-    """``a || sep || b``; NULL when either side is NULL."""
-    return F.concat(_c(a), F.lit(sep), _c(b))
-
-
-def parse_ts(c: ColumnOrName, strict: bool = False) -> Column:
-    """Text to a zone-less timestamp; the lenient form turns bad text into NULL."""
-    col = _c(c)
-    return col.cast("timestamp_ntz") if strict else col.try_cast("timestamp_ntz")
-
-
-def date_at_hour(d: ColumnOrName, hour: ColumnOrName) -> Column:
-    """Timestamp from a date and an ``HH:mm:ss`` text; NULL when either is NULL or invalid."""
-    return F.concat(F.date_format(_c(d), "yyyy-MM-dd"), F.lit(" "), _c(hour)).try_cast("timestamp_ntz")
-
-
 def minus_days(ts: ColumnOrName, n: int) -> Column:
     """Timestamp less ``n`` whole days, time of day kept."""
     return _c(ts) - F.make_dt_interval(F.lit(n))
@@ -136,7 +106,3 @@ def tolerance_label(actual: ColumnOrName, target: ColumnOrName, band: tuple[floa
 def format_total(c: ColumnOrName) -> Column:
     """Comma thousands separators and exactly two decimals, e.g. ``1,234,567.50``."""
     return F.format_number(_c(c), 2)
-
-
-def zero_if_null(c: ColumnOrName) -> Column:
-    return F.coalesce(_c(c), F.lit(0))

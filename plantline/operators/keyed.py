@@ -72,11 +72,6 @@ def flag_whole_group(df: DataFrame, keys: Sequence[str], flag: str, out: str) ->
     return df.groupBy(*keys).agg(F.bool_and(F.col(flag)).alias(out))
 
 
-def sum_per_key(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Grouped sums; a group whose values are all NULL sums to 0."""
-    return df.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in cols])
-
-
 def key_violations(df: DataFrame, keys: Sequence[str], count_col: str = "row_count") -> DataFrame:
     """Keys that occur on more than one row, with their row counts."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).filter(F.col(count_col) > 1)

@@ -58,7 +58,7 @@ def refresh(t: Tables, out: str, process_date: dt.date, refresh_time: dt.datetim
     recipes = _store(plan.blend_recipes(t, cfg, attrs=attrs), out, "blend_recipes")
     packing = _store(plan.packing_rates(t, cfg, attrs), out, "packing_rates")
     extrusion = _store(plan.extrusion_rates(t, cfg, attrs), out, "extrusion_rates")
-    chk = plan.DemandCheck(t, cfg, attrs=attrs, recipes=recipes, extrusion=extrusion, packing=packing)
+    chk = plan.DemandCheck(t, cfg, attrs=attrs, recipes=recipes, extrusion=extrusion, packing=packing).shared()
     accepted = _store(chk.accepted(process_date), out, "accepted_demand")
     rejected = _store(chk.rejected(process_date), out, "rejected_demand")
     bulk = _store(plan.bulk_inventory(t, cfg, chk, accepted), out, "bulk_inventory")

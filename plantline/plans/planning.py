@@ -33,7 +33,7 @@ from plantline.operators.keyed import (
     prefer_or_first,
     share_of_total,
 )
-from plantline.session import scratch_path
+from plantline.session import scratch_path, shared_dir
 from plantline.sources.stores import replace_slices
 from plantline.tables import Tables
 
@@ -308,6 +308,7 @@ class DemandCheck:
         self.recipes = blend_recipes(t, cfg, attrs=self.attrs) if recipes is None else recipes
         self.extrusion = extrusion_rates(t, cfg, self.attrs) if extrusion is None else extrusion
         self.packing = packing_rates(t, cfg, self.attrs) if packing is None else packing
+        self._outcomes: DataFrame | None = None
 
     def goods(self) -> DataFrame:
         """Per finished good in the recipes: whether every component has an extrusion rate."""
@@ -323,26 +324,33 @@ class DemandCheck:
         pounds = round_even((F.col("planned_qty") - F.col("completed_qty")) * F.col("item_weight"), 0)
         return o.withColumn("pounds", pounds).filter(F.col("pounds") > 0)
 
-    def classified(self) -> DataFrame:
-        """Eligible rows with checks 1 and 2, then one row per matching work center with check 3."""
-        g = self.goods().withColumnRenamed("finished_good", "item_number")
-        o = self.eligible().join(g, "item_number", "left")
-        o = o.withColumn("in_breakout", F.coalesce(F.col("in_breakout"), F.lit(False)))
-        o = o.withColumn("recipe_ok", F.coalesce(F.col("recipe_ok"), F.lit(False)))
-        return o
-
-    def _with_plants(self, passed12: DataFrame) -> DataFrame:
-        wc = self.t.work_centers.select(
-            F.col("work_center").alias("_wc"), F.col("model_plant").alias("plant")
-        )
-        o = passed12.join(wc, F.col("work_center") == F.col("_wc"), "left").drop("_wc")
-        pairs = self.packing.select(F.col("finished_good").alias("_fg"), F.col("plant").alias("_plant")).distinct()
-        o = o.join(pairs, (F.col("item_number") == F.col("_fg")) & (F.col("plant") == F.col("_plant")), "left")
-        return o.withColumn("packing_ok", F.col("_fg").isNotNull()).drop("_fg", "_plant")
+    def outcomes(self) -> DataFrame:
+        """Eligible rows with ``cause``, the first check they fail (NULL: accepted), and their ``plant``.
+
+        Only rows that pass the first two checks meet the work centers, so only they repeat for a center listed
+        twice.
+        """
+        if self._outcomes is None:
+            goods = self.goods().withColumnRenamed("finished_good", "item_number")
+            centers = self.t.work_centers.select(F.col("work_center").alias("_wc"), F.col("model_plant").alias("plant"))
+            pairs = self.packing.select(F.col("finished_good").alias("_fg"), F.col("plant").alias("_plant")).distinct()
+            o = self.eligible().join(goods, "item_number", "left")
+            o = o.join(centers, F.col("recipe_ok") & (F.col("work_center") == F.col("_wc")), "left")
+            o = o.join(pairs, (F.col("item_number") == F.col("_fg")) & (F.col("plant") == F.col("_plant")), "left")
+            cause = (F.when(F.col("in_breakout").isNull(), F.lit(CAUSE_NOT_IN_BREAKOUT))
+                     .when(~F.col("recipe_ok"), F.lit(CAUSE_NO_EXTRUSION_RATE))
+                     .when(F.col("_fg").isNull(), F.lit(CAUSE_NO_PACKING_RATE)))
+            self._outcomes = o.withColumn("cause", cause).drop("_wc", "_fg", "_plant", "in_breakout", "recipe_ok")
+        return self._outcomes
+
+    def shared(self) -> DemandCheck:
+        """Classify the orders now, once, for callers that need accepted and rejected demand."""
+        shared_dir(self.t.spark)
+        self._outcomes = self.outcomes().checkpoint()
+        return self
 
     def accepted(self, process_date=None, customer_priority: str | None = None) -> DataFrame:
-        c = self.classified().filter(F.col("in_breakout") & F.col("recipe_ok"))
-        c = self._with_plants(c).filter(F.col("packing_ok"))
+        c = self.outcomes().filter(F.col("cause").isNull())
         prio = self.t.fg_plan.select("item_number", "product_priority")
         c = c.join(prio, "item_number", "left")
         return c.select(
@@ -368,24 +376,14 @@ class DemandCheck:
         )
 
     def rejected(self, process_date=None) -> DataFrame:
-        c = self.classified()
-        miss1 = c.filter(~F.col("in_breakout")).select(
-            "item_number", "work_order_number", F.lit(CAUSE_NOT_IN_BREAKOUT).alias("cause"),
-            F.lit("0").alias("item_number_int"), F.col("pounds").alias("rejected_pounds"),
-        )
         lines = self.recipes.select(
-            F.col("finished_good").alias("item_number"), F.col("component_formula").alias("item_number_int"),
-            "blend_percentage",
-        )
-        miss2 = c.filter(F.col("in_breakout") & ~F.col("recipe_ok")).withColumn("cause", F.lit(CAUSE_NO_EXTRUSION_RATE))
-        miss3 = self._with_plants(c.filter(F.col("in_breakout") & F.col("recipe_ok"))).filter(~F.col("packing_ok"))
-        miss3 = miss3.withColumn("cause", F.lit(CAUSE_NO_PACKING_RATE))
-        cols = ["item_number", "work_order_number", "cause", "pounds"]
-        split = miss2.select(*cols).unionByName(miss3.select(*cols)).join(lines, "item_number", "inner").select(
-            "item_number", "work_order_number", "cause", "item_number_int",
-            (F.col("pounds") * F.col("blend_percentage")).alias("rejected_pounds"),
-        )
-        return miss1.unionByName(split).select(
+            F.col("finished_good").alias("_good"), F.col("component_formula").alias("_component"), "blend_percentage")
+        whole = F.col("cause") == CAUSE_NOT_IN_BREAKOUT
+        rows = self.outcomes().filter(F.col("cause").isNotNull()).join(
+            lines, F.col("item_number") == F.col("_good"), "left")
+        return rows.withColumn(
+            "item_number_int", F.when(whole, F.lit("0")).otherwise(F.col("_component"))).withColumn(
+            "rejected_pounds", F.when(whole, F.col("pounds")).otherwise(F.col("pounds") * F.col("blend_percentage"))).select(
             F.col("item_number").alias("item_number_fg"),
             F.col("work_order_number").alias("work_order"),
             "cause",
@@ -409,7 +407,7 @@ def rejected_demand(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, process_dat
 
 def demand_control_total(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row: accepted pounds overall, accepted rows, rejected orders and pounds."""
-    chk = DemandCheck(t, cfg)
+    chk = DemandCheck(t, cfg).shared()
     acc = chk.accepted()
     rej = chk.rejected()
     total = round_even(F.coalesce(F.sum("demand_pounds"), F.lit(0.0)), 2)

@@ -101,10 +101,3 @@ def _text_field(name: str):
     from pyspark.sql.types import StructField
 
     return StructField(name, StringType(), True)
-
-
-def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Load a table saved as Parquet and conform it to its declared schema."""
-    from plantline.schemas import conform
-
-    return conform(spark.read.parquet(path), table)
