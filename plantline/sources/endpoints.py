@@ -129,9 +129,11 @@ def read_endpoint_tables(spark: SparkSession, urls: dict[str, str], staging: str
     out = {}
     for t in names:
         part = landed.filter(F.col("_table") == t)
-        declared = [f.name for f in TABLES[t].fields]
-        cols = [F.col(c) for c in declared if c != "src_ord"]
-        if "src_ord" in declared:
-            cols.append(F.coalesce(F.col("src_ord"), F.col("_pos").cast("string")).alias("src_ord"))
-        out[t] = type_text_table(part.select(*cols), t)
+        own = TABLES[t].fields
+        if "src_ord" in TABLES[t].names:
+            order = F.coalesce(F.col("src_ord"), F.col("_pos").cast("string"))
+        else:
+            own, order = [*own, StructField("src_ord", LongType())], F.col("_pos").cast("string")
+        cols = [order.alias("src_ord") if f.name == "src_ord" else F.col(f.name) for f in own]
+        out[t] = type_text_table(part.select(*cols), t, StructType(own))
     return out

@@ -37,15 +37,15 @@ def cast_strict(c: str, dtype: DataType, label: str) -> Column:
 
 
 def type_text_table(raw: DataFrame, table: str, schema: StructType | None = None,
-                    required: Sequence[str] | None = None) -> DataFrame:
-    """Turn an all-text frame into the table's declared types (strict casts, null spellings)."""
+                    required: Sequence[str] | None = None, nulls: Sequence[str] = NULL_SPELLINGS) -> DataFrame:
+    """Turn an all-text frame into the table's declared types (strict casts); texts in ``nulls`` are NULL."""
     schema = TABLES[table] if schema is None else schema
     need = REQUIRED[table] if required is None else tuple(required)
     present = set(raw.columns)
     missing = [c for c in need if c not in present]
     if missing:
         raise MissingColumnError(f"table {table!r} lacks required column(s) {missing}")
-    cleaned = raw.select(*[null_spellings_to_null(c).alias(c) for c in raw.columns])
+    cleaned = raw.select(*[null_spellings_to_null(c, nulls).alias(c) for c in raw.columns])
     cols = []
     for f in schema.fields:
         if f.name in present:
@@ -76,7 +76,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str, schema: StructTyp
     """Load a planner table saved as CSV with a header line.
 
     Columns are matched by header name, so their order in the file does not matter. Spaces
-    around values are kept; empty fields are NULL. A missing required column fails the job.
+    around values are kept; empty fields are NULL, and no other text is. A missing required column fails the job.
     """
     schema = TABLES[table] if schema is None else schema
     header = _csv_header(spark, path)
@@ -94,7 +94,8 @@ def read_csv_table(spark: SparkSession, path: str, table: str, schema: StructTyp
         .option("enforceSchema", False)
         .csv(path)
     )
-    return type_text_table(raw.select(*[c for c in header if c in {f.name for f in schema.fields}]), table, schema, need)
+    known = {f.name for f in schema.fields}
+    return type_text_table(raw.select(*[c for c in header if c in known]), table, schema, need, nulls=("",))
 
 
 def _text_field(name: str):

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from plantline.functions.exprs import format_total, round_even
 from plantline.operators.keyed import multiset_overlap
-from plantline.session import scratch_path
+from plantline.session import scratch_path, shared_dir
 from plantline.tables import Tables
 
 SLICE_KEYS = ("process_date", "run")
@@ -107,8 +107,12 @@ def write_and_check(named: Mapping[str, DataFrame], root: str, fmt: str = "parqu
 
 def export_tables(named: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> DataFrame:
     """Write a named set of computed tables to ``root`` in ``fmt`` (parquet or csv), one folder
-    per name; returns rows written and rows read back equal to a computed row."""
-    return write_and_check(named, root, fmt)
+    per name; returns rows written and rows read back equal to a computed row.
+
+    Each table is computed once, so that sums in another order can't make a right copy look wrong.
+    """
+    shared_dir(next(iter(named.values())).sparkSession)
+    return write_and_check({name: df.checkpoint() for name, df in named.items()}, root, fmt)
 
 
 def snapshot_tables(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -144,14 +148,17 @@ def latest_refresh(spark: SparkSession, log_path: str) -> DataFrame:
 # Entry points over a folder of tables
 
 
-def refresh_log_at(spark: SparkSession, root: str, refresh_time: dt.datetime | None = None,
+#: Refresh time for callers that name none: the end of the horizon of planning data in hand.
+HORIZON_END = dt.datetime(2026, 7, 1)
+
+
+def refresh_log_at(spark: SparkSession, root: str, refresh_time: dt.datetime = HORIZON_END,
                    log_path: str | None = None) -> DataFrame:
-    """Append this refresh's control total to the refresh log and read back the latest entry."""
+    """Append the control total of the refresh at ``refresh_time`` to the log and read back the latest entry."""
     from plantline.plans.planning import accepted_demand
 
-    when = refresh_time or dt.datetime.now().replace(microsecond=0)
     log_path = log_path or scratch_path(spark, "refresh_log")
-    append_refresh_log(refresh_log_entry(accepted_demand(Tables(spark, root)), when), log_path)
+    append_refresh_log(refresh_log_entry(accepted_demand(Tables(spark, root)), refresh_time), log_path)
     return latest_refresh(spark, log_path)
 
 

@@ -16,7 +16,9 @@ from plantline.sources.stores import (
     export_tables,
     latest_refresh,
     append_refresh_log,
+    export_planning_tables_at,
     read_slices,
+    refresh_log_at,
     refresh_log_entry,
     replace_slices,
     replace_table,
@@ -122,3 +124,30 @@ def test_refresh_log_latest_entry(spark, tmp_path):
     r = latest_refresh(spark, log).collect()
     assert len(r) == 1
     assert (r[0].refresh_time, r[0].total_demand, r[0].total_text) == (dt.datetime(2021, 7, 17, 8, 0), 1234567.5, "1,234,567.50")
+
+
+def test_csv_keeps_texts_that_look_like_nulls(spark, tmp_path):
+    path = tmp_path / "bulk.csv"
+    path.write_text("id,type\nnan,None\n1,\n")
+    assert sorted(read_csv_table(spark, str(path), "bulk_codes").collect()) == [("1", None), ("nan", "None")]
+
+
+def test_endpoint_tables_without_an_order_get_one(spark, tmp_path):
+    # Made-up extract records for the test.
+    path = tmp_path / "inventory.json"
+    path.write_text(json.dumps([{"item_number": f"I{i}", "stock_quantity": "1"} for i in range(3)]))
+    got = read_endpoint_tables(spark, {"inventory": f"file://{path}"}, staging=str(tmp_path / "stage"))["inventory"]
+    assert sorted((r.src_ord, r.item_number) for r in got.collect()) == [(0, "I0"), (1, "I1"), (2, "I2")]
+
+
+def test_refresh_log_entry_point_uses_the_given_time(spark, data_dir, tmp_path):
+    root, log = f"{data_dir}/sf0.001", str(tmp_path / "log")
+    when = dt.datetime(2026, 5, 4, 3, 2)
+    first = refresh_log_at(spark, root, when, log).collect()
+    earlier = refresh_log_at(spark, root, dt.datetime(2026, 5, 1), log).collect()
+    assert first == earlier and first[0].refresh_time == when and first[0].total_demand > 0
+
+
+def test_exported_tables_equal_the_computed_ones(spark, data_dir, tmp_path):
+    rows = export_planning_tables_at(spark, f"{data_dir}/sf0.001", str(tmp_path / "x"), "csv").collect()
+    assert len(rows) == 3 and all(r.rows_written == r.rows_matching > 0 for r in rows)
