@@ -1,11 +1,8 @@
 """The main text of web pages, found with the template that the pages of a site share.
 
-Pages of one site come from one template. Every place in it (a path of container elements) is a token, and
-its occurrence vector says how often it occurs on each page. Places with equal vectors form an equivalence class:
-they were written by the same part of the template. A class is valid if several pages support it; nested classes
-make up the site's template. What varies between pages sits in the template's slots, and the slot
-that holds the most varying text, article markup first, is the article. Vectors are compared by a
-hash that is combined map-side, so a site with very many pages is never gathered in one task.
+Pages of one site come from one template. A place in it (a path of container elements) whose text is the same
+on every page that has it belongs to the template. All other text is the page's own, wherever it stands, unless
+its place is marked as a menu, a notice or anything else beside the article.
 """
 
 from __future__ import annotations
@@ -13,7 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
@@ -104,45 +101,13 @@ def article_at(place: str) -> int:
     return end
 
 
-def article_slot(places: Sequence[tuple[str, int, int, bool]]) -> str | None:
-    """The place of the article, given each place's text length, class and whether its text never changes.
-
-    ``places`` holds (place, characters, pages that support its class, constant). Marked articles come
-    first, then the smallest container that holds most of the text that varies.
-    """
-    marked: dict[str, int] = defaultdict(int)
-    plain: dict[str, int] = defaultdict(int)
-    for place, size, support, constant in places:
-        end = article_at(place)
-        if end > 0:
-            marked[place[:end]] += size
-        elif end == 0 and not (constant and support > 2):
-            names = place.split("/")
-            for depth in range(1, len(names) + 1):
-                plain["/".join(names[:depth])] += size
-    if marked:
-        return max(marked, key=lambda p: (marked[p], p))
-    if not plain:
-        return None
-    most = max(plain.values())
-    return max((p for p in plain if 2 * plain[p] > most), key=lambda p: (p.count("/"), plain[p], p))
-
-
-def main_text(page: str, slot: str | None) -> str:
-    """The text of a page's article, one line for each block.
-
-    ``slot`` is the article's place in the site's template; a page that has no text there is judged by itself.
-    """
-    blocks = [(place, text) for place, text in text_blocks(page) if article_at(place) >= 0]
-    for main in (slot, article_slot([(place, len(text), 1, False) for place, text in blocks])):
-        inside = [text for place, text in blocks if main is not None and (place == main or place.startswith(f"{main}/"))]
-        if inside:
-            return "\n".join(inside)
-    return ""
+def main_text(page: str, constant: Collection[str]) -> str:
+    """The text of a page, one line for each block, without ``constant`` places and what stands beside the article."""
+    return "\n".join(text for place, text in text_blocks(page) if place not in constant and article_at(place) >= 0)
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """The article's place in each site's template: ``host``, ``slot``. ``pages`` has ``host``, ``page_id``, ``html``."""
+    """The places whose text is the same on all pages of a site: ``host``, ``constant``. ``pages`` has ``host``, ``page_id``, ``html``."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -150,31 +115,17 @@ def site_templates(pages: DataFrame) -> DataFrame:
                 found: dict[str, list[str]] = defaultdict(list)
                 for place, text in text_blocks(page or ""):
                     found[place].append(text)
-                rows += [{"host": host, "page_id": page_id, "place": place, "times": len(texts), "size": sum(map(len, texts)),
+                rows += [{"host": host, "page_id": page_id, "place": place,
                           "content": int.from_bytes(blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)}
                          for place, texts in found.items()]
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                ("host", pa.string()), ("page_id", pa.int64()), ("place", pa.string()), ("times", pa.int64()),
-                ("size", pa.int64()), ("content", pa.int64())]))
+                ("host", pa.string()), ("page_id", pa.int64()), ("place", pa.string()), ("content", pa.int64())]))
 
     tokens = pages.select("host", "page_id", "html").mapInArrow(
-        places, "host string, page_id long, place string, times long, size long, content long")
-    vectors = tokens.groupBy("host", "place").agg(
-        F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"), F.count("*").alias("pages"), F.sum("size").alias("size"),
-        (F.min("content") == F.max("content")).alias("constant"))
-    # One row for each equivalence class, then one for each site.
-    classes = vectors.groupBy("host", "vector").agg(
-        F.max("pages").alias("support"), F.collect_list(F.struct("place", "size", "constant")).alias("places"))
-    sites = classes.select("host", "support", F.explode("places").alias("p")).groupBy("host").agg(
-        F.collect_list(F.struct("p.place", "p.size", "support", "p.constant")).alias("places"))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = [article_slot([tuple(p.values()) for p in sorted(site, key=lambda p: p["place"])])
-                     for site in batch.column("places").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "slot": pa.array(slots, pa.string())})
-
-    return sites.mapInArrow(choose, "host string, slot string")
+        places, "host string, page_id long, place string, content long")
+    return tokens.groupBy("host", "place").agg(
+        F.count("*").alias("pages"), (F.min("content") == F.max("content")).alias("same")).filter(
+        "same and pages > 2").groupBy("host").agg(F.collect_list("place").alias("constant"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -192,12 +143,12 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page or "", slot) for page, slot in
-                     zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist(), strict=True)]
+            texts = [main_text(page or "", frozenset(constant or ())) for page, constant in
+                     zip(batch.column("html").to_pylist(), batch.column("constant").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_pydict({
                 "page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
-    return named.join(templates, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(
+    return named.join(templates, "host", "left").select("page_id", "url", "html", "constant").mapInArrow(
         extract, "page_id long, url string, text string")
 
 

@@ -57,6 +57,13 @@ def test_main_text(spark):
     assert found.count() == len(rows)
 
 
+def test_text_in_several_containers_is_kept():
+    few, many = "few words " * 4, "many more words " * 4
+    for first, second in (("p", "ul"), ("div", "div"), ('div class="story-intro"', 'div class="story-body"')):
+        body = f"<{first}>{few}</{first.split()[0]}><{second}>{many}</{second.split()[0]}>"
+        assert page_text.main_text(page(body), ()) == f"{few.strip()}\n{many.strip()}"
+
+
 def test_quality_on_held_out_texts(spark, docs, odd_docs):
     rng = random.Random(1)
     rows = [(i, sentence(rng) if i % 2 else " ".join(rng.choice(PLAIN).upper() + "!!" for _ in range(30))) for i in range(300)]
