@@ -1,15 +1,19 @@
-"""The main text of web pages, found with the template that the pages of a site share.
-
-Pages of one site come from one template. A place in it (a path of container elements) whose text is the same
-on every page that has it belongs to the template. All other text is the page's own, wherever it stands, unless
-its place is marked as a menu, a notice or anything else beside the article.
+"""The main text of web pages: what is left without the template that the pages of a site share.
+
+Every place on a page (a path of container elements) and every block of text at its place is a token, and
+its occurrence vector says how often it occurs on each page of the site. Tokens with equal vectors form an equivalence
+class: they were written by the same part of the template. A class is valid if it is on every page, or on most pages
+and made of several tokens; a line that many articles happen to quote is alone in its class. The texts of valid
+classes are the template. All other text fills its slots and is the page's own, unless its place is
+marked as a menu, a notice or anything else beside the article. Vectors are compared by a hash that is combined
+map-side, so a site with very many pages is never gathered in one task.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Collection, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -37,6 +41,9 @@ ASIDE_WORDS = frozenset(
     "sponsored subscribe toolbar widget".split())
 MAIN_WORDS = frozenset("article content entry main post story".split())
 
+#: The token that is once on every page.
+PAGE = 0
+
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?][^>]*>",
     re.S | re.I)
@@ -46,9 +53,12 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @lru_cache(maxsize=4096)
 def label(tag: str, attributes: str) -> str:
-    """An element's name in a place: its tag and the words of its class, id and role."""
+    """An element's name in a place: its tag and the telling words of its class, id and role.
+
+    Other words are left out: they can name the page, which would make the same place another one on every page.
+    """
     names = " ".join("".join(found) for found in _NAMES.findall(attributes))
-    return ".".join([tag, *sorted({w.lower() for w in _WORD.findall(names)})])
+    return ".".join([tag, *sorted({w.lower() for w in _WORD.findall(names)} & (ASIDE_WORDS | MAIN_WORDS))])
 
 
 def text_blocks(page: str) -> Iterator[tuple[str, str]]:
@@ -101,39 +111,61 @@ def article_at(place: str) -> int:
     return end
 
 
-def main_text(page: str, constant: Collection[str]) -> str:
-    """The text of a page, one line for each block, without ``constant`` places and what stands beside the article."""
-    return "\n".join(text for place, text in text_blocks(page) if place not in constant and article_at(place) >= 0)
+def own_blocks(page: str) -> list[tuple[str, str]]:
+    """The blocks of a page that do not stand beside its article, each with its place."""
+    return [(place, text) for place, text in text_blocks(page) if article_at(place) >= 0]
+
+
+def token(*parts: str) -> int:
+    """A place, or a place and a text there, as a 64-bit hash."""
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+
+def main_text(page: str, template: Collection[int]) -> str:
+    """The text of a page, one line for each block, without the ``template`` and what stands beside the article."""
+    return "\n".join(text for place, text in own_blocks(page) if not template or token(place, text) not in template)
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """The places whose text is the same on all pages of a site: ``host``, ``constant``. ``pages`` has ``host``, ``page_id``, ``html``."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of each site's template as tokens: ``host``, ``template``. ``pages`` has ``host`` and ``html``.
+
+    Pages with the same text count once, so copies of an article do not make it a template. Sites
+    with fewer than three different pages have none.
+    """
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for host, page_id, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "html")), strict=True):
-                found: dict[str, list[str]] = defaultdict(list)
-                for place, text in text_blocks(page or ""):
-                    found[place].append(text)
-                rows += [{"host": host, "page_id": page_id, "place": place,
-                          "content": int.from_bytes(blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)}
-                         for place, texts in found.items()]
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                ("host", pa.string()), ("page_id", pa.int64()), ("place", pa.string()), ("content", pa.int64())]))
-
-    tokens = pages.select("host", "page_id", "html").mapInArrow(
-        places, "host string, page_id long, place string, content long")
-    return tokens.groupBy("host", "place").agg(
-        F.count("*").alias("pages"), (F.min("content") == F.max("content")).alias("same")).filter(
-        "same and pages > 2").groupBy("host").agg(F.collect_list("place").alias("constant"))
+            for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+                blocks = own_blocks(page or "")
+                if not blocks:
+                    continue
+                whole = token(*(text for _, text in blocks))
+                rows.append((host, whole, PAGE, False, 1))
+                rows += [(host, whole, token(place), False, n) for place, n in Counter(place for place, _ in blocks).items()]
+                rows += [(host, whole, token(*block), True, n) for block, n in Counter(blocks).items()]
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()), strict=True)],
+                names=["host", "page", "token", "is_text", "times"])
+
+    found = pages.select("host", "html").mapInArrow(tokens, "host string, page long, token long, is_text boolean, times long")
+    vectors = found.groupBy("host", "token", "is_text", "page").agg(F.max("times").alias("times")).groupBy(
+        "host", "token", "is_text").agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"))
+    repeated = stored(vectors.filter("pages > 2"), "repeated")
+    # The tokens of a class are on the same pages, so a class and the valid classes of a site are no longer than a few pages.
+    classes = repeated.groupBy("host", "vector").agg(
+        F.count("*").alias("tokens"), F.max("pages").alias("support"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
+    sites = repeated.filter(F.col("token") == PAGE).select("host", F.col("pages").alias("site"))
+    return classes.join(sites, "host").filter("support = site or (2 * support > site and tokens > 1)").groupBy("host").agg(
+        F.flatten(F.collect_list("texts")).alias("template"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by
-    line feeds. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left
-    out; nothing else is. Null and empty pages have an empty text. Pages without a url count as one
+    line feeds. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, comments and what the
+    site's template repeats are left out; nothing else is. Null and empty pages have an empty text. Pages without a url count as one
     site. Repeated rows are each returned. Other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
@@ -143,12 +175,12 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page or "", frozenset(constant or ())) for page, constant in
-                     zip(batch.column("html").to_pylist(), batch.column("constant").to_pylist(), strict=True)]
+            texts = [main_text(page or "", frozenset(template or ())) for page, template in
+                     zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_pydict({
                 "page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
-    return named.join(templates, "host", "left").select("page_id", "url", "html", "constant").mapInArrow(
+    return named.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         extract, "page_id long, url string, text string")
 
 

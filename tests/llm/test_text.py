@@ -64,6 +64,18 @@ def test_text_in_several_containers_is_kept():
         assert page_text.main_text(page(body), ()) == f"{few.strip()}\n{many.strip()}"
 
 
+def test_template_is_removed_inside_articles(spark):
+    def story(i: int) -> str:
+        quote = "<p>A line that many quote" if i % 3 else ""
+        return f'<article id="post-{"abcdefgh"[i] * 3}"><p>Story {i}{quote}<p>Read our terms<p>End {i}</article>'
+
+    rows = [(i, f"http://a.org/{i}", story(i)) for i in range(8)] + [(10 + i, f"http://copies.org/{i}", story(1)) for i in range(5)]
+    texts = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[3] == "Story 3\nEnd 3"
+    assert texts[4] == "Story 4\nA line that many quote\nEnd 4"
+    assert texts[12] == "Story 1\nA line that many quote\nRead our terms\nEnd 1"
+
+
 def test_quality_on_held_out_texts(spark, docs, odd_docs):
     rng = random.Random(1)
     rows = [(i, sentence(rng) if i % 2 else " ".join(rng.choice(PLAIN).upper() + "!!" for _ in range(30))) for i in range(300)]
