@@ -4,8 +4,9 @@ Every place on a page (a path of container elements) and every block of text at
 its occurrence vector says how often it occurs on each page of the site. Tokens with equal vectors form an equivalence
 class: they were written by the same part of the template. A class is valid if it is on every page, or on most pages
 and made of several tokens; a line that many articles happen to quote is alone in its class. The texts of valid
-classes are the template. All other text fills its slots and is the page's own, unless its place is
-marked as a menu, a notice or anything else beside the article. Vectors are compared by a hash that is combined
+classes are the template. All other text fills its slots and is the page's own, unless it is in a menu, a
+sidebar or another element beside the article. A word in a class, id or role, such as ``ad``, is only evidence:
+its container is left out if it also holds a small share of the page's text or stands outside the article element. Vectors are compared by a hash that is combined
 map-side, so a site with very many pages is never gathered in one task.
 """
 
@@ -32,14 +33,18 @@ CONTAINERS = frozenset("article aside body details dialog div fieldset footer fo
 BLOCKS = CONTAINERS | frozenset(
     "address blockquote caption center dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr legend li p pre summary tbody tfoot thead tr".split())
 SPACES = frozenset(("br", "td", "th"))
-#: Elements, and words in their class, id or role, that mark what is not the article.
-ASIDE_TAGS = frozenset("aside dialog footer form menu nav".split())
+#: Elements that are never part of the article, and words in a class, id or role that hint at such a part.
+ASIDE_TAGS = frozenset("aside dialog footer menu nav".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments complementary consent cookie "
     "cookies copyright disclaimer disqus footer form header login masthead menu modal nav navbar navigation newsletter notice "
     "notices pager pagination popup promo recommended related replies reply search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split())
 MAIN_WORDS = frozenset("article content entry main post story".split())
+#: Words that make a header the article's, not the site's.
+HEADED = frozenset("article entry post story".split())
+#: A container with a hint is left out if it holds less than one part in so many of the page's text.
+SMALL = 4
 
 #: The token that is once on every page.
 PAGE = 0
@@ -62,7 +67,10 @@ def label(tag: str, attributes: str) -> str:
 
 
 def text_blocks(page: str) -> Iterator[tuple[str, str]]:
-    """The blocks of text of a page in order, each with its place (labels joined by ``/``)."""
+    """The blocks of text of a page in order, each with its place (labels joined by ``/``).
+
+    An article or main element begins with an empty block, so that empty ones show too.
+    """
     stack: list[str] = []
     parts: list[str] = []
     at = 0
@@ -84,6 +92,8 @@ def text_blocks(page: str) -> Iterator[tuple[str, str]]:
             yield from block()
             if tag in CONTAINERS and not found[2]:
                 stack.append(label(tag, found[4]))
+                if tag in ("article", "main"):
+                    yield "/".join(stack), ""
             elif tag in CONTAINERS:
                 for i in range(len(stack) - 1, -1, -1):
                     if stack[i].split(".", 1)[0] == tag:
@@ -94,26 +104,45 @@ def text_blocks(page: str) -> Iterator[tuple[str, str]]:
 
 
 @lru_cache(maxsize=65536)
-def article_at(place: str) -> int:
-    """How much of a place marks the article: the length up to its article element, 0 if none.
+def doubtful(place: str) -> tuple[tuple[str, bool], ...] | None:
+    """The containers of a place that a word, or being a form, hints to stand beside the article. None if the place surely does.
 
-    -1 if the place belongs to a menu, a header, a form or anything else beside the article.
+    Each comes with whether it may be left out for standing outside the article element alone.
     """
-    length = end = 0
+    found = []
+    length = 0
+    inside = in_article = False
     for name in place.split("/"):
         tag, *words = name.split(".")
         length += len(name) + 1
-        beside = not ASIDE_WORDS.isdisjoint(words)
-        if tag in ASIDE_TAGS or (tag == "header" and not end) or (beside and (end or tag not in ("article", "main", "body"))):
-            return -1
-        if not end and (tag in ("article", "main") or not MAIN_WORDS.isdisjoint(words)) and tag != "body":
-            end = length - 1
-    return end
+        marked = tag != "body" and not MAIN_WORDS.isdisjoint(words)
+        headed = inside or not HEADED.isdisjoint(words)
+        if tag in ASIDE_TAGS or (tag == "header" and not headed):
+            return None
+        hints = ASIDE_WORDS.intersection(words) - ({"header"} if headed else set())
+        if (hints or tag == "form") and tag not in ("body", "main") and (tag != "article" or in_article):
+            found.append((place[:length - 1], not (marked or in_article)))
+        in_article = in_article or tag == "article"
+        inside = inside or marked or tag in ("article", "main")
+    return tuple(found)
 
 
 def own_blocks(page: str) -> list[tuple[str, str]]:
     """The blocks of a page that do not stand beside its article, each with its place."""
-    return [(place, text) for place, text in text_blocks(page) if article_at(place) >= 0]
+    blocks = []
+    articles = set()
+    sizes: Counter[tuple[str, bool]] = Counter()
+    for place, text in text_blocks(page):
+        containers = doubtful(place)
+        if text and containers is not None:
+            blocks.append((place, text))
+            sizes.update(dict.fromkeys(containers, len(text)))
+        elif containers == ():
+            articles.add(f"{place}/")
+    total = sum(len(text) for _, text in blocks)
+    beside = {(container, outside) for (container, outside), size in sizes.items() if SMALL * size < total or (
+        outside and any(not a.startswith(f"{container}/") and not container.startswith(a) for a in articles))}
+    return [(place, text) for place, text in blocks if beside.isdisjoint(doubtful(place) or ())]
 
 
 def token(*parts: str) -> int:
@@ -164,7 +193,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by
-    line feeds. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, comments and what the
+    line feeds. Menus, site headers, footers, sidebars, notices, adverts, forms, scripts, comments and what the
     site's template repeats are left out; nothing else is. Null and empty pages have an empty text. Pages without a url count as one
     site. Repeated rows are each returned. Other columns are ignored.
     """

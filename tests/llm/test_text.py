@@ -76,6 +76,18 @@ def test_template_is_removed_inside_articles(spark):
     assert texts[12] == "Story 1\nA line that many quote\nRead our terms\nEnd 1"
 
 
+def test_one_word_does_not_remove_an_article():
+    story = "<p>" + "Real text " * 20
+    text = ("Real text " * 20).strip()
+    for before, after in (
+            ('<article><header class="entry-header"><h1>Title</h1></header>', "</article>"), ('<div class="post ad-free"><h1>Title</h1>', "</div>"),
+            ('<form id="page"><h1>Title</h1>', '<div class="ad">Buy</div></form>'), ('<main><article class="comments-open"><h1>Title</h1>', "</article></main>")):
+        assert page_text.main_text(page(before + story + after), ()) == f"Title\n{text}"
+    advert = f'<div class="ad">{story}</div>'
+    assert page_text.main_text(page(f"{advert}<article><p>Short</article>"), ()) == "Short"
+    assert page_text.main_text(page(f"{advert}<article></article>"), ()) == ""
+
+
 def test_quality_on_held_out_texts(spark, docs, odd_docs):
     rng = random.Random(1)
     rows = [(i, sentence(rng) if i % 2 else " ".join(rng.choice(PLAIN).upper() + "!!" for _ in range(30))) for i in range(300)]
