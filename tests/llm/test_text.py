@@ -100,6 +100,17 @@ def test_quality_on_held_out_texts(spark, docs, odd_docs):
     assert {r.score for r in quality.score(odd_docs, quality.train(docs([]), labels)).collect()} == {0.5}
 
 
+def test_quality_learns_from_words(spark, docs):
+    # Made-up texts that differ in their words only, not in how they are written.
+    rng = random.Random(4)
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(60)] for _ in range(2)]
+    rows = [(i, " ".join(rng.choices(words[i % 2], k=40)) + ".") for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2, None) for i, _ in rows], LABELS)
+    model = quality.train(docs(rows), labels, ~quality.held_out())
+    scored = quality.score(docs(rows).filter(quality.held_out()), model).select("row.doc_id", "score").collect()
+    assert scored and all((r.score >= 0.7) == r.doc_id % 2 for r in scored)
+
+
 def test_toxic_spans(spark, docs, odd_docs):
     # Made-up stand-ins for insults.
     rng = random.Random(2)
