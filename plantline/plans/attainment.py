@@ -47,7 +47,7 @@ def work_order_schedule_coverage(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG
     scheduled = F.coalesce("scheduled", F.lit(0.0))
     return orders.join(slots, ["work_order", "item_number"], "left").select(
         "work_order", "item_number", "demand", F.coalesce("slots", F.lit(0)).cast("long").alias("slots"),
-        scheduled.alias("scheduled"), (scheduled / F.col("demand")).alias("coverage"), "first_day", "last_day")
+        scheduled.alias("scheduled"), F.try_divide(scheduled, "demand").alias("coverage"), "first_day", "last_day")
 
 
 def late_packing_orders_at(spark: SparkSession, root: str) -> DataFrame:
