@@ -10,9 +10,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from plantline.functions.exprs import format_total, round_even
 from plantline.operators.keyed import multiset_overlap
@@ -47,10 +47,9 @@ def read_table_at(spark: SparkSession, path: str, fmt: str = "parquet", schema:
 
 
 def _slice_dir(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[object]) -> str:
-    """The folder of a slice, its values escaped as Spark's writer escapes them."""
-    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    parts = [f"{k}={escape(v.isoformat() if isinstance(v, dt.date) else str(v))}" for k, v in zip(keys, values)]
-    return "/".join([path.rstrip("/"), *parts])
+    """The folder of a slice, its values written as Spark's writer writes them."""
+    name = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    return "/".join([path.rstrip("/"), *[name(k, None if v is None else str(v)) for k, v in zip(keys, values, strict=True)]])
 
 
 def replace_slices(df: DataFrame, path: str, keys: Sequence[str] = SLICE_KEYS,
@@ -61,23 +60,28 @@ def replace_slices(df: DataFrame, path: str, keys: Sequence[str] = SLICE_KEYS,
     emptied when ``df`` holds no rows for it, so a job whose result is empty still removes its
     earlier output. Failures raise. The replace of one slice is not atomic with the others.
 
-    The rows are computed once, into the shared folder. Returns the slices written, read back
-    from the store; other slices are not scanned.
+    The rows are computed and written once; the slices among them are noted on the way. Returns those slices, read
+    back from the store. A NULL key is a slice of its own.
     """
-    spark, keys = df.sparkSession, list(keys)
-    staging = scratch_path(spark, "slices")
-    df.write.parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    written = staged.select(*keys).distinct()
+    spark, keys, seen = df.sparkSession, list(keys), Observation()
+    df.observe(seen, F.collect_set(F.struct(*keys)).alias("slices")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    written = [tuple(row) for row in seen.get["slices"]]
     for values in clear:
-        same = F.lit(True)
-        for k, v in zip(keys, values):
-            same = same & (F.col(k) == F.lit(v))
-        if written.filter(same).isEmpty():
+        if tuple(values) not in written:
             empty = spark.createDataFrame([], df.drop(*keys).schema)
             empty.write.mode("overwrite").parquet(_slice_dir(spark, path, keys, values))
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
-    return read_slices(spark, path, df.schema).join(written, keys, "left_semi").select(*df.columns)
+    return slices_named(read_slices(spark, path, df.schema), keys, written).select(*df.columns)
+
+
+def slices_named(df: DataFrame, keys: Sequence[str], slices: Sequence[Sequence[object]]) -> DataFrame:
+    """The rows of ``df`` in the given slices; a NULL key value matches NULL. Other partitions are not scanned."""
+    types = StructType([StructField(f"_{k}", df.schema[k].dataType) for k in keys])
+    wanted = df.sparkSession.createDataFrame([tuple(s) for s in slices], types)
+    for i, k in enumerate(keys):
+        values = {s[i] for s in slices}
+        df = df.filter(F.col(k).isin(*(values - {None})) | (F.col(k).isNull() if None in values else F.lit(False)))
+    return df.join(F.broadcast(wanted), [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi")
 
 
 def read_slices(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

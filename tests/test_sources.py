@@ -151,3 +151,12 @@ def test_refresh_log_entry_point_uses_the_given_time(spark, data_dir, tmp_path):
 def test_exported_tables_equal_the_computed_ones(spark, data_dir, tmp_path):
     rows = export_planning_tables_at(spark, f"{data_dir}/sf0.001", str(tmp_path / "x"), "csv").collect()
     assert len(rows) == 3 and all(r.rows_written == r.rows_matching > 0 for r in rows)
+
+
+def test_slices_without_a_run_are_replaced_and_returned(spark, tmp_path):
+    day, path = dt.date(2026, 5, 1), str(tmp_path / "slices")
+    for amount in (1, 2):
+        stored = replace_slices(_slice_rows(spark, [("a", amount, None), ("b", amount, "1")], day), path)
+        assert sorted(r[1] for r in stored.collect()) == [amount, amount]
+    left = replace_slices(_slice_rows(spark, [("b", 3, "1")], day), path, clear=[(day, None)])
+    assert [r[1] for r in left.collect()] == [3] and read_slices(spark, path, left.schema).count() == 1
