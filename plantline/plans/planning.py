@@ -34,7 +34,7 @@ from plantline.operators.keyed import (
     share_of_total,
 )
 from plantline.session import scratch_path, shared_dir
-from plantline.sources.stores import replace_slices
+from plantline.sources.stores import computed_once, replace_slices
 from plantline.tables import Tables
 
 ATTRIBUTE_COLS = ("description", "category_code", "product_type", "default_facility", "item_weight",
@@ -72,12 +72,19 @@ def item_attributes(t: Tables) -> DataFrame:
     """One row per item: each attribute's first non-null value in extract order.
 
     The aggregate is combined map-side, so an item repeated on many rows costs one partial row
-    per task. Plans that use it several times re-aggregate the (small) master with the columns
-    each branch needs; that is cheaper than materialising a cached copy at every size measured.
+    per task. Where :func:`collapse_master` has run on ``t``, its stored result is read instead.
     """
+    if t.attributes is not None:
+        return t.attributes
     return first_per_key(t.item_master, ["item_number"], "src_ord", list(ATTRIBUTE_COLS))
 
 
+def collapse_master(t: Tables) -> Tables:
+    """Compute :func:`item_attributes` now, once, for jobs whose plans look items up many times."""
+    t.attributes = computed_once(item_attributes(t), "item_attributes")
+    return t
+
+
 def item_key_violations(t: Tables) -> DataFrame:
     """Item numbers on more than one item-master row, with their row counts."""
     return key_violations(t.item_master, ["item_number"], "row_count")

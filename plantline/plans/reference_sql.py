@@ -845,3 +845,24 @@ REFERENCE_SQL["late_packing_orders"] = LATE_PACKING_ORDERS_SQL
 REFERENCE_SQL["work_order_schedule_coverage"] = WORK_ORDER_SCHEDULE_COVERAGE_SQL
 REFERENCE_SQL["packing_rates_weight_override"] = PACKING_RATES_WEIGHT_OVERRIDE_SQL
 REFERENCE_SQL["routing_rate_rejects"] = ROUTING_RATE_REJECTS_SQL
+
+ROUGH_CUT_CAPACITY_SQL = f"""{_DEMAND_WITH},
+packed AS (
+  SELECT 'PACK' AS area, a.location AS plant, date_trunc('week', a.due_date)::DATE AS week_start, a.demand_pounds AS pounds,
+    (SELECT max(pounds_per_hour) FROM packing p WHERE p.finished_good = a.finished_good AND p.plant = a.location) AS rate
+  FROM accepted a),
+best AS (
+  SELECT component_formula, location, pounds_per_hour,
+    row_number() OVER (PARTITION BY component_formula ORDER BY pounds_per_hour DESC NULLS LAST, location) AS n
+  FROM extrusion),
+extruded AS (
+  SELECT 'EXTR', b.location, date_trunc('week', a.raw_material_date)::DATE, a.demand_pounds * r.blend_percentage, b.pounds_per_hour
+  FROM accepted a JOIN recipes r USING (finished_good) LEFT JOIN best b ON b.component_formula = r.component_formula AND b.n = 1
+  WHERE r.blend_percentage IS NOT NULL),
+needed AS (
+  SELECT area, plant, week_start, sum(pounds) AS pounds, coalesce(sum(pounds / rate), 0.0) AS hours,
+    (SELECT count(DISTINCT work_center) FROM work_centers w WHERE w.area = u.area AND w.model_plant = u.plant) AS lines
+  FROM (SELECT * FROM packed UNION ALL SELECT * FROM extruded) u GROUP BY area, plant, week_start)
+SELECT *, hours / (168.0 * lines) AS load FROM needed"""
+
+REFERENCE_SQL["rough_cut_capacity"] = ROUGH_CUT_CAPACITY_SQL

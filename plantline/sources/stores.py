@@ -46,6 +46,13 @@ def read_table_at(spark: SparkSession, path: str, fmt: str = "parquet", schema:
     return r.load(path)
 
 
+def computed_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared work folder and return that table, for results used several times."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _slice_dir(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[object]) -> str:
     """The folder of a slice, its values written as Spark's writer writes them."""
     name = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +30,15 @@ class Tables:
     and Catalyst prunes columns and pushes filters into each scan.
     """
 
-    def __init__(self, spark: SparkSession, root: str, check_columns: bool = False):
+    def __init__(self, spark: SparkSession, root: str, check_columns: bool = False,
+                 loaded: Mapping[str, DataFrame] | None = None):
+        """``loaded`` gives tables that come from elsewhere than ``root``, in their declared types."""
         self.spark = spark
         self.root = root
         self.check_columns = check_columns
-        self._loaded: dict[str, DataFrame] = {}
+        self._loaded: dict[str, DataFrame] = dict(loaded or {})
+        #: The item master collapsed to one row per item, where a job has computed it ahead.
+        self.attributes: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         if name not in TABLES:

@@ -63,3 +63,37 @@ def test_packline_load_counts_every_run_by_itself(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/schedule_sku.parquet")
     found = reporting.packline_load_by_week_at(spark, str(tmp_path)).collect()
     assert sorted((r.run, r.scheduled_hours, r.over_capacity) for r in found) == [("1", 100.0, False), ("2", 100.0, False)]
+
+
+def delivered(t, folder):
+    """The tables as text extracts and planner files."""
+    for name in jobs.ERP_EXTRACTS:
+        t.table(name).select([F.col(c).cast("string") for c in TABLES[name].names]).write.json(f"{folder}/{name}")
+    for name in jobs.PLANNER_FILES:
+        t.table(name).write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False).csv(f"{folder}/{name}")
+    return ({name: f"{folder}/{name}" for name in names} for names in (jobs.ERP_EXTRACTS, jobs.PLANNER_FILES))
+
+
+def test_refresh_from_extracts_equals_refresh_from_tables(spark, data_dir, tmp_path):
+    t, now = Tables(spark, f"{data_dir}/odd"), dt.datetime(2026, 6, 1, 6)
+    extracts, files = delivered(t, f"{tmp_path}/in")
+    found = {r.table_name: r for r in jobs.refresh_from_extracts(spark, extracts, files, f"{tmp_path}/a", now).collect()}
+    rows = {r.table_name: r.rows for r in jobs.refresh(t, f"{tmp_path}/b", now.date(), now).collect()}
+    assert {name: r.rows for name, r in found.items()} == rows | {f"raw_{name}": t.table(name).count() for name in extracts}
+    for name, column in jobs.REFRESH_POUNDS.items():
+        pounds = spark.read.parquet(f"{tmp_path}/b/{name}").agg(F.sum(column)).first()[0]
+        assert found[name].pounds == pytest.approx(pounds)
+    assert found["raw_bom"].pounds is None
+    assert [r.refresh_time for r in spark.read.parquet(f"{tmp_path}/a/refresh_log").collect()] == [now]
+
+
+@pytest.mark.parametrize("table, bad", [("routing", '{"item_number": "1", "base_quantity": "many"}'), ("fg_plan", "1,x,1,1,lb/Unit,heavy")])
+def test_refresh_fails_on_a_value_of_another_type(spark, data_dir, tmp_path, table, bad):
+    """``measure`` is used by no plan of the refresh, and still must be a number. The bad values are made up."""
+    extracts, files = delivered(Tables(spark, f"{data_dir}/sf0.001"), f"{tmp_path}/in")
+    header = "" if table in extracts else ",".join(TABLES[table].names) + "\n"
+    with open(f"{tmp_path}/in/{table}/part-bad.{'json' if table in extracts else 'csv'}", "w") as file:
+        file.write(f"{header}{bad}\n")
+    with pytest.raises(Exception, match="cannot cast"):
+        jobs.refresh_from_extracts(spark, extracts, files, f"{tmp_path}/out", dt.datetime(2026, 6, 1))
