@@ -1,12 +1,15 @@
 """The main text of web pages: what is left without the template that the pages of a site share.
 
-Every place on a page (a path of container elements) and every block of text at its place is a token, and
-its occurrence vector says how often it occurs on each page of the site. Tokens with equal vectors form an equivalence
-class: they were written by the same part of the template. A class is valid if it is on every page, or on most pages
-and made of several tokens; a line that many articles happen to quote is alone in its class. The texts of valid
-classes are the template. All other text fills its slots and is the page's own, unless it is in a menu, a
-sidebar or another element beside the article. A word in a class, id or role, such as ``ad``, is only evidence:
-its container is left out if it also holds a small share of the page's text or stands outside the article element. Vectors are compared by a hash that is combined
+Every block of text at its place (a path of container elements) is a token, and its occurrence vector says how often it
+occurs on each page of the site. Tokens with equal vectors form an equivalence class: they were written by the same part of
+the template. A class is valid if it is on every page, or on most pages and made of several texts; a line that many articles
+happen to quote is alone in its class. On a page, valid classes are nested into a template from the most common one
+down: a class fits if all its texts lie in one slot of every class around it. What fills the remaining slots is the page's own
+text, and so is a repeated heading that introduces such text.
+
+Menus, footers, adverts, reader comments and other parts that markup names are never text. Words in a class, id or role that
+an article may use as well, such as ``social``, are only evidence: their container is left out if the site has it on many
+pages, or if it stands outside the article. Vectors are compared by a hash that is combined
 map-side, so a site with very many pages is never gathered in one task.
 """
 
@@ -14,10 +17,12 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from functools import lru_cache
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,37 +30,50 @@ from pyspark.sql import functions as F
 
 from plantline.llm.storage import PAGE_COLUMNS, read, stored
 
-#: Elements whose content is never text of the page.
-RAW = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|title"
+#: Elements whose content is never text of the page. Those in the second line hold the rest of a page that never closes them.
+RAW = frozenset("noscript template svg math iframe object canvas select button label datalist".split())
+SWALLOWING = frozenset("script style title textarea".split())
+#: Elements that may close themselves.
+FOREIGN = frozenset(("svg", "math"))
 #: Elements that make up places. Others, such as paragraphs, are often left open.
 CONTAINERS = frozenset("article aside body details dialog div fieldset footer form header main menu nav ol section table ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that begin and end a block of text.
-BLOCKS = CONTAINERS | frozenset(
-    "address blockquote caption center dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr legend li p pre summary tbody tfoot thead tr".split())
+BLOCKS = CONTAINERS | HEADINGS | frozenset(
+    "address blockquote caption center dd dl dt figcaption figure hr legend li p pre summary tbody tfoot thead tr".split())
 SPACES = frozenset(("br", "td", "th"))
-#: Elements that are never part of the article, and words in a class, id or role that hint at such a part.
+#: Elements that are never part of the article, words in a class, id or role that name such parts, and words that hint at them.
 ASIDE_TAGS = frozenset("aside dialog footer menu nav".split())
-ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments complementary consent cookie "
-    "cookies copyright disclaimer disqus footer form header login masthead menu modal nav navbar navigation newsletter notice "
-    "notices pager pagination popup promo recommended related replies reply search share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split())
+NAMED_WORDS = frozenset(
+    "ad ads advert advertisement advertising comment comments disqus replies reply sponsor sponsored".split())
+ASIDE_WORDS = NAMED_WORDS | frozenset(
+    "aside banner breadcrumb breadcrumbs complementary consent cookie cookies copyright disclaimer footer form header login "
+    "masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo recommended related search "
+    "share sharing sidebar signup social subscribe toolbar widget".split())
 MAIN_WORDS = frozenset("article content entry main post story".split())
-#: Words that make a header the article's, not the site's.
+#: Words that make a header the article's, not the site's, and a container with other words the article itself.
 HEADED = frozenset("article entry post story".split())
-#: A container with a hint is left out if it holds less than one part in so many of the page's text.
-SMALL = 4
 
 #: The token that is once on every page.
 PAGE = 0
 
-_MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?][^>]*>",
-    re.S | re.I)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?][^>]*>", re.S)
+_CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW | SWALLOWING}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Block(NamedTuple):
+    """A block of text, its place (labels joined by ``/``) and the heading element it is in, if any.
+
+    A block without text says that a container for the article begins; ``heading`` is its element.
+    """
+
+    place: str
+    text: str
+    heading: str
+
+
 @lru_cache(maxsize=4096)
 def label(tag: str, attributes: str) -> str:
     """An element's name in a place: its tag and the telling words of its class, id and role.
@@ -66,34 +84,44 @@ def label(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted({w.lower() for w in _WORD.findall(names)} & (ASIDE_WORDS | MAIN_WORDS))])
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, str]]:
-    """The blocks of text of a page in order, each with its place (labels joined by ``/``).
-
-    An article or main element begins with an empty block, so that empty ones show too.
-    """
+def text_blocks(page: str) -> Iterator[Block]:
+    """The blocks of text of a page in order, and the beginnings of containers for the article, so that empty ones show too."""
     stack: list[str] = []
     parts: list[str] = []
+    heading = ""
+    unclosed = set()
     at = 0
 
-    def block() -> Iterator[tuple[str, str]]:
+    def block() -> Iterator[Block]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            yield "/".join(stack), text
+            yield Block("/".join(stack), text, heading)
 
-    for found in _MARKUP.finditer(page):
+    while found := _MARKUP.search(page, at):
         if found.start() > at:
             parts.append(html.unescape(page[at:found.start()]))
         at = found.end()
-        tag = (found[3] or "").lower()
-        if tag in SPACES:
+        closes, tag = bool(found[1]), (found[2] or "").lower()
+        if tag in _CLOSING:
+            if closes or tag in unclosed or (tag in FOREIGN and found[3].endswith("/")):
+                continue
+            end = _CLOSING[tag].search(page, at)
+            if end:
+                at = end.start()
+            elif tag in SWALLOWING:
+                at = len(page)
+            else:
+                unclosed.add(tag)
+        elif tag in SPACES:
             parts.append(" ")
         elif tag in BLOCKS:
             yield from block()
-            if tag in CONTAINERS and not found[2]:
-                stack.append(label(tag, found[4]))
-                if tag in ("article", "main"):
-                    yield "/".join(stack), ""
+            heading = tag if tag in HEADINGS and not closes else ""
+            if tag in CONTAINERS and not closes:
+                stack.append(label(tag, found[3]))
+                if tag in ("article", "main") or (tag != "body" and not MAIN_WORDS.isdisjoint(stack[-1].split(".")[1:])):
+                    yield Block("/".join(stack), "", tag)
             elif tag in CONTAINERS:
                 for i in range(len(stack) - 1, -1, -1):
                     if stack[i].split(".", 1)[0] == tag:
@@ -104,10 +132,10 @@ def text_blocks(page: str) -> Iterator[tuple[str, str]]:
 
 
 @lru_cache(maxsize=65536)
-def doubtful(place: str) -> tuple[tuple[str, bool], ...] | None:
-    """The containers of a place that a word, or being a form, hints to stand beside the article. None if the place surely does.
+def doubtful(place: str) -> tuple[tuple[str, bool, bool], ...] | None:
+    """The containers of a place that may stand beside the article. None if the place surely does.
 
-    Each comes with whether it may be left out for standing outside the article element alone.
+    Each comes with whether it is a form and whether it lies outside all that markup names as the article.
     """
     found = []
     length = 0
@@ -115,34 +143,48 @@ def doubtful(place: str) -> tuple[tuple[str, bool], ...] | None:
     for name in place.split("/"):
         tag, *words = name.split(".")
         length += len(name) + 1
-        marked = tag != "body" and not MAIN_WORDS.isdisjoint(words)
-        headed = inside or not HEADED.isdisjoint(words)
-        if tag in ASIDE_TAGS or (tag == "header" and not headed):
+        whole = tag in ("body", "main") or (tag == "article" and not in_article)
+        headed = not HEADED.isdisjoint(words)
+        if tag in ASIDE_TAGS or (tag == "header" and not (inside or headed)):
+            return None
+        if not whole and not headed and not NAMED_WORDS.isdisjoint(words):
             return None
-        hints = ASIDE_WORDS.intersection(words) - ({"header"} if headed else set())
-        if (hints or tag == "form") and tag not in ("body", "main") and (tag != "article" or in_article):
-            found.append((place[:length - 1], not (marked or in_article)))
+        marked = tag != "body" and not MAIN_WORDS.isdisjoint(words)
+        hints = ASIDE_WORDS.intersection(words) - ({"header"} if inside or headed else set())
+        if not whole and (hints or tag == "form"):
+            found.append((place[:length - 1], tag == "form", not (inside or marked)))
         in_article = in_article or tag == "article"
         inside = inside or marked or tag in ("article", "main")
     return tuple(found)
 
 
-def own_blocks(page: str) -> list[tuple[str, str]]:
-    """The blocks of a page that do not stand beside its article, each with its place."""
-    blocks = []
-    articles = set()
-    sizes: Counter[tuple[str, bool]] = Counter()
-    for place, text in text_blocks(page):
-        containers = doubtful(place)
-        if text and containers is not None:
-            blocks.append((place, text))
-            sizes.update(dict.fromkeys(containers, len(text)))
-        elif containers == ():
-            articles.add(f"{place}/")
-    total = sum(len(text) for _, text in blocks)
-    beside = {(container, outside) for (container, outside), size in sizes.items() if SMALL * size < total or (
-        outside and any(not a.startswith(f"{container}/") and not container.startswith(a) for a in articles))}
-    return [(place, text) for place, text in blocks if beside.isdisjoint(doubtful(place) or ())]
+def own_blocks(page: str, fixtures: Collection[int] | None = None) -> list[Block]:
+    """The blocks of a page that do not stand beside its article.
+
+    ``fixtures`` are the containers that the site has on many pages, as tokens; None if nothing is known of the site. A form
+    around the page's title or article is the page, not a form to fill in.
+    """
+    blocks, mains, pages = [], set(), set()
+    for b in text_blocks(page):
+        containers = doubtful(b.place)
+        if containers is None:
+            continue
+        if b.text:
+            blocks.append(b)
+        else:
+            mains.add(b.place)
+        if b.heading in ("h1", "article", "main"):
+            pages.update(container for container, is_form, _ in containers if is_form)
+
+    @lru_cache(maxsize=None)
+    def beside(container: str, is_form: bool, outside: bool) -> bool:
+        if is_form:
+            return container not in pages
+        if fixtures is not None and token(container) in fixtures:
+            return True
+        return outside and (fixtures is None or any(not m.startswith(f"{container}/") and not container.startswith(m) for m in mains))
+
+    return [b for b in blocks if not any(beside(*c) for c in doubtful(b.place))]
 
 
 def token(*parts: str) -> int:
@@ -150,28 +192,54 @@ def token(*parts: str) -> int:
     return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
 
 
-def main_text(page: str, template: Collection[int]) -> str:
+def template_blocks(blocks: list[Block], template: Mapping[int, tuple[int, int]]) -> set[int]:
+    """Which blocks of a page the site's template wrote, by their numbers.
+
+    ``template`` maps a text's token to its class and the number of pages that have the class. Classes are nested from the most common one down; one
+    whose texts are spread over several slots of a class already placed is a coincidence and stays text.
+    """
+    found: dict[tuple[int, int], list[int]] = {}
+    for i, b in enumerate(blocks):
+        if (owner := template.get(token(b.place, b.text))) is not None:
+            found.setdefault((-owner[1], owner[0]), []).append(i)
+    placed: list[list[int]] = []
+    for _, at in sorted(found.items()):
+        if all(bisect(around, at[0]) == bisect(around, at[-1]) for around in placed):
+            placed.append(at)
+    written = {i for at in placed for i in at}
+    # From the end, so that headings above a heading that stays are kept too.
+    for i in sorted(written, reverse=True):
+        if blocks[i].heading and i + 1 < len(blocks) and i + 1 not in written:
+            written.remove(i)
+    return written
+
+
+def main_text(page: str, template: Mapping[int, tuple[int, int]] | tuple[()] = (), fixtures: Collection[int] | None = None) -> str:
     """The text of a page, one line for each block, without the ``template`` and what stands beside the article."""
-    return "\n".join(text for place, text in own_blocks(page) if not template or token(place, text) not in template)
+    blocks = own_blocks(page, fixtures)
+    written = template_blocks(blocks, template) if template else ()
+    return "\n".join(b.text for i, b in enumerate(blocks) if i not in written)
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """The texts of each site's template as tokens: ``host``, ``template``. ``pages`` has ``host`` and ``html``.
+    """What the pages of each site share: ``host``, ``template`` and ``fixtures``. ``pages`` has ``host`` and ``html``.
 
-    Pages with the same text count once, so copies of an article do not make it a template. Sites
-    with fewer than three different pages have none.
+    ``template`` lists the texts of valid classes as tokens, each with its class and the pages that have it; ``fixtures`` lists
+    the containers with a hint that are on at least three pages and a tenth of all. Pages with the same text count once, so
+    copies of an article do not make it a template. Sites with fewer than three different pages are left out.
     """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                blocks = own_blocks(page or "")
+                blocks = [b for b in text_blocks(page or "") if b.text and doubtful(b.place) is not None]
                 if not blocks:
                     continue
-                whole = token(*(text for _, text in blocks))
+                whole = token(*(b.text for b in blocks))
                 rows.append((host, whole, PAGE, False, 1))
-                rows += [(host, whole, token(place), False, n) for place, n in Counter(place for place, _ in blocks).items()]
-                rows += [(host, whole, token(*block), True, n) for block, n in Counter(blocks).items()]
+                hinted = {container for b in blocks for container, is_form, _ in doubtful(b.place) or () if not is_form}
+                rows += [(host, whole, token(container), False, 1) for container in hinted]
+                rows += [(host, whole, token(*b), True, n) for b, n in Counter((b.place, b.text) for b in blocks).items()]
             columns = list(zip(*rows, strict=True)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()), strict=True)],
@@ -181,12 +249,16 @@ def site_templates(pages: DataFrame) -> DataFrame:
     vectors = found.groupBy("host", "token", "is_text", "page").agg(F.max("times").alias("times")).groupBy(
         "host", "token", "is_text").agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"))
     repeated = stored(vectors.filter("pages > 2"), "repeated")
-    # The tokens of a class are on the same pages, so a class and the valid classes of a site are no longer than a few pages.
-    classes = repeated.groupBy("host", "vector").agg(
-        F.count("*").alias("tokens"), F.max("pages").alias("support"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
     sites = repeated.filter(F.col("token") == PAGE).select("host", F.col("pages").alias("site"))
-    return classes.join(sites, "host").filter("support = site or (2 * support > site and tokens > 1)").groupBy("host").agg(
-        F.flatten(F.collect_list("texts")).alias("template"))
+    # The texts of a class are on the same pages, so a class and the valid classes of a site are no longer than a few pages.
+    classes = repeated.filter("is_text").groupBy("host", "vector").agg(
+        F.count("*").alias("texts"), F.max("pages").alias("support"), F.collect_list("token").alias("tokens"))
+    valid = classes.join(sites, "host").filter("support = site or (2 * support > site and texts > 1)").groupBy("host").agg(
+        F.flatten(F.collect_list(F.transform("tokens", lambda t: F.struct(
+            t.alias("token"), F.col("vector").alias("class"), F.col("support").alias("pages"))))).alias("template"))
+    fixed = repeated.filter(~F.col("is_text") & (F.col("token") != PAGE)).join(sites, "host").filter("10 * pages >= site").groupBy("host").agg(
+        F.collect_list("token").alias("fixtures"))
+    return sites.join(valid, "host", "left").join(fixed, "host", "left").select("host", "template", F.coalesce("fixtures", F.array()).alias("fixtures"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -204,12 +276,17 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page or "", frozenset(template or ())) for page, template in
-                     zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)]
+            texts, sites = [], {}
+            for i, (host, page) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True)):
+                if host not in sites:
+                    template, fixtures = (batch.column(c)[i].as_py() for c in ("template", "fixtures"))
+                    sites[host] = ({t["token"]: (t["class"], t["pages"]) for t in template or ()},
+                                   None if fixtures is None else frozenset(fixtures))
+                texts.append(main_text(page or "", *sites[host]))
             yield pa.RecordBatch.from_pydict({
                 "page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
-    return named.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    return named.join(templates, "host", "left").select("page_id", "url", "html", "host", "template", "fixtures").mapInArrow(
         extract, "page_id long, url string, text string")
 
 

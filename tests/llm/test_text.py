@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import html
 import itertools
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -88,6 +90,71 @@ def test_one_word_does_not_remove_an_article():
     assert page_text.main_text(page(f"{advert}<article></article>"), ()) == ""
 
 
+def site(spark, bodies):
+    """The texts of one site's pages."""
+    rows = [(i, f"http://site.org/{i}", page(body)) for i, body in enumerate(bodies)]
+    found = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_elements_without_an_end_hide_nothing():
+    for mark in ("<svg/>", '<svg class="icon" />', "<title-bar>", "<svg>", "<label>", "<object data=x>", "<math/>", "<select-box></select-box>"):
+        assert page_text.main_text(f"<article><p>One {mark} two<p>Three</article>") == "One two\nThree"
+    hidden = "<svg><text>a</text></svg><button>b</button><LABEL>c</LABEL ><script>'</p>'</script><select><option>d</select>"
+    assert page_text.main_text(f"<article><p>One {hidden} two") == "One two"
+
+
+def test_reader_comments_go_whatever_their_length(spark):
+    for n in (1, 50):
+        comments = '<div class="comment"><p>I think so too</p></div>' * n
+        for holder in ('section class="comments"', 'div id="disqus_thread"', 'ol class="comment-list"'):
+            assert page_text.main_text(page(f"<article><p>Story<{holder}>{comments}</{holder.split()[0]}><p>End</article>")) == "Story\nEnd"
+
+
+def test_a_hint_needs_the_sites_template(spark):
+    section = '<section id="social"><h2>Social life</h2><p>Foxes live in groups.</section>'
+    share = '<div class="share"><p>Share {}</div>'
+    bodies = [f"<article><p>Story {i}{section if i == 4 else ''}{share.format(i)}<p>End {i}</article>" for i in range(12)]
+    texts = site(spark, bodies)
+    assert texts[3] == "Story 3\nEnd 3"
+    assert texts[4] == "Story 4\nSocial life\nFoxes live in groups.\nEnd 4"
+
+
+def test_repeated_headings_stay_with_the_text_they_introduce(spark):
+    bodies = [f"<article><h2>Summary</h2><p>Fact {i}<h2>Background</h2><h3>Long ago</h3><p>Tale {i}<h2>Terms</h2><p>Use it well</article>"
+              for i in range(10)]
+    assert site(spark, bodies)[7] == "Summary\nFact 7\nBackground\nLong ago\nTale 7"
+
+
+def test_classes_nest_into_a_template():
+    texts = ["top", "own", "note one", "note two", "more", "bottom", "spread"]
+    blocks = [page_text.Block("body", t, "") for t in [*texts[:2], "spread", *texts[2:6], "spread"]]
+    classes = {"top": (1, 9), "more": (1, 9), "bottom": (1, 9), "note one": (2, 7), "note two": (2, 7), "spread": (3, 6)}
+    template = {page_text.token("body", t): owner for t, owner in classes.items()}
+    written = page_text.template_blocks(blocks, template)
+    assert [b.text for i, b in enumerate(blocks) if i not in written] == ["own", "spread", "spread"]
+
+
+def test_pages_of_all_sizes(spark):
+    schema = "page_id long, url string, html string"
+    long = "<article>" + "".join(f"<p>Line {i}</p><label>" for i in range(60_000))
+    found = page_text.page_texts(spark.createDataFrame([(1, "http://a.org", long)], schema)).first()
+    assert found.text == "\n".join(f"Line {i}" for i in range(60_000))
+    assert page_text.page_texts(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_texts_of_a_folder_are_their_articles(spark, data_dir):
+    """The sample pages hold their text in one article element, so a plain search finds it."""
+    rows = page_text.page_texts_at(spark, f"{data_dir}/sf0.01").collect()
+    pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").collect()}
+    assert len(rows) == len(pages)
+    for r in rows:
+        body = re.search("<article>(.*?)(</article>|$)", pages[r.page_id], re.S)[1]
+        blocks = re.split("</?(?:p|h1|ul|li|div)>", re.sub("<br>", " ", body))
+        lines = [" ".join(html.unescape(re.sub("</?[a-z][^>]*>", "", block)).split()) for block in blocks]
+        assert r.text == "\n".join(line for line in lines if line) and r.n_chars == len(r.text)
+
+
 def test_quality_on_held_out_texts(spark, docs, odd_docs):
     rng = random.Random(1)
     rows = [(i, sentence(rng) if i % 2 else " ".join(rng.choice(PLAIN).upper() + "!!" for _ in range(30))) for i in range(300)]
