@@ -1,7 +1,8 @@
 """Sharding a corpus so that every shard has the corpus's mixture of sources.
 
 Rows of each source are put in seeded random order. A row's fractional rank, its position in that
-order over the source's size, spreads every source evenly over the range 0 to 1. All rows sorted by
+order over the source's size, spreads every source evenly over the range 0 to 1. Sources of equal size begin at
+different places, evenly spaced too, so that many small ones do not meet in the same shard. All rows sorted by
 fractional rank interleave the sources in proportion, and cutting that order into equal parts gives
 shards of equal row counts, each with the mixture of the whole.
 
@@ -20,6 +21,15 @@ from pyspark.sql import functions as F
 from plantline.llm.storage import documents, stored
 
 
+#: Multiples of the golden ratio, without their whole part, divide the range 0 to 1 evenly however many are taken.
+GOLDEN = (5**0.5 - 1) / 2
+
+
+def _share(key: Column) -> Column:
+    """A 64-bit hash as a number from 0 to 1."""
+    return (F.shiftrightunsigned(key, 1) / F.lit(2.0**63)).cast("double")
+
+
 def _positions(rows: DataFrame, groups: Sequence[str], part: Column, buckets: int, order: Sequence[str],
                out: str) -> DataFrame:
     """Number the rows of every group from 0 in ``order``; ``part`` (0 to 1) must rise with that order."""
@@ -54,11 +64,13 @@ def interleaved_shards(docs: DataFrame, shards: int = 8, seed: int = 17) -> Data
     total = rows.count()
     buckets = isqrt(total) + 1  # as many buckets as rows in each, so neither sizes nor rows pile up
 
-    share = (F.shiftrightunsigned("_key", 1) / F.lit(2.0**63)).cast("double")
-    ranked = _positions(rows.withColumn("_share", share), ["_stratum"], F.col("_share"), buckets,
+    ranked = _positions(rows.withColumn("_share", _share(F.col("_key"))), ["_stratum"], F.col("_share"), buckets,
                         ["_share", "_key", "doc_id"], "_rank")
-    strata = rows.groupBy("_stratum").agg(F.count("*").alias("_rows"))
-    spread = ranked.join(strata, "_stratum").withColumn("_fraction", (F.col("_rank") + 0.5) / F.col("_rows"))
+    strata = rows.groupBy("_stratum").agg(F.count("*").alias("_rows")).withColumn("_draw", _share(F.xxhash64(F.lit(seed), "_stratum")))
+    strata = _positions(strata, ["_rows"], F.col("_draw"), buckets, ["_draw", "_stratum"], "_number")
+    begin = (F.col("_number") * GOLDEN + _share(F.xxhash64(F.lit(seed), "_rows"))) % 1
+    spread = ranked.join(strata.select("_stratum", "_rows", begin.alias("_begin")), "_stratum").withColumn(
+        "_fraction", (F.col("_rank") + F.col("_begin")) / F.col("_rows"))
     placed = _positions(spread.withColumn("_all", F.lit(0)), ["_all"], F.col("_fraction"), buckets,
                         ["_fraction", "_stratum"], "_position")
 

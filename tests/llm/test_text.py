@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -255,6 +256,22 @@ def test_shards_follow_the_mixture(docs, odd_docs):
     assert sharding.interleaved_shards(docs([])).count() == 0
 
 
+def test_small_sources_are_in_every_shard(docs):
+    rows = [(i, "text", "big") for i in range(1000)] + [(1000 + i, "text", f"small{i}") for i in range(1000)] + [
+        (2000 + i, "text", f"pair{i // 2}") for i in range(400)]
+    found = Counter((r.source[:4], r.shard) for r in sharding.interleaved_shards(docs(rows)).collect())
+    for kind, whole in (("big", 1000), ("smal", 1000), ("pair", 400)):
+        assert all(abs(found[kind, s] - whole / 8) <= 0.04 * whole / 8 + 3 for s in range(8)), kind
+
+
+def test_shard_rows_of_a_folder(spark, data_dir):
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{data_dir}/odd/documents.parquet").collect()}
+    found = sharding.shards_at(spark, f"{data_dir}/odd").collect()
+    assert {r.doc_id: (r["size"], r.text_crc32) for r in found} == {i: (len(t) + 1, zlib.crc32(t)) for i, t in texts.items()}
+    assert len(found) == len(texts) and {(r.law, r.grown_shard) for r in found} == {("rows", None)}
+    assert sorted((r.shard, r.slot) for r in found) == [(s, slot) for s in range(8) for slot in range(len(texts) // 8 + (s < len(texts) % 8))]
+
+
 TEXTS = ["a  b", " lead", "trail ", "I'm we've", "déjà vu  x", "日本 語", "\n\n x", "x▁y", "a\x00b", "<|endoftext|> b", "one two " * 500]
 
 
