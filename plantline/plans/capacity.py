@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantline.config import DEFAULT_CONFIG, PlanningConfig
 from plantline.functions.exprs import week_start
-from plantline.plans.planning import DemandCheck, collapse_master
+from plantline.plans.planning import DemandCheck, shared_checks
 from plantline.sources.stores import computed_once
 from plantline.tables import Tables
 
@@ -45,4 +45,5 @@ def rough_cut_capacity(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, chk: Dem
 
 
 def rough_cut_capacity_at(spark: SparkSession, root: str) -> DataFrame:
-    return rough_cut_capacity(collapse_master(Tables(spark, root)))
+    t = Tables(spark, root)
+    return rough_cut_capacity(t, chk=shared_checks(t))

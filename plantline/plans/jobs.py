@@ -130,9 +130,8 @@ def publish_tables(t: Tables, save: Callable[[str, DataFrame, str], DataFrame],
     """
     if run is None:
         run = t.schedule_bulk.select(F.min_by("run", "src_ord")).first()[0]
-    plan.collapse_master(t)
+    chk = plan.shared_checks(t, cfg)
     orders = save("open_work_orders_published", plan.open_work_orders_published(t, cfg, process_date, run), run)
-    chk = plan.DemandCheck(t, cfg)
     unified = save("unified_facts", rep.unified_facts(t, cfg, process_date, run, chk), run)
     daily = rep.split_by_day(
         unified.withColumn("_s", rep.at_hour("starting_date", "starting_hour"))

@@ -401,6 +401,12 @@ class DemandCheck:
         )
 
 
+def shared_checks(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DemandCheck:
+    """Demand checks for plans that use them several times: the item master and the recipes are computed now, once."""
+    collapse_master(t)
+    return DemandCheck(t, cfg, recipes=computed_once(blend_recipes(t, cfg), "recipes"))
+
+
 def accepted_demand(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, process_date=None,
                     customer_priority: str | None = None) -> DataFrame:
     """Finished-good work orders that pass all three feasibility checks, in pounds."""
@@ -734,7 +740,8 @@ def component_where_used_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bulk_inventory_at(spark: SparkSession, root: str) -> DataFrame:
-    return bulk_inventory(_t(spark, root))
+    t = _t(spark, root)
+    return bulk_inventory(t, chk=shared_checks(t))
 
 
 def inventory_shortfall_at(spark: SparkSession, root: str) -> DataFrame:

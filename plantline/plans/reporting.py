@@ -23,7 +23,7 @@ from plantline.functions.exprs import (
     week_start,
 )
 from plantline.operators.intervals import apportion_by_day, cut_at_periods, split_by_day
-from plantline.operators.ordered import label_runs, nearest_match, next_in_order
+from plantline.operators.ordered import collapse_runs, label_runs, nearest_match, next_in_order
 from plantline.operators.sets import fill_report_nulls, replace_text, union_aligned
 from plantline.plans.planning import (
     DemandCheck,
@@ -33,6 +33,7 @@ from plantline.plans.planning import (
     open_work_orders_published,
     process_date_col,
     run_col,
+    shared_checks,
     stock_pounds,
 )
 from plantline.session import scratch_path, shared_dir
@@ -213,21 +214,14 @@ def campaigns_from_rows(rows: DataFrame, inventory: DataFrame | None, cfg: Plann
     the join. Pass ``None`` to leave inventory NULL. With ``keep_first_row`` a last column
     ``first_row`` holds the ``src_ord`` of the campaign's first row.
     """
-    labeled = label_runs(rows, ["run", "work_center"], ["sequence", "src_ord"], "item_number",
-                         out="_start")
-    order = F.struct(F.col("sequence"), F.col("src_ord"))
-    first = F.min_by(F.struct(*[F.col(c) for c in FIRST_ROW_FIELDS]), order)
-    last = F.max_by(F.struct(*[F.col(c) for c in LAST_ROW_FIELDS]), order)
-    hours = F.sum(F.col("hours").cast("decimal(38,6)")).cast("double")
-    g = labeled.groupBy("run", "work_center", "_start").agg(
-        first.alias("_f"), last.alias("_l"),
-        F.sum("demand").alias("demand"), F.sum("production").alias("production"), hours.alias("hours"),
-    )
+    # Hours have one decimal, so their sums are exact in millionths.
+    units = rows.withColumn("hours", (F.col("hours").cast("decimal(38,6)") * 1_000_000).cast("long"))
+    g = collapse_runs(units, ["run", "work_center"], ["sequence", "src_ord"], "item_number", FIRST_ROW_FIELDS, LAST_ROW_FIELDS,
+                      ["demand", "production", "hours"])
     g = g.select(
-        "run", "work_center", *[F.col(f"_f.{c}").alias(c) for c in FIRST_ROW_FIELDS],
-        *[F.col(f"_l.{c}").alias(c) for c in LAST_ROW_FIELDS],
+        "run", "work_center", *FIRST_ROW_FIELDS, *LAST_ROW_FIELDS,
         round_even("demand", 1).alias("demand"), round_even("production", 1).alias("production"),
-        round_even("hours", 1).alias("hours"), F.col("_start.src_ord").alias("first_row"),
+        round_even(F.col("hours") / 1_000_000, 1).alias("hours"), F.col("run_start.src_ord").alias("first_row"),
     )
     if inventory is None:
         g = g.withColumn("inventory", F.lit(None).cast("long"))
@@ -563,7 +557,8 @@ def packing_facts_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_facts_at(spark: SparkSession, root: str) -> DataFrame:
-    return inventory_facts(_t(spark, root))
+    t = _t(spark, root)
+    return inventory_facts(t, chk=shared_checks(t))
 
 
 def backlog_facts_at(spark: SparkSession, root: str) -> DataFrame:
@@ -572,21 +567,25 @@ def backlog_facts_at(spark: SparkSession, root: str) -> DataFrame:
 
 def unified_facts_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Replace today's slices of the table stored at ``out`` (a new shared folder by default) and read them back."""
-    return replace_slices(unified_facts(_t(spark, root)), out or scratch_path(spark, "unified_facts"))
+    t = _t(spark, root)
+    return replace_slices(unified_facts(t, chk=shared_checks(t)), out or scratch_path(spark, "unified_facts"))
 
 
 def daily_facts_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Replace today's slices of the table stored at ``out`` (a new shared folder by default) and read them back."""
-    return replace_slices(daily_facts(_t(spark, root)), out or scratch_path(spark, "daily_facts"))
+    t = _t(spark, root)
+    return replace_slices(daily_facts(t, chk=shared_checks(t)), out or scratch_path(spark, "daily_facts"))
 
 
 def campaigns_at(spark: SparkSession, root: str) -> DataFrame:
-    return campaigns(_t(spark, root))
+    t = _t(spark, root)
+    return campaigns(t, chk=shared_checks(t))
 
 
 def assigned_campaigns_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Replace today's slices of the table stored at ``out`` (a new shared folder by default) and read them back."""
-    return replace_slices(assigned_campaigns(_t(spark, root)), out or scratch_path(spark, "assigned_campaigns"))
+    t = _t(spark, root)
+    return replace_slices(assigned_campaigns(t, chk=shared_checks(t)), out or scratch_path(spark, "assigned_campaigns"))
 
 
 def week_labels_at(spark: SparkSession, root: str) -> DataFrame:

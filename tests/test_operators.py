@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plantline.functions.exprs import round_even, text_date, week_label, week_start
 from plantline.operators.intervals import split_by_day
 from plantline.operators.keyed import first_per_key, multiset_overlap, share_of_total
-from plantline.operators.ordered import in_slices, label_runs, nearest_match, next_in_order
+from plantline.operators.ordered import collapse_runs, in_slices, label_runs, nearest_match, next_in_order
 from plantline.operators.sets import fill_report_nulls
 
 
@@ -52,6 +52,21 @@ def _brute_runs(rows):
     return out
 
 
+@pytest.mark.parametrize("slices", [1, 3, 60])
+def test_collapse_runs_matches_brute_force(spark, slices):
+    rows = _schedule_rows()
+    df = spark.createDataFrame(rows, "run string, machine string, seq long, src long, item string").selectExpr("*", "src * 3 as amount")
+    got = collapse_runs(df, ["run", "machine"], ["seq", "src"], "item", ["src"], ["seq", "src"], ["amount"], slices).collect()
+    members = {}
+    for (run, machine, src), start in _brute_runs(rows).items():
+        members.setdefault((run, machine, *start), []).append(src)
+    where = {r[3]: (r[2], r[3]) for r in rows}
+    expected = {key: (max(where[i] for i in own), sum(own) * 3) for key, own in members.items()}
+    found = {(r.run, r.machine, r.run_start.seq, r.run_start.src): (tuple(r)[5:7], r.amount) for r in got}
+    assert len(got) == len(found) and found == expected
+    assert all(r[4] == r.run_start.src for r in got)
+
+
 @pytest.mark.parametrize("slices", [1, 3, 60])
 def test_label_runs_matches_brute_force(spark, slices):
     rows = _schedule_rows()
