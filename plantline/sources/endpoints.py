@@ -2,14 +2,19 @@
 
 Each endpoint serves one table as a single JSON array. The data source makes one input
 partition per URL, so the fetches run in parallel on executors, each URL fetched exactly once.
-Records keep their array position, which becomes ``src_ord`` for tables whose order matters.
+An array is parsed while it arrives and passed on in Arrow batches, so a fetch needs the memory of a few
+records, however large the table is. Records keep their array position, which becomes ``src_ord`` for tables whose order matters.
 """
 
 from __future__ import annotations
 
+import codecs
+import itertools
 import json
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -19,6 +24,10 @@ from plantline.schemas import TABLES
 from plantline.sources.files import type_text_table
 
 FORMAT = "plantline_endpoint"
+#: Bytes read at a time.
+CHUNK = 1 << 20
+
+_SPACE = re.compile(r"[ \t\r\n]*")
 
 
 class EndpointFetchError(RuntimeError):
@@ -31,39 +40,78 @@ class _UrlPartition(InputPartition):
         self.url = url
 
 
-def fetch_records(url: str, fields: Sequence[str], timeout: float = 60.0) -> Iterator[tuple]:
-    """Fetch one URL and yield (url, position, *field texts) per record of its JSON array."""
+def parse_array(chunks: Iterable[bytes]) -> Iterator[object]:
+    """The elements of a JSON array of objects that arrives in pieces, one by one."""
+    decode = json.JSONDecoder().raw_decode
+    text = codecs.getincrementaldecoder("utf-8-sig")()
+    rest, opened, closed, after, due = "", False, False, False, False
+    for chunk in itertools.chain(chunks, [None]):
+        rest += text.decode(chunk or b"", final=chunk is None)
+        at = 0
+        while True:
+            at = _SPACE.match(rest, at).end()
+            if at == len(rest):
+                break
+            mark = rest[at]
+            if closed:
+                raise ValueError("text after the array")
+            if not opened:
+                if mark != "[":
+                    raise ValueError("not an array")
+                opened, at = True, at + 1
+            elif mark == "]" and not due:
+                closed, at = True, at + 1
+            elif after and mark == ",":
+                after, due, at = False, True, at + 1
+            elif after:
+                raise ValueError("no comma between records")
+            else:
+                try:
+                    record, at = decode(rest, at)
+                except ValueError:
+                    if chunk is None:
+                        raise
+                    break  # the record goes on in the next chunk
+                after, due = True, False
+                yield record
+        rest = rest[at:]
+    if not closed:
+        raise ValueError("the array has no end")
+
+
+def fetch_batches(url: str, schema: pa.Schema, timeout: float = 60.0, rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Fetch one URL and yield its records as batches: URL, position, and the text of each named field."""
     import urllib.request
 
+    fields = schema.names[2:]
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            body = resp.read()
-        records = json.loads(body)
+        with urllib.request.urlopen(url, timeout=timeout) as response:
+            records = enumerate(parse_array(iter(lambda: response.read(CHUNK), b"")))
+            while part := list(itertools.islice(records, rows)):
+                for at, record in part:
+                    if not isinstance(record, dict):
+                        raise EndpointFetchError(f"endpoint {url} record {at} is not a JSON object")
+                columns = [[v if v is None or isinstance(v, str) else json.dumps(v) for v in (record.get(f) for _, record in part)]
+                           for f in fields]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip([[url] * len(part), [at for at, _ in part], *columns], schema.types, strict=True)], schema=schema)
+    except EndpointFetchError:
+        raise
     except Exception as exc:
         raise EndpointFetchError(f"cannot read endpoint {url}: {exc}") from exc
-    if not isinstance(records, list):
-        raise EndpointFetchError(f"endpoint {url} did not return a JSON array")
-    for pos, rec in enumerate(records):
-        if not isinstance(rec, dict):
-            raise EndpointFetchError(f"endpoint {url} record {pos} is not a JSON object")
-        vals = []
-        for f in fields:
-            v = rec.get(f)
-            vals.append(None if v is None else (v if isinstance(v, str) else json.dumps(v)))
-        yield (url, pos, *vals)
 
 
 class _EndpointReader(DataSourceReader):
     def __init__(self, schema: StructType, options: dict):
         self.schema = schema
         self.urls = json.loads(options["urls"])
-        self.fields = [f.name for f in schema.fields][2:]
+        self.columns = pa.schema([(f.name, pa.int64() if isinstance(f.dataType, LongType) else pa.string()) for f in schema.fields])
 
     def partitions(self):
         return [_UrlPartition(u) for u in self.urls]
 
     def read(self, partition):
-        yield from fetch_records(partition.url, self.fields)
+        yield from fetch_batches(partition.url, self.columns)
 
 
 class EndpointDataSource(DataSource):

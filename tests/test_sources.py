@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plantline.operators.keyed import multiset_overlap
 from plantline.schemas import MissingColumnError
-from plantline.sources.endpoints import read_endpoint_tables
+from plantline.sources.endpoints import parse_array, read_endpoint_tables
 from plantline.sources.files import read_csv_table, read_json_table
 from plantline.sources.stores import (
     export_tables,
@@ -160,3 +161,17 @@ def test_slices_without_a_run_are_replaced_and_returned(spark, tmp_path):
         assert sorted(r[1] for r in stored.collect()) == [amount, amount]
     left = replace_slices(_slice_rows(spark, [("b", 3, "1")], day), path, clear=[(day, None)])
     assert [r[1] for r in left.collect()] == [3] and read_slices(spark, path, left.schema).count() == 1
+
+
+@pytest.mark.parametrize("size", [1, 3, 7, 10_000])
+def test_arrays_are_parsed_as_they_arrive(size):
+    records = [{"a": 'é, ]} \\" }', "b": [1, {"c": None}]}, {}, {"n": -1.5e3}, {"a": "x" * 50}]
+    for body in (json.dumps(records), json.dumps(records, ensure_ascii=False, indent=1) + "\n ", "[]", " [ ] "):
+        data = body.encode()
+        chunks = [data[i:i + size] for i in range(0, len(data), size)]
+        assert list(parse_array(chunks)) == json.loads(body)
+    for bad in ("", "{}", "[{}", "[{},", "[{}{}]", "[{},]", "[,{}]", "[{}] x", "[{'a': 1}]", '[{"a"'):
+        with pytest.raises(ValueError):
+            list(parse_array([bad[i:i + size].encode() for i in range(0, len(bad), size)]))
+    endless = itertools.chain([b"["], itertools.repeat(b'{"a": 1}, '))
+    assert len(list(itertools.islice(parse_array(endless), 1000))) == 1000, "records come before the array ends"
