@@ -3,9 +3,9 @@
 The aggregates (hours per machine and day, open demand per item, stock per item and facility)
 are Structured Streaming aggregations in *update* mode: Spark keeps the running totals in its
 state store, and each micro-batch emits only the keys whose totals changed. The sink is a
-``foreachBatch`` writer that stores each batch's changed rows under its batch id, replacing that
-batch's folder on a replay, so a restart from the checkpoint neither loses nor double-counts
-rows. Readers take, per key, the row of the latest batch.
+``foreachBatch`` writer that merges them into a table of a fixed number of hash buckets. Each bucket has two
+versions, and a batch replaces the older one, so a crash leaves the newer one whole and a replayed batch neither loses nor
+double-counts rows. Readers scan current rows only, however long the stream has run.
 
 Campaigns depend on row order, so a late row can split or join campaigns already published.
 Their sink keeps every arrived row, partitioned by schedule, and per micro-batch relabels each
@@ -15,7 +15,7 @@ row, replacing only those schedules' partitions of the campaign table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,31 +35,71 @@ BATCH_COL = "_batch"
 
 
 class KeyedUpsertSink:
-    """``foreachBatch`` sink for update-mode aggregates: each batch's changed rows are written to
-    ``path/_batch=<id>``; a replayed batch overwrites its own folder."""
+    """``foreachBatch`` sink for update-mode aggregates: keeps one row per key, that of the latest batch.
 
-    def __init__(self, path: str):
+    Rows lie in ``path/_slot=<0 or 1>/_bucket=<hash of the keys>``. A batch rewrites only the buckets of its keys, each into the slot
+    that doesn't hold the bucket's current version.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], buckets: int = 32):
         self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+        spark, values = batch.sparkSession, [c for c in batch.columns if c not in self.keys]
+        new = batch.withColumn("_bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")).persist()
+        try:
+            touched = [r[0] for r in new.select("_bucket").distinct().collect()]
+            if not touched:
+                return
+            rows = new.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+            schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in batch.schema)}"
+            # A version of this batch itself is left from an attempt that failed.
+            slots = current_slots(spark, self.path, before=batch_id)
+            if slots:
+                old = read_slots(spark, self.path, schema, {b: slot for b, slot in slots.items() if b in touched})
+                rows = rows.unionByName(old.select(*rows.columns))
+            merged = rows.groupBy("_bucket", *self.keys).agg(F.max_by(F.struct(*values), BATCH_COL).alias("_v")).select(
+                *self.keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.lit(batch_id).cast("long").alias(BATCH_COL),
+                F.when(F.col("_bucket").isin([b for b, slot in slots.items() if slot == 0]), 1).otherwise(0).alias("_slot"), "_bucket")
+            merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "_slot", "_bucket").parquet(self.path)
+        finally:
+            new.unpersist()
+
+
+def current_slots(spark: SparkSession, path: str, before: int | None = None) -> dict[int, int]:
+    """The slot of each bucket's latest version, or of its latest one before a batch. Reads one column of one value per file."""
+    try:
+        versions = spark.read.schema(f"{BATCH_COL} long, _slot int, _bucket int").parquet(path)
+    except AnalysisException:  # nothing stored yet
+        return {}
+    if before is not None:
+        versions = versions.filter(F.col(BATCH_COL) < before)
+    return {r["_bucket"]: r["_slot"] for r in versions.groupBy("_bucket").agg(F.max_by("_slot", BATCH_COL).alias("_slot")).collect()}
+
+
+def read_slots(spark: SparkSession, path: str, schema: str, slots: Mapping[int, int]) -> DataFrame:
+    """The rows of the given versions; Spark skips all other folders."""
+    current = F.lit(False)
+    for slot in (0, 1):
+        current = current | ((F.col("_slot") == slot) & F.col("_bucket").isin([b for b, own in slots.items() if own == slot]))
+    return spark.read.schema(f"{schema}, {BATCH_COL} long, _slot int, _bucket int").parquet(path).filter(current)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Per key, the values written by the latest batch."""
-    r = spark.read
-    if schema is not None:
-        r = r.schema(f"{schema}, {BATCH_COL} long")
-    df = r.parquet(path)
-    values = [c for c in df.columns if c not in keys and c != BATCH_COL]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The current row of every key; no rows before the first batch."""
+    slots = current_slots(spark, path)
+    if not slots:
+        return spark.createDataFrame([], schema)
+    return read_slots(spark, path, schema, slots).drop(BATCH_COL, "_slot", "_bucket")
 
 
-def start_upsert(agg: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+def start_upsert(agg: DataFrame, keys: Sequence[str], out_dir: str, checkpoint_dir: str, available_now: bool = True,
                  name: str | None = None) -> StreamingQuery:
     """Run an aggregating stream in update mode into a :class:`KeyedUpsertSink`."""
-    w = agg.writeStream.outputMode("update").foreachBatch(KeyedUpsertSink(out_dir)).option(
+    w = agg.writeStream.outputMode("update").foreachBatch(KeyedUpsertSink(out_dir, keys)).option(
         "checkpointLocation", checkpoint_dir)
     if name:
         w = w.queryName(name)
@@ -88,7 +128,7 @@ def daily_hours_updates(schedule_rows: DataFrame) -> DataFrame:
 
 
 def read_daily_hours(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, out_dir, DAILY_HOURS_KEYS, DAILY_HOURS_SCHEMA)
+    return read_latest(spark, out_dir, DAILY_HOURS_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -115,7 +155,7 @@ def open_demand_updates(orders: DataFrame, attrs: DataFrame) -> DataFrame:
 
 
 def read_open_demand(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, out_dir, OPEN_DEMAND_KEYS, OPEN_DEMAND_SCHEMA)
+    return read_latest(spark, out_dir, OPEN_DEMAND_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -140,7 +180,7 @@ def inventory_position_updates(inventory: DataFrame, attrs: DataFrame, work_cent
 
 
 def read_inventory_positions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, out_dir, POSITION_KEYS, POSITION_SCHEMA)
+    return read_latest(spark, out_dir, POSITION_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -166,8 +206,8 @@ class CampaignSink:
     all others) the whole schedule is relabelled. A late row inside or next to a campaign
     therefore revises, splits or merges it.
 
-    Only the touched schedules' row and campaign folders are read (the join with the touched
-    keys is broadcast, and dynamic partition pruning skips the others). The schedules' new
+    Only the touched schedules' row and campaign folders are read where Spark broadcasts the touched
+    keys, which it decides by their size (dynamic partition pruning skips the others). The schedules' new
     campaign sets are staged under ``out/staging`` (reused by every batch) and then replace their partitions of
     ``out/campaigns``; other schedules keep theirs. A replayed batch rewrites the same folders,
     and it relabels a schedule whose partition was lost whole, so a restart from the checkpoint
@@ -210,15 +250,15 @@ class CampaignSink:
         if stored is None:
             bounds = new_pos.withColumn("_from", F.lit(None).cast(pos_type))
         else:
-            starts = stored.join(F.broadcast(new_pos), keys, "inner").filter(start < F.col("_new")).groupBy(
+            starts = stored.join(new_pos, keys, "inner").filter(start < F.col("_new")).groupBy(
                 *keys).agg(F.max(start).alias("_from"))
             bounds = new_pos.join(starts, keys, "left")
         (bounds.select(*keys, "_from", BATCH_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COL).parquet(f"{self.out}/touched"))
         # Read back through the batch filter: a filtered build side lets Spark prune the row and
         # campaign partitions of untouched schedules at run time.
-        touched = F.broadcast(self._read(spark, "touched", f"run string, work_center string, _from {pos_type}, "
-                                                           f"{BATCH_COL} long").filter(this_batch).drop(BATCH_COL))
+        touched = self._read(spark, "touched", f"run string, work_center string, _from {pos_type}, {BATCH_COL} long").filter(
+            this_batch).drop(BATCH_COL)
 
         redo_rows = stored_rows.drop(BATCH_COL).join(touched, keys, "inner").filter(
             F.col("_from").isNull() | (F.struct(F.col("sequence"), F.col("src_ord")) >= F.col("_from"))

@@ -83,7 +83,7 @@ def test_daily_hours_stream_equals_batch(spark, tmp_path, data_dir):
     s = t.schedule_bulk
     first, second = s.filter(F.col("src_ord") % 2 == 0), s.filter(F.col("src_ord") % 2 == 1)
     out = _run_in_two_parts(spark, tmp_path, first, second,
-                            lambda st, o, c: inc.start_upsert(inc.daily_hours_updates(st), o, c))
+                            lambda st, o, c: inc.start_upsert(inc.daily_hours_updates(st), inc.DAILY_HOURS_KEYS, o, c))
     got = {(r.run, r.work_center, r.starting_date): (round(r.hours, 6), r.pieces)
            for r in inc.read_daily_hours(spark, out).collect()}
     batch = {(r.run, r.work_center, r.starting_date): (round(r.hours, 6), r.pieces)
@@ -96,9 +96,27 @@ def test_open_demand_stream_counts_repeats(spark, tmp_path, data_dir):
     o = t.work_orders
     attrs = plan.item_attributes(t)
     out = _run_in_two_parts(spark, tmp_path, o, o.limit(50),
-                            lambda st, ot, c: inc.start_upsert(inc.open_demand_updates(st, attrs), ot, c))
+                            lambda st, ot, c: inc.start_upsert(inc.open_demand_updates(st, attrs), inc.OPEN_DEMAND_KEYS, ot, c))
     got = {(r.item_number, r.category_code): (r.orders, round(r.demand, 6)) for r in inc.read_open_demand(spark, out).collect()}
     both = o.unionByName(o.limit(50))
     batch = {(r.item_number, r.category_code): (r.orders, round(r.demand, 6))
              for r in inc.open_demand_updates(both, attrs).collect()}
     assert got == batch
+
+
+def test_sink_keeps_current_rows_in_a_fixed_number_of_folders(spark, tmp_path):
+    """Batches, one of them replayed and one after a write that stopped half way, against a dictionary."""
+    rnd, path, schema = random.Random(3), str(tmp_path / "t"), "k string, day int, total long"
+    sink, expected = inc.KeyedUpsertSink(path, ["k", "day"], buckets=4), {}
+    assert inc.read_latest(spark, path, schema).collect() == []
+    for batch_id in range(6):
+        rows = {(rnd.choice(["a", "b", None]), rnd.randrange(6)): rnd.randrange(100) for _ in range(0 if batch_id == 2 else 5)}
+        batch = spark.createDataFrame([(*key, total) for key, total in rows.items()], schema)
+        if batch_id == 4:
+            sink(batch.withColumn("total", F.col("total") - 1000).limit(2), batch_id)
+        for _ in range(2 if batch_id in (1, 5) else 1):
+            sink(batch, batch_id)
+        expected |= rows
+        found = inc.read_latest(spark, path, schema).collect()
+        assert len(found) == len(expected) and {(r.k, r.day): r.total for r in found} == expected
+    assert len(list((tmp_path / "t").glob("_slot=*/_bucket=*"))) <= 8
