@@ -471,9 +471,9 @@ def _accepted_component_pounds(chk: DemandCheck) -> DataFrame:
     )
 
 
-def component_demand_by_week(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG) -> DataFrame:
+def component_demand_by_week(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, chk: DemandCheck | None = None) -> DataFrame:
     """Pounds of each intermediate needed per facility and raw-material week."""
-    df = _accepted_component_pounds(DemandCheck(t, cfg))
+    df = _accepted_component_pounds(chk or DemandCheck(t, cfg))
     return df.groupBy("component_formula", "facility", week_start("raw_material_date").alias("week_start")).agg(
         F.coalesce(F.sum("pounds"), F.lit(0.0)).alias("pounds"),
         F.count_distinct("work_order").alias("orders"),

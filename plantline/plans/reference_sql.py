@@ -866,3 +866,37 @@ needed AS (
 SELECT *, hours / (168.0 * lines) AS load FROM needed"""
 
 REFERENCE_SQL["rough_cut_capacity"] = ROUGH_CUT_CAPACITY_SQL
+
+DEMAND_BLOCKERS_SQL = f"""{_DEMAND_WITH},
+o AS (SELECT row_number() OVER () AS n, work_order_number, item_number, work_center, pounds FROM elig WHERE pounds > 0),
+b AS (
+  SELECT n, 'recipe' AS kind, item_number AS item, NULL AS plant FROM o WHERE item_number NOT IN (SELECT finished_good FROM recipes)
+  UNION SELECT n, 'extrusion rate', component_formula, NULL FROM o JOIN recipes r ON r.finished_good = o.item_number
+    WHERE component_formula NOT IN (SELECT component_formula FROM extrusion)
+  UNION SELECT n, 'work center', work_center, NULL FROM o
+    WHERE NOT EXISTS (SELECT 1 FROM work_centers w WHERE w.work_center = o.work_center)
+  UNION SELECT n, 'packing rate', item_number, model_plant FROM o JOIN work_centers w USING (work_center)
+    WHERE NOT EXISTS (SELECT 1 FROM packing p WHERE p.finished_good = o.item_number AND p.plant = w.model_plant)),
+c AS (SELECT *, count(*) OVER (PARTITION BY n) AS blockers FROM b)
+SELECT kind, item, plant, count(DISTINCT work_order_number) AS orders, sum(pounds) AS blocked_pounds,
+  coalesce(sum(pounds) FILTER (WHERE blockers = 1), 0.0) AS freed_pounds
+FROM c JOIN o USING (n) GROUP BY kind, item, plant"""
+
+ORDERS_READY_TO_PACK_SQL = f"""{_POS_WITH},
+needs AS (
+  SELECT a.work_order, a.finished_good, a.facility, r.component_formula, sum(a.demand_pounds * r.blend_percentage) AS pounds
+  FROM accepted a JOIN recipes r USING (finished_good) WHERE r.blend_percentage IS NOT NULL GROUP BY ALL),
+due AS (SELECT work_order, finished_good, facility, min(due_date) AS due_date FROM accepted GROUP BY ALL),
+served AS (
+  SELECT n.*, d.due_date, coalesce(b.quantity, 0.0) - (sum(pounds) OVER (
+    PARTITION BY n.component_formula, n.facility ORDER BY d.due_date NULLS LAST, n.work_order, n.finished_good) - pounds) AS remaining
+  FROM needs n JOIN due d USING (work_order, finished_good, facility)
+  LEFT JOIN bulk b ON b.component_formula = n.component_formula AND b.facility = n.facility),
+s AS (SELECT *, pounds - least(pounds, greatest(remaining, 0.0)) AS short FROM served)
+SELECT work_order, finished_good, facility, any_value(due_date) AS due_date, sum(pounds) AS pounds, sum(short) AS short_pounds,
+  sum(short) <= 0.01 AS ready,
+  CASE WHEN sum(short) > 0.01 THEN first(component_formula ORDER BY round(short, 6) DESC, component_formula) END AS short_component
+FROM s GROUP BY work_order, finished_good, facility"""
+
+REFERENCE_SQL["demand_blockers"] = DEMAND_BLOCKERS_SQL
+REFERENCE_SQL["orders_ready_to_pack"] = ORDERS_READY_TO_PACK_SQL
