@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantline.config import DEFAULT_CONFIG, PlanningConfig
 from plantline.functions.exprs import text_date
+from plantline.operators.ordered import collapse_runs
 from plantline.plans.planning import open_work_orders
 from plantline.plans.reporting import at_hour
 from plantline.tables import Tables
 
+#: Sums of pounds are exact, so that they do not depend on how the work is split.
+POUNDS = "decimal(28,6)"
+
 
 def late_packing_orders(t: Tables) -> DataFrame:
     """Per work order, when its last packing ends against its due date, and the pounds packed late.
@@ -50,6 +54,33 @@ def work_order_schedule_coverage(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG
         scheduled.alias("scheduled"), F.try_divide(scheduled, "demand").alias("coverage"), "first_day", "last_day")
 
 
+def schedule_run_scorecard(t: Tables) -> DataFrame:
+    """Whole schedule runs side by side: pounds made, packed, late and left over, and changeovers between items.
+
+    Placeholder items (``0``) make no pounds, but changing to or from one is a changeover. Packed pounds are late if packing ends on a day
+    after the due date. A run that only one of the schedules or the backlog names is listed too.
+    """
+    def pounds(c: str) -> Column:
+        return F.sum(F.col(c).cast(POUNDS))
+
+    made = t.schedule_bulk.filter("bulk_code != '0'").groupBy("run").agg(pounds("prod_att").alias("extruded_pounds"))
+    items = collapse_runs(t.schedule_bulk, ["run", "machine"], ["extruder_sequence", "src_ord"], "bulk_code")
+    changes = items.groupBy("run", "machine").agg((F.count("*") - 1).alias("n")).groupBy("run").agg(F.sum("n").alias("changeovers"))
+    packed = t.schedule_sku.withColumn("packed", F.when(F.col("sku") != "0", F.col("demand_attained_pounds"))).withColumn(
+        "late", F.when(text_date("ending_date") > text_date("original_due_date"), F.col("packed")))
+    packed = packed.groupBy("run").agg(
+        pounds("packed").alias("packed_pounds"), pounds("late").alias("late_pounds"),
+        F.sum(F.when(F.col("sku") != "0", F.col("production_demand_pounds")).cast(POUNDS)).alias("asked_pounds"))
+    left = t.unpacked_backlog.groupBy("run").agg(pounds("amount_unpacked").alias("backlog_pounds"))
+    runs = changes.join(made, "run", "left").join(packed, "run", "full").join(left, "run", "full")
+    names = ("extruded_pounds", "changeovers", "asked_pounds", "packed_pounds", "late_pounds", "backlog_pounds")
+    return runs.select("run", *[F.coalesce(c, F.lit(0)).cast("long" if c == "changeovers" else "double").alias(c) for c in names])
+
+
+def schedule_run_scorecard_at(spark: SparkSession, root: str) -> DataFrame:
+    return schedule_run_scorecard(Tables(spark, root))
+
+
 def late_packing_orders_at(spark: SparkSession, root: str) -> DataFrame:
     return late_packing_orders(Tables(spark, root))
 

@@ -900,3 +900,19 @@ FROM s GROUP BY work_order, finished_good, facility"""
 
 REFERENCE_SQL["demand_blockers"] = DEMAND_BLOCKERS_SQL
 REFERENCE_SQL["orders_ready_to_pack"] = ORDERS_READY_TO_PACK_SQL
+
+SCHEDULE_RUN_SCORECARD_SQL = f"""
+WITH runs AS (SELECT run FROM schedule_bulk UNION SELECT run FROM schedule_sku UNION SELECT run FROM unpacked_backlog),
+b AS (SELECT *, lag(bulk_code) OVER (PARTITION BY run, machine ORDER BY extruder_sequence, src_ord) AS before FROM schedule_bulk),
+extruded AS (
+  SELECT run, sum(prod_att) FILTER (WHERE bulk_code <> '0') AS pounds, count(*) FILTER (WHERE bulk_code <> before) AS changes FROM b GROUP BY run),
+packed AS (
+  SELECT run, sum(production_demand_pounds) AS asked, sum(demand_attained_pounds) AS pounds,
+    sum(demand_attained_pounds) FILTER (WHERE {_text_day('ending_date')} > {_text_day('original_due_date')}) AS late
+  FROM schedule_sku WHERE sku <> '0' GROUP BY run),
+backlog AS (SELECT run, sum(amount_unpacked) AS pounds FROM unpacked_backlog GROUP BY run)
+SELECT run, coalesce(e.pounds, 0.0) AS extruded_pounds, coalesce(e.changes, 0) AS changeovers, coalesce(p.asked, 0.0) AS asked_pounds,
+  coalesce(p.pounds, 0.0) AS packed_pounds, coalesce(p.late, 0.0) AS late_pounds, coalesce(u.pounds, 0.0) AS backlog_pounds
+FROM runs LEFT JOIN extruded e USING (run) LEFT JOIN packed p USING (run) LEFT JOIN backlog u USING (run)"""
+
+REFERENCE_SQL["schedule_run_scorecard"] = SCHEDULE_RUN_SCORECARD_SQL

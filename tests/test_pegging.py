@@ -11,7 +11,7 @@ from fractions import Fraction
 import pytest
 
 from plantline.operators.ordered import overlaps, running_total
-from plantline.plans.pegging import supply_pegging
+from plantline.plans.pegging import extruder_outage_impact, supply_pegging
 from plantline.plans.planning import blend_recipes
 from plantline.tables import Tables
 
@@ -96,3 +96,31 @@ def test_one_line_over_many_slices(spark, slices):
                 shared[line, i, units[line, False][unit]] += 1
     found = overlaps(placed, ["line"], "made", "end", "i", slices).collect()
     assert len(found) == len(shared) and {(r.line, r.left, r.right): r.length for r in found} == shared
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_outages_equal_a_walk_along_each_machine(spark, data_dir, folder):
+    t = Tables(spark, f"{data_dir}/{folder}")
+    machines, links = defaultdict(list), defaultdict(list)
+    for r in t.schedule_bulk.collect():
+        machines[r.run, r.machine].append((moment(r.starting, r.starting_hour), r.src_ord, moment(r.ending, r.ending_hour)))
+    for key, (pounds, hours) in plain_links(t).items():
+        links[key[2]].append((key[3:], pounds, hours))
+    expected = {}
+    for machine, rows in machines.items():
+        delay, before, late, packing, pounds_late, longest = 24.0, None, 0, set(), 0.0, 0.0
+        for start, src_ord, end in sorted(r for r in rows if r[0] and r[2] and r[2] >= r[0]):
+            if before:
+                delay = max(0.0, delay - max(0.0, (start - before).total_seconds() / 3600))
+            before = end
+            late += delay * 3600 > 0.5
+            for row, pounds, hours in links[src_ord] if delay * 3600 > 0.5 else ():
+                if hours is not None and (left := delay - max(hours, 0.0)) * 3600 > 0.5:
+                    packing.add(row)
+                    pounds_late += pounds
+                    longest = max(longest, left)
+        expected[machine] = (late, len(packing), pounds_late, longest)
+    found = {(r.run, r.machine): tuple(r)[2:] for r in extruder_outage_impact(t).collect()}
+    assert found.keys() == expected.keys() and any(own[1] for own in expected.values())
+    for machine, own in expected.items():
+        assert found[machine] == pytest.approx(own, abs=1e-3)
