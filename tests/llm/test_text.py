@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import itertools
 import os
@@ -215,8 +216,7 @@ def test_chain_marginals_match_enumeration():
         assert np.allclose(found[a:b], hot / total)
 
 
-@pytest.mark.parametrize("part_bytes", [100, 10**7])
-def test_benchmark_hits_match_brute_force(spark, docs, odd_docs, part_bytes):
+def test_benchmark_hits_match_brute_force(spark, docs, odd_docs):
     rng = random.Random(6)
     items = [(i, " ".join(f"w{rng.randrange(300)}" for _ in range(rng.choice([1, 4, 12, 13, 14, 40])))) for i in range(30)]
     items += [(99, None), (98, "..."), (97, items[0][1]), (None, "w1 w2 w3")]
@@ -227,9 +227,12 @@ def test_benchmark_hits_match_brute_force(spark, docs, odd_docs, part_bytes):
         at = rng.randrange(len(quoted))
         rows.append((i, ", ".join(words + quoted[at:] + quoted[:at])))
     benchmark = spark.createDataFrame([(*r, "clash") for r in items], "item_id long, text string, items string")
-    hits = decontamination.benchmark_hits(docs(rows), benchmark, part_bytes)
-    for r in hits.collect():
-        words = r.row.text.lower().replace(",", "").split()
+    rows.append((60, rows[3][1]))
+    hits = decontamination.benchmark_hits(docs(rows), benchmark).collect()
+    judged = {r.doc_id: r for r in decontamination.contamination(docs(rows), benchmark).collect()}
+    assert len(hits) == len(judged) == len(rows)
+    for r in hits:
+        words = dict(rows)[r.doc_id].lower().replace(",", "").split()
         hit, found = set(), set()
         for item, text in items:
             own = (text or "").replace(".", "").split()
@@ -238,11 +241,39 @@ def test_benchmark_hits_match_brute_force(spark, docs, odd_docs, part_bytes):
                 if own[k:k + n] == words[j:j + n]:
                     hit.update(range(j, j + n))
                     found.add(item)
-        assert (r.n_words, r.hit_words, r.items) == (len(words), sorted(hit), sorted(found))
+        assert (r.n_words, r.items or []) == (len(words), sorted(found))
+        assert {w for h in r.hits or () for w in range(h["at"], h["at"] + h.length)} == hit
+        assert (judged[r.doc_id].n_hit, judged[r.doc_id].contaminated) == (len(hit), bool(hit) and 20 * len(hit) >= len(words))
+    kept = {r.doc_id for r in decontamination.drop_contaminated(docs(rows), benchmark).collect()}
+    assert kept == {i for i, r in judged.items() if not r.contaminated}
     assert decontamination.drop_contaminated(odd_docs, benchmark).count() == odd_docs.count()
     assert decontamination.contamination(docs(rows), benchmark.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_contamination_of_a_folder(spark, data_dir):
+    """Against a plain search for the text of every window."""
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    windows = {}
+    for r in spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet").collect():
+        own = words(r.text)
+        for i in range(max(len(own) - 12, 1) if own else 0):
+            windows.setdefault(tuple(own[i:i + 13]), set()).add(r.item_id)
+    texts = {r.doc_id: words(r.text) for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()}
+    found = decontamination.contamination_at(spark, f"{data_dir}/sf0.001").collect()
+    assert len(found) == len(texts)
+    for r in found:
+        own, hit, items = texts[r.doc_id], set(), set()
+        for n in {len(w) for w in windows}:
+            for i in range(len(own) - n + 1):
+                if (found_in := windows.get(tuple(own[i:i + n]))):
+                    hit.update(range(i, i + n))
+                    items |= found_in
+        names = ",".join(sorted(map(str, items)))
+        assert tuple(r)[1:] == (len(own), len(hit), len(items), hashlib.sha256(names.encode()).hexdigest(), 20 * len(hit) >= len(own) and bool(hit))
+
+
 def test_shards_follow_the_mixture(docs, odd_docs):
     rows = [(i, f"text {i}", "big" if i % 3 else f"s{i % 7}") for i in range(1003)]
     found = sharding.interleaved_shards(docs(rows), 4).collect()
