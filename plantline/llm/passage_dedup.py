@@ -6,10 +6,12 @@ string is its 32-byte gram with the smallest hash. Equal strings have equal anch
 one anchor occurrence form a segment, and segments are sharded by their anchor.
 
 1. Segments are compared whole, by hash. Of equal ones, all but the earliest are repeats.
-2. Anchors that occur in different segments, as at the edges of shared passages, are contested. Their segments are
-   sent again with their bytes. Each task joins many of them into one text, builds its suffix array, and
-   compares every suffix with its neighbour in the array; suffixes that share 100 bytes form a run,
-   of which all but the earliest are repeats.
+2. Anchors that occur in different segments, as at the edges of shared passages, are contested. The earliest copy of each of
+   their segments is cut from its document and sent to the anchor's shard. Each task joins many segments into one
+   text, builds its suffix array and the common prefixes of neighbours in it; suffixes that share 100 bytes form
+   a run, of which all but the earliest are repeats.
+3. An anchor with more segments than one suffix array covers is split further: its strings are dealt by their own
+   hash, so equal ones still meet, and no task holds them all.
 
 Copies are thinned out in every batch before they are shuffled, so a passage in very many
 documents arrives once for each batch.
@@ -21,20 +23,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.llm import hashing
 from plantline.llm.storage import documents, stored
-from plantline.llm.suffix_array import suffix_array
+from plantline.llm.suffix_array import common_prefixes, suffix_array
 
 LENGTH = 100
 GRAM = 32
 _GRAMS = LENGTH - GRAM + 1
 _TAG_BITS, _OFFSET_BITS, _WIDTH_BITS = 24, 32, 7
 _LAST_ID = 2**63 - 1
-#: Text that one suffix array covers, unless a single anchor has more.
+#: Text that one suffix array covers, give or take one anchor's segments.
 SHARD_BYTES = 1 << 20
+#: Segments of one anchor that are compared in one suffix array at most.
+SHARD_SEGMENTS = SHARD_BYTES // LENGTH
 
 
 def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -62,9 +67,9 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams[anchor[new]].view(np.int64), content.view(np.int64), text[start], start, last - start
 
 
-def _segment_rows(batch: pa.RecordBatch) -> tuple[pa.Table, np.ndarray, list[tuple[np.ndarray, ...]]]:
-    """All segments of a batch of documents, which of them repeat an earlier one of the batch, and where their bytes are."""
-    rows, contents = [], []
+def _segment_rows(batch: pa.RecordBatch) -> tuple[pa.Table, np.ndarray]:
+    """All segments of a batch of documents, and which of them repeat an earlier one of the batch."""
+    rows = []
     ids = batch.column("doc_id").fill_null(_LAST_ID).to_numpy()
     tags = batch.column("tag").to_numpy().astype(np.int64)
     for first, data, bounds in hashing.blocks(batch.column("text"), SHARD_BYTES):
@@ -75,27 +80,43 @@ def _segment_rows(batch: pa.RecordBatch) -> tuple[pa.Table, np.ndarray, list[tup
             row = first + text
             place = (tags[row] << _OFFSET_BITS | (start - inner[text] + at)) << _WIDTH_BITS | width
             rows.append((anchor, content, ids[row], place))
-            contents.append((part, start, width))
     anchor, content, doc, place = (np.concatenate([r[i] for r in rows] or [np.zeros(0, np.int64)]) for i in range(4))
     order = np.lexsort((place, doc, content, anchor))
-    again = np.zeros(len(order), bool)
-    again[order[1:]] = (anchor[order[1:]] == anchor[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
-    return pa.table({"anchor": anchor, "segment": content, "doc_id": doc, "place": place}), again, contents
+    rows = np.stack([anchor, content, doc, place])[:, order]
+    again, same = _later(rows)
+    rows, again = rows[:, ~same], again[~same]
+    return pa.table(dict(zip(("anchor", "segment", "doc_id", "place"), rows, strict=True))), again
 
 
-def _spans(doc: np.ndarray, place: np.ndarray, start: np.ndarray | int, stop: np.ndarray) -> pa.RecordBatch:
-    """Repeated stretches of documents, from byte ``start`` of a segment to its byte ``stop``."""
+def _later(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which columns of sorted ``rows`` repeat the first with their key elsewhere, and which at the same place.
+
+    The last two rows are document and place, the others the key. A document that is given twice comes to the same place twice.
+    """
+    key, n = rows[:-2], rows.shape[1]
+    first = np.flatnonzero(np.append(True, (key[:, 1:] != key[:, :-1]).any(axis=0))[:n])
+    sizes = np.diff(np.append(first, n))
+    elsewhere = (rows[-2:] != np.repeat(rows[-2:, first], sizes, axis=1)).any(axis=0)
+    same = ~elsewhere
+    same[first] = False
+    return elsewhere, same
+
+
+def _spans(doc: np.ndarray, place: np.ndarray, start: np.ndarray | int, stop: np.ndarray,
+           anchor: np.ndarray | None = None) -> pa.RecordBatch:
+    """Stretches of documents, from byte ``start`` of a segment to its byte ``stop``; repeated ones have no ``anchor``."""
     offset = place >> _WIDTH_BITS & (1 << _OFFSET_BITS) - 1
     tag = (place >> _OFFSET_BITS + _WIDTH_BITS).astype(np.int32)
     return pa.RecordBatch.from_pydict({
-        "doc_id": doc, "tag": tag, "start": offset + start, "stop": offset + stop, "anchor": pa.nulls(len(doc), pa.int64())})
+        "doc_id": doc, "tag": tag, "start": offset + start, "stop": offset + stop,
+        "anchor": pa.nulls(len(doc), pa.int64()) if anchor is None else anchor})
 
 
 def _whole_segments(docs: DataFrame) -> DataFrame:
-    """Repeated segments as spans, and contested anchors (rows with nothing but ``anchor``)."""
+    """Repeated segments, and with their ``anchor`` the earliest copies of all segments of contested anchors."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches, 8 * SHARD_BYTES):
-            table, again, _ = _segment_rows(batch)
+            table, again = _segment_rows(batch)
             # What is known to repeat only passes through: a negative place, spread over all tasks.
             place = table["place"].to_numpy()
             anchor = np.where(again, hashing.mix(place.view(np.uint64)).view(np.int64), table["anchor"].to_numpy())
@@ -103,39 +124,32 @@ def _whole_segments(docs: DataFrame) -> DataFrame:
                 3, "place", pa.array(np.where(again, ~place, place))).to_batches()
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        # The last segment seen first: anchor, segment, document, place. It is contested if the next one has its anchor.
+        last, sent = np.zeros((4, 0), np.int64), False
         for batch in batches:
-            if len(batch) == 0:
-                continue
             anchor, segment, doc, place = (batch.column(i).to_numpy() for i in range(4))
-            before = last or (anchor[0] ^ 1, 0)
-            same_anchor = anchor == np.append(before[0], anchor[:-1])
-            same = same_anchor & (segment == np.append(before[1], segment[:-1]))
-            last = (anchor[-1], segment[-1])
-            again = same | (place < 0)
-            own = np.where(place < 0, ~place, place)[again]
-            yield _spans(doc[again], own, 0, LENGTH + (own & (1 << _WIDTH_BITS) - 1))
-            contested = anchor[same_anchor & ~same & (place >= 0)]
-            none = pa.nulls(len(contested), pa.int64())
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": none, "tag": none.cast(pa.int32()), "start": none, "stop": none, "anchor": contested})
+            known = place < 0
+            yield _spans(doc[known], ~place[known], 0, LENGTH + (~place[known] & (1 << _WIDTH_BITS) - 1))
+            rows = np.concatenate([last, np.stack([anchor, segment, doc, place])[:, ~known]], axis=1)
+            if rows.shape[1] == 0:
+                continue
+            again, same = _later(rows)
+            doc, place = rows[2:, again]
+            yield _spans(doc, place, 0, LENGTH + (place & (1 << _WIDTH_BITS) - 1))
+            rows = rows[:, ~again & ~same]
+            equal = rows[0, 1:] == rows[0, :-1]
+            contested = np.append(False, equal) | np.append(equal, False)
+            ends_sent = contested[-1] or (sent and len(contested) == 1)
+            contested[0] &= not sent
+            anchor, _, doc, place = rows[:, contested]
+            yield _spans(doc, place, 0, LENGTH + (place & (1 << _WIDTH_BITS) - 1), anchor)
+            last, sent = rows[:, -1:], ends_sent
 
     rows = docs.mapInArrow(cut, "anchor long, segment long, doc_id long, place long")
     return rows.repartition("anchor").sortWithinPartitions("anchor", "segment", "doc_id", "place").mapInArrow(
         match, "doc_id long, tag int, start long, stop long, anchor long")
 
 
-def _anchor_filter(anchors: DataFrame, most_bits: int = 28) -> np.ndarray:
-    """A table of bits with one set for each anchor. Its size is bounded; fuller tables only let more pass."""
-    bits = min(most_bits, max(16, (32 * anchors.count()).bit_length()))
-    # Anchors are the smallest of many hashes, so only their low bits are even.
-    words = anchors.groupBy(F.expr(f"shiftright(anchor & {(1 << bits) - 1}L, 5)").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(anchor & 31 as int))")).alias("bits")).toArrow()
-    out = np.zeros(1 << bits - 5, np.uint32)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    return out
-
-
 def repeats_in_shard(texts: list[np.ndarray] | np.ndarray, sizes: np.ndarray, when: np.ndarray) -> np.ndarray:
     """Which positions start a string of ``LENGTH`` bytes that another position starts earlier.
 
@@ -151,92 +165,112 @@ def repeats_in_shard(texts: list[np.ndarray] | np.ndarray, sizes: np.ndarray, wh
     starts = np.zeros(len(symbols), bool)
     starts[where] = np.arange(len(texts)) + LENGTH <= np.repeat(ends, sizes)
     order = suffix_array(symbols)
-    order = order[starts[order]]
-    # Common prefixes are compared in text order: does each suffix share enough with the one before it in the array?
-    before = np.full(len(symbols), -1)
-    before[order[1:]] = order[:-1]
-    content = np.zeros(len(symbols), np.uint64)
-    at = np.flatnonzero(starts)
-    content[at] = hashing.hash_symbols(symbols, at, at + LENGTH)
-    shares = (before >= 0) & (content == content[before])
-    run = np.flatnonzero(~shares[order])
+    run = np.flatnonzero(common_prefixes(symbols, order)[order] < LENGTH)
     position = np.full(len(symbols), np.iinfo(np.int64).max)
     position[where] = when
     out = np.zeros(len(symbols), bool)
-    if len(order):
-        earliest = np.minimum.reduceat(position[order], run)
-        out[order] = position[order] > np.repeat(earliest, np.diff(np.append(run, len(order))))
-    return out[where]
-
-
-def _contested_segments(docs: DataFrame, anchors: np.ndarray) -> DataFrame:
+    earliest = np.minimum.reduceat(position[order], run)
+    out[order] = position[order] > np.repeat(earliest, np.diff(np.append(run, len(order))))
+    return (out & starts)[where]
+
+
+def _cut_segments(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The bytes of wanted segments. Those of split anchors become single strings, keyed by their hash instead."""
+    data, bounds = hashing.text_bytes(batch.column("text"))
+    lists = batch.column("segments")
+    row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+    anchor, start, stop, split = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(4))
+    doc, tag = batch.column("_id").to_numpy()[row], batch.column("_tag").to_numpy().astype(np.int64)[row]
+    part = np.cumsum(stop - start) // SHARD_BYTES
+    for own in np.split(np.arange(len(row)), np.flatnonzero(np.diff(part)) + 1):
+        for one in (own[~split[own]], own[split[own]]):
+            if len(one) == 0:
+                continue
+            sizes = (stop - start)[one]
+            ends = np.cumsum(sizes)
+            inside = np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)
+            picked = data[np.repeat((bounds[row] + start)[one], sizes) + inside]
+            place = (tag[one] << _OFFSET_BITS | start[one]) << _WIDTH_BITS
+            if not split[one[0]]:
+                content = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(one), [None, pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(picked)])
+                yield pa.RecordBatch.from_pydict({
+                    "anchor": anchor[one], "doc_id": doc[one], "place": place, "content": content.cast(pa.binary())})
+                continue
+            at = np.flatnonzero(inside + LENGTH <= np.repeat(sizes, sizes))
+            owner = np.searchsorted(ends, at, "right")
+            string = hashing.hash_symbols(picked, at, at + LENGTH).view(np.int64)
+            place, owner = place[owner] + (inside[at] << _WIDTH_BITS), doc[one][owner]
+            rows = np.stack([string, owner, place])[:, np.lexsort((place, owner, string))]
+            again, same = _later(rows)
+            (string, owner, place), again = rows[:, ~same], again[~same]
+            # What is known to repeat only passes through, spread over all tasks.
+            yield pa.RecordBatch.from_pydict({
+                "anchor": np.where(again, hashing.mix(place.view(np.uint64)).view(np.int64), string), "doc_id": owner,
+                "place": np.where(again, ~place, place), "content": pa.nulls(len(place), pa.binary())})
+
+
+def _compare_segments(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Spans of repeated strings in the segments of one shard, which are in the order of their anchors and places."""
+    anchor, doc, place = (table[name].to_numpy() for name in ("anchor", "doc_id", "place"))
+    new = np.append(True, (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1]) | (place[1:] != place[:-1]))
+    table, doc, place = table.filter(pa.array(new)), doc[new], place[new]  # repeated rows sent theirs twice
+    texts, bounds = hashing.binary_bytes(table["content"])
+    sizes = np.diff(bounds)
+    tag, offset = place >> _OFFSET_BITS + _WIDTH_BITS, place >> _WIDTH_BITS & (1 << _OFFSET_BITS) - 1
+    order = np.lexsort((tag, doc))
+    rank = np.zeros(len(doc), np.int64)
+    rank[order] = np.cumsum(np.append(False, (doc[order[1:]] != doc[order[:-1]]) | (tag[order[1:]] != tag[order[:-1]])))
+    inside = np.arange(len(texts)) - np.repeat(bounds[:-1], sizes)
+    when = np.repeat(rank << _OFFSET_BITS | offset, sizes) + inside
+    again = np.flatnonzero(repeats_in_shard(texts, sizes, when))
+    if len(again):
+        owner = np.searchsorted(bounds, again, "right") - 1
+        first = np.append(True, (again[1:] != again[:-1] + 1) | (owner[1:] != owner[:-1]))
+        start, stop = again[first], again[np.append(first[1:], True)]
+        yield _spans(doc[owner[first]], place[owner[first]], inside[start], inside[stop] + LENGTH)
+
+
+def _contested_segments(docs: DataFrame, found: DataFrame, most: int) -> DataFrame:
     """Spans of repeated strings in the segments of contested anchors."""
-    shared = docs.sparkSession.sparkContext.broadcast(anchors)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mask = len(shared.value) * 32 - 1
         for batch in hashing.slices(batches, 8 * SHARD_BYTES):
-            table, again, parts = _segment_rows(batch)
-            place = table["anchor"].to_numpy() & mask
-            wanted = ~again & (shared.value[place >> 5] >> (place & 31).astype(np.uint32) & 1).astype(bool)
-            found, at = [], 0
-            for data, start, width in parts:
-                own = np.flatnonzero(wanted[at:at + len(start)])
-                at += len(start)
-                sizes = width[own] + LENGTH
-                ends = np.cumsum(sizes)
-                if len(own):
-                    picked = data[np.repeat(start[own] - (ends - sizes), sizes) + np.arange(ends[-1])]
-                    found.append(pa.LargeBinaryArray.from_buffers(
-                        pa.large_binary(), len(own), [None, pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(picked)]).cast(pa.binary()))
-            chunk = pa.chunked_array(found, pa.binary())
-            yield from table.filter(pa.array(wanted)).append_column("content", chunk).combine_chunks().to_batches()
-
-    def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        rest = None
+            yield from _cut_segments(batch)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest, last = None, np.zeros((3, 0), np.int64)
         for batch in batches:
-            table = pa.Table.from_batches([batch])
+            single = batch.column("content").is_null()
+            rows = np.stack([batch.column(i).to_numpy() for i in range(3)])[:, single.to_numpy(zero_copy_only=False)]
+            if rows.shape[1]:
+                known = rows[2] < 0
+                yield _spans(rows[1, known], ~rows[2, known], 0, np.full(known.sum(), LENGTH))
+                rows = np.concatenate([last, rows[:, ~known]], axis=1)
+                again, same = _later(rows)
+                yield _spans(rows[1, again], rows[2, again], 0, np.full(again.sum(), LENGTH))
+                last = rows[:, ~again & ~same][:, -1:]
+            table = pa.Table.from_batches([batch]).filter(pc.invert(single))
             rest = table if rest is None else pa.concat_tables([rest, table])
             if rest["content"].nbytes >= SHARD_BYTES:
                 anchor = rest["anchor"].to_numpy()
                 end = int(np.searchsorted(anchor, anchor[-1]))
                 if end:
-                    yield rest[:end]
+                    yield from _compare_segments(rest[:end])
                     rest = rest[end:]
-        if rest is not None:
-            yield rest
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_anchors(batches):
-            anchor, segment = table["anchor"].to_numpy(), table["segment"].to_numpy()
-            new = np.append(True, (anchor[1:] != anchor[:-1]) | (segment[1:] != segment[:-1]))[:len(anchor)]
-            _, group, kinds = np.unique(anchor[new], return_inverse=True, return_counts=True)
-            table = table.filter(pa.array(new)).filter(pa.array(kinds[group] > 1))
-            if len(table) == 0:
-                continue
-            doc, place = table["doc_id"].to_numpy(), table["place"].to_numpy()
-            texts, bounds = hashing.binary_bytes(table["content"])
-            sizes = np.diff(bounds)
-            tag, offset = place >> _OFFSET_BITS + _WIDTH_BITS, place >> _WIDTH_BITS & (1 << _OFFSET_BITS) - 1
-            order = np.lexsort((tag, doc))
-            rank = np.zeros(len(doc), np.int64)
-            rank[order] = np.cumsum(np.append(False, (doc[order[1:]] != doc[order[:-1]]) | (tag[order[1:]] != tag[order[:-1]])))
-            inside = np.arange(len(texts)) - np.repeat(bounds[:-1], sizes)
-            when = np.repeat(rank << _OFFSET_BITS | offset, sizes) + inside
-            again = np.flatnonzero(repeats_in_shard(texts, sizes, when))
-            if len(again) == 0:
-                continue
-            owner = np.searchsorted(bounds, again, "right") - 1
-            first = np.append(True, (again[1:] != again[:-1] + 1) | (owner[1:] != owner[:-1]))
-            start, stop = again[first], again[np.append(first[1:], True)]
-            yield _spans(doc[owner[first]], place[owner[first]], inside[start], inside[stop] + LENGTH)
-
-    rows = docs.mapInArrow(cut, "anchor long, segment long, doc_id long, place long, content binary")
-    return rows.repartition("anchor").sortWithinPartitions("anchor", "segment", "doc_id", "place").mapInArrow(
+        if rest is not None and len(rest):
+            yield from _compare_segments(rest)
+
+    segments = found.filter("anchor is not null")
+    crowded = segments.groupBy("anchor").count().filter(F.col("count") > most).select("anchor", F.lit(True).alias("split"))
+    wanted = segments.join(crowded, "anchor", "left").groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).agg(
+        F.collect_list(F.struct("anchor", "start", "stop", F.coalesce("split", F.lit(False)).alias("split"))).alias("segments"))
+    texts = docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("_id"), F.col("tag").alias("_tag"), "text")
+    rows = texts.join(wanted, ["_id", "_tag"]).mapInArrow(cut, "anchor long, doc_id long, place long, content binary")
+    return rows.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "place").mapInArrow(
         compare, "doc_id long, tag int, start long, stop long, anchor long")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, shard_segments: int = SHARD_SEGMENTS) -> DataFrame:
     """Remove every byte inside a string of 100 UTF-8 bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further ahead in the same document. Strings do not
@@ -246,12 +280,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have nothing to remove. A null id comes after all others. Rows that repeat
     both id and text count as one document and are treated alike. An empty table gives an empty result.
+
+    ``shard_segments`` bounds the segments of one anchor that meet in one suffix array; the result doesn't depend on it.
     """
     tag = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << _TAG_BITS) - 1)).cast("int")
     tagged = docs.select("doc_id", "text", tag.alias("tag"))
     found = stored(_whole_segments(tagged), "segments")
-    anchors = found.filter("anchor is not null").select("anchor").distinct()
-    again = _contested_segments(tagged, _anchor_filter(anchors))
+    again = _contested_segments(tagged, found, shard_segments)
     spans = found.filter("anchor is null").unionByName(again).groupBy(
         F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 

@@ -1,4 +1,4 @@
-"""Suffix arrays of many short texts by induced sorting.
+"""Suffix arrays by induced sorting, and the common prefixes of neighbours in them.
 
 A suffix is smaller or larger than the one after it. Leftmost smaller ones, where the kind changes,
 cut the text into substrings. These are sorted and named, their order is settled by doubling the
@@ -13,9 +13,6 @@ import numpy as np
 
 from plantline.llm import hashing
 
-#: Suffixes that agree in so many substrings, of two symbols at least each, need no further order.
-ENOUGH = 128
-
 
 class _Buckets:
     """Suffixes waiting in each bucket, in the order in which they came."""
@@ -78,10 +75,7 @@ def _induce(symbols: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, coun
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The suffixes of ``symbols`` in order. The last symbol must be 0 and the only one.
-
-    Suffixes that agree in their first ``ENOUGH`` substrings are in no particular order.
-    """
+    """The suffixes of ``symbols`` in order. The last symbol must be 0 and the only one."""
     n, count = len(symbols), int(symbols.max()) + 1
     if n == 1:
         return np.zeros(1, np.int64)
@@ -102,10 +96,37 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     names = np.zeros(len(leftmost), np.int64)
     names[number[order]] = np.cumsum(np.append(True, pieces[1:] != pieces[:-1]))
     width = 1
-    while width < ENOUGH and names.max() < len(names):
+    while names.max() < len(names):
         ahead = np.zeros(len(names), np.int64)
         ahead[:-width] = names[width:]
         _, names = np.unique(names * (len(names) + 1) + ahead, return_inverse=True)
         names += 1
         width *= 2
-    return _induce(symbols, smaller, leftmost[np.argsort(names, kind="stable")], count)
+    return _induce(symbols, smaller, leftmost[np.argsort(names)], count)
+
+
+def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """How many symbols each suffix shares with the one before it in ``order``, by position in the text.
+
+    Symbols must be below 512. If the symbols ahead of two neighbours are equal too, the suffixes from there on are neighbours
+    that share one symbol more. So only the others are compared, and the rest is counted down from them.
+    """
+    n = len(symbols)
+    before = np.full(n, -1)
+    before[order[1:]] = order[:-1]
+    follows = np.zeros(n, bool)
+    follows[1:] = (before[1:] > 0) & (symbols[:-1] == symbols[before[1:] - 1])
+    padded = np.append(symbols, np.zeros(6, symbols.dtype)).astype(np.int64)
+    sevens = sum(padded[i:n + i] << 9 * i for i in range(7))  # seven symbols are compared at once
+    shared = np.zeros(n, np.int64)
+    open_ = np.flatnonzero(~follows & (before >= 0))
+    ahead = 0
+    while len(open_):
+        differ = sevens[open_ + ahead] ^ sevens[before[open_] + ahead]
+        done = differ != 0
+        lowest = differ[done] & -differ[done]
+        shared[open_[done]] = ahead + np.log2(lowest.astype(float)).astype(np.int64) // 9
+        open_ = open_[~done]
+        ahead += 7
+    source = np.maximum.accumulate(np.where(follows, 0, np.arange(n)))
+    return shared[source] - (np.arange(n) - source)

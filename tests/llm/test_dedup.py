@@ -10,7 +10,7 @@ import pytest
 
 from plantline.llm import exact_dedup, near_dedup, passage_dedup
 from plantline.llm.components import components
-from plantline.llm.suffix_array import suffix_array
+from plantline.llm.suffix_array import common_prefixes, suffix_array
 
 
 def texts_with_edits(seed: int, families: int, copies: int, length: int) -> list[str]:
@@ -117,12 +117,16 @@ def test_suffix_array(symbols):
     rng = np.random.default_rng(symbols)
     for n in (1, 2, 5, 50, 200):
         text = np.append(rng.integers(1, symbols + 1, n), 0)
-        assert suffix_array(text).tolist() == sorted(range(n + 1), key=lambda i: text[i:].tolist())
+        order = suffix_array(text)
+        assert order.tolist() == sorted(range(n + 1), key=lambda i: text[i:].tolist())
+        shared = common_prefixes(text, order)
+        for a, b in zip(order[:-1].tolist(), order[1:].tolist(), strict=True):
+            assert shared[b] == next(i for i in range(n + 1) if text[a + i] != text[b + i])
 
 
 def removed_by_force(rows: list[tuple[int, str]]) -> dict[int, tuple[int, bytes]]:
     seen, out = set(), {}
-    for i, text in sorted(rows):
+    for i, text in sorted(set(rows), key=lambda row: row[0]):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for k in range(len(data) - 99):
@@ -133,7 +137,8 @@ def removed_by_force(rows: list[tuple[int, str]]) -> dict[int, tuple[int, bytes]
     return out
 
 
-def test_passages_match_brute_force(docs):
+@pytest.mark.parametrize("shard_segments", [0, 3, passage_dedup.SHARD_SEGMENTS])
+def test_passages_match_brute_force(docs, shard_segments):
     rng = random.Random(5)
 
     def noise(n: int) -> str:
@@ -142,9 +147,9 @@ def test_passages_match_brute_force(docs):
     shared = [noise(n) for n in (99, 100, 101, 250, 700)]
     rows = [(i, noise(rng.randrange(0, 300)) + rng.choice(shared) + noise(rng.randrange(0, 80)) + rng.choice(shared))
             for i in range(80)]
-    rows += [(100, "ab" * 400), (101, "b" + "ab" * 300), (102, "z" * 99), (103, "z" * 500), (104, None), (105, ""), (106, rows[3][1])]
+    rows += [(100, "ab" * 400), (101, "b" + "ab" * 300), (102, "z" * 99), (103, "z" * 500), (104, None), (105, ""), (106, rows[3][1]), rows[0], rows[9]]
     rng.shuffle(rows)
-    found = {r.row.doc_id: (len(r.spans), bytes(r.kept)) for r in passage_dedup.remove_repeats(docs(rows)).collect()}
+    found = {r.row.doc_id: (len(r.spans), bytes(r.kept)) for r in passage_dedup.remove_repeats(docs(rows), shard_segments).collect()}
     assert found == removed_by_force(rows)
 
 
