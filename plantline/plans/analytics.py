@@ -78,32 +78,35 @@ def attainment_features(t: Tables) -> DataFrame:
 def attainment_model(t: Tables, test_fraction: float = 0.2, optimism: float = 0.95, seed: int = 7) -> DataFrame:
     """Learn attained extrusion pounds from planned pounds, machine, item and run hours.
 
-    A linear model on planned pounds, hours and one-hot machine and item (with their products
-    with planned pounds, so each machine and item gets its own attainment ratio) is fitted with
-    Spark ML on a hash-chosen training share of the rows. Every row is scored. A row is flagged
-    ``optimistic`` when the model expects less than ``optimism`` times the planned pounds.
+    Each item and machine has an attainment ratio, its attained pounds over its planned pounds. Rare ones lean towards the
+    ratio of all rows, and a training row's own pounds don't count towards its ratios. A linear model on planned
+    pounds, hours and the pounds that either ratio leads to expect is fitted with Spark ML on a hash-chosen training share
+    of the rows. Every row is scored. A row is flagged ``optimistic`` when the model expects less than
+    ``optimism`` times the planned pounds.
     ``split`` tells training rows from the held-out rows used to measure accuracy.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
     df = attainment_features(t).fillna({"hours": 0.0})
     bucket = F.pmod(F.xxhash64(F.col("src_ord"), F.lit(seed)), F.lit(1000)) / 1000.0
     df = df.withColumn("split", F.when(bucket < test_fraction, F.lit("test")).otherwise(F.lit("train")))
-    usable = F.col("planned").isNotNull() & F.col("attained").isNotNull()
+    learned = F.col("planned").isNotNull() & F.col("attained").isNotNull() & (F.col("split") == "train")
+    train = df.filter(learned)
+    typical, overall = train.agg(F.avg("planned"), F.try_divide(F.sum("attained"), F.sum("planned"))).first()
+    typical, overall = typical or 1.0, 1.0 if overall is None else overall
+    for key in ("machine", "item_number"):
+        sums = train.groupBy(key).agg(F.sum("attained").alias("_attained"), F.sum("planned").alias("_planned"))
+        others = [F.coalesce(F.col(f"_{c}") - F.when(learned, F.col(c)).otherwise(0.0), F.lit(0.0)) for c in ("attained", "planned")]
+        ratio = F.try_divide(others[0] + typical * overall, others[1] + typical)
+        df = df.join(sums, key, "left").withColumn(
+            f"_by_{key}", F.col("planned") * F.coalesce(ratio, F.lit(overall))).drop("_attained", "_planned")
     stages = [
-        StringIndexer(inputCols=["machine", "item_number"], outputCols=["_mi", "_ii"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_mi", "_ii"], outputCols=["_mv", "_iv"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["planned"], outputCol="_pv"),
-        Interaction(inputCols=["_mv", "_pv"], outputCol="_mp"),
-        Interaction(inputCols=["_iv", "_pv"], outputCol="_ip"),
-        VectorAssembler(inputCols=["planned", "hours", "_mv", "_iv", "_mp", "_ip"], outputCol="features",
-                        handleInvalid="keep"),
-        LinearRegression(featuresCol="features", labelCol="attained", predictionCol="predicted",
-                         regParam=1e-3, elasticNetParam=0.0),
+        VectorAssembler(inputCols=["planned", "hours", "_by_machine", "_by_item_number"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="attained", predictionCol="predicted", regParam=1e-3),
     ]
-    model = Pipeline(stages=stages).fit(df.filter(usable & (F.col("split") == "train")))
+    model = Pipeline(stages=stages).fit(df.filter(learned))
     scored = model.transform(df.filter(F.col("planned").isNotNull()))
     return scored.select(
         "src_ord", "run", "machine", "item_number", "planned", "hours", "attained", "predicted",

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import defaultdict
 
 from compare import duck_connection
 from pyspark.sql import functions as F
@@ -165,3 +166,16 @@ def test_attainment_model_beats_planned_on_held_out_rows(spark, data_dir):
     assert stats.n > 100
     assert math.isfinite(stats.mse_model) and stats.mse_model < stats.mse_planned
     assert scored.count() == Tables(spark, f"{data_dir}/sf0.01").schedule_bulk.filter("prod_planned is not null").count()
+
+
+def test_campaign_size_quantiles_are_near_their_ranks(spark, data_dir):
+    sizes = defaultdict(list)
+    for r in reporting.campaigns_at(spark, f"{data_dir}/sf0.01").filter("item_number <> '0'").collect():
+        sizes[r.item_number].append(r.production)
+    found = reporting.approx_campaign_size_quantiles_at(spark, f"{data_dir}/sf0.01").collect()
+    assert {r.item_number: r.campaigns for r in found} == {item: len(values) for item, values in sizes.items()}
+    for r in found:
+        values = sorted(v for v in sizes[r.item_number] if v is not None)
+        for value, share in ((r.p50, 0.5), (r.p90, 0.9)):
+            ranks = [i for i, v in enumerate(values, 1) if v == value]
+            assert ranks and min(abs(i - share * len(values)) for i in ranks) <= 0.01 * len(values) + 1
