@@ -191,8 +191,14 @@ def held_out() -> Column:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The documents that score at least ``threshold``, with all their columns."""
-    return score(docs, train(docs, labels, ~held_out())).filter(F.col("score") >= threshold).select("row.*")
+    """The documents that score at least ``threshold``, with all their columns.
+
+    Without any labelled document nothing is known against a text, so all documents stay.
+    """
+    model = train(docs, labels, ~held_out())
+    if len(model.labels) == 0:
+        return docs
+    return score(docs, model).filter(F.col("score") >= threshold).select("row.*")
 
 
 def quality_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,3 +20,10 @@ def test_each_stage_drops_its_documents(spark, docs, tmp_path):
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(found) - {203} == set(texts)
     assert all(r.lossless for r in found.values())
+
+
+def test_empty_tables(spark, docs, tmp_path):
+    docs([]).drop("score", "kept").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

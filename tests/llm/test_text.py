@@ -164,6 +164,7 @@ def test_quality_on_held_out_texts(spark, docs, odd_docs):
     scored = quality.score(docs(rows), quality.train(docs(rows), labels, ~quality.held_out())).select("row.doc_id", "score").collect()
     assert all((r.score >= 0.7) == r.doc_id % 2 for r in scored)
     assert quality.keep_good(docs(rows), labels).columns == docs([]).columns
+    assert quality.keep_good(docs(rows), labels.limit(0)).count() == len(rows)
     model = quality.train(odd_docs, labels)
     assert all(0 <= r.score <= 1 for r in quality.score(odd_docs, model).collect())
     assert {r.score for r in quality.score(odd_docs, quality.train(docs([]), labels)).collect()} == {0.5}
