@@ -8,9 +8,9 @@ versions, and a batch replaces the older one, so a crash leaves the newer one wh
 double-counts rows. Readers scan current rows only, however long the stream has run.
 
 Campaigns depend on row order, so a late row can split or join campaigns already published.
-Their sink keeps every arrived row, partitioned by schedule, and per micro-batch relabels each
+Their sink keeps every arrived row, and per micro-batch relabels each
 touched (run, machine) schedule from the last stored campaign ahead of the batch's earliest new
-row, replacing only those schedules' partitions of the campaign table.
+row, replacing only those schedules' hash buckets of the campaign table.
 """
 
 from __future__ import annotations
@@ -192,89 +192,60 @@ CAMPAIGN_STREAM_COLS = ("run", "work_center", "sequence", "item_number", "starti
 CAMPAIGN_STREAM_SCHEMA = ("run string, work_center string, sequence long, item_number string, starting_date date, "
                           "starting_hour string, ending_date date, ending_hour string, demand double, "
                           "production double, hours double")
+CAMPAIGN_STORE_SCHEMA = f"{CAMPAIGN_STREAM_SCHEMA}, first_row long"
 
 
 class CampaignSink:
     """``foreachBatch`` sink that keeps campaigns current as extrusion rows arrive.
 
-    Each batch's rows go to ``out/rows``, partitioned by (run, machine, batch). New rows cannot
+    Each batch's rows go to ``out/rows/_batch=<batch>``. New rows cannot
     move a campaign boundary that lies before the last stored campaign starting ahead of the
     earliest of them, so per touched schedule only the rows from that campaign's start on are
-    relabelled; earlier campaigns are kept as stored. The touched schedules and the position
-    (sequence, source order) to relabel from go to ``out/touched``, partitioned by batch. When no
-    stored campaign starts ahead of the new rows (a schedule's first batch, or a late row before
-    all others) the whole schedule is relabelled. A late row inside or next to a campaign
-    therefore revises, splits or merges it.
-
-    Only the touched schedules' row and campaign folders are read where Spark broadcasts the touched
-    keys, which it decides by their size (dynamic partition pruning skips the others). The schedules' new
-    campaign sets are staged under ``out/staging`` (reused by every batch) and then replace their partitions of
-    ``out/campaigns``; other schedules keep theirs. A replayed batch rewrites the same folders,
-    and it relabels a schedule whose partition was lost whole, so a restart from the checkpoint
-    neither loses nor repeats rows.
+    relabelled; earlier campaigns are kept as stored. When no stored campaign starts ahead of the new rows
+    (a schedule's first batch, or a late row before all others) the whole schedule is relabelled.
+    A late row inside or next to a campaign therefore revises, splits or merges it.
+
+    Campaigns lie in ``out/campaigns`` in hash buckets of their schedules, in two versions like those of
+    :class:`KeyedUpsertSink`. A batch rewrites the buckets of the schedules that it touches, so the number of folders doesn't depend
+    on the number of schedules, and a restart from the checkpoint neither loses nor repeats rows.
     """
 
-    def __init__(self, out_dir: str, cfg: PlanningConfig = DEFAULT_CONFIG):
+    def __init__(self, out_dir: str, cfg: PlanningConfig = DEFAULT_CONFIG, buckets: int = 32):
         self.out = out_dir.rstrip("/")
         self.cfg = cfg
-
-    def _layout(self) -> list:
-        # One writer per schedule and sequence range: a schedule folder gets one file per range
-        # instead of one per task, and a schedule with very many rows is still written by many tasks.
-        return ["run", "work_center", F.floor(F.col("sequence") / F.lit(self.cfg.sequence_bucket))]
-
-    def _read(self, spark: SparkSession, name: str, schema) -> DataFrame | None:
-        try:
-            return spark.read.schema(schema).parquet(f"{self.out}/{name}")
-        except AnalysisException:  # nothing stored yet
-            return None
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():  # nothing arrived, so no schedule changed
             return
-        spark = batch.sparkSession
-        keys = ["run", "work_center"]
-        rows = clean_extrusion(batch, keep_src_ord=True).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-        row_schema = rows.schema
-        (rows.repartition(*self._layout()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run", "work_center", BATCH_COL).parquet(f"{self.out}/rows"))
-        this_batch = F.col(BATCH_COL) == batch_id
-        stored_rows = self._read(spark, "rows", row_schema)
-        new_pos = stored_rows.filter(this_batch).groupBy(*keys, BATCH_COL).agg(
-            F.min(F.struct("sequence", "src_ord")).alias("_new"))
-        camp_schema = f"{CAMPAIGN_STREAM_SCHEMA}, first_row long"
-        stored = self._read(spark, "campaigns", camp_schema)
-        # A campaign's start and a row's position compare as (sequence, source order).
-        start = F.struct(F.col("sequence").alias("sequence"), F.col("first_row").alias("src_ord"))
-        pos_type = "struct<sequence:bigint,src_ord:bigint>"
-        if stored is None:
-            bounds = new_pos.withColumn("_from", F.lit(None).cast(pos_type))
-        else:
-            starts = stored.join(new_pos, keys, "inner").filter(start < F.col("_new")).groupBy(
-                *keys).agg(F.max(start).alias("_from"))
-            bounds = new_pos.join(starts, keys, "left")
-        (bounds.select(*keys, "_from", BATCH_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COL).parquet(f"{self.out}/touched"))
-        # Read back through the batch filter: a filtered build side lets Spark prune the row and
-        # campaign partitions of untouched schedules at run time.
-        touched = self._read(spark, "touched", f"run string, work_center string, _from {pos_type}, {BATCH_COL} long").filter(
-            this_batch).drop(BATCH_COL)
-
-        redo_rows = stored_rows.drop(BATCH_COL).join(touched, keys, "inner").filter(
-            F.col("_from").isNull() | (F.struct(F.col("sequence"), F.col("src_ord")) >= F.col("_from"))
-        ).drop("_from")
-        redone = campaigns_from_rows(redo_rows, None, self.cfg, keep_first_row=True).select(
-            *CAMPAIGN_STREAM_COLS, "first_row")
-        if stored is None:
-            kept = spark.createDataFrame([], camp_schema)
-        else:
-            kept = stored.join(touched, keys, "inner").filter(
-                F.col("_from").isNotNull() & (start < F.col("_from"))).select(*CAMPAIGN_STREAM_COLS, "first_row")
-        staging = f"{self.out}/staging"
-        kept.unionByName(redone).write.mode("overwrite").parquet(staging)
-        (spark.read.schema(camp_schema).parquet(staging).repartition(*self._layout())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run", "work_center").parquet(f"{self.out}/campaigns"))
+        spark, keys = batch.sparkSession, ["run", "work_center"]
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
+        rows = clean_extrusion(batch, keep_src_ord=True).withColumn("_bucket", bucket)
+        # In order of their buckets, so that later batches skip what they don't need.
+        rows.sortWithinPartitions("_bucket").write.mode("overwrite").parquet(f"{self.out}/rows/{BATCH_COL}={batch_id}")
+        arrived = spark.read.schema(rows.schema).parquet(f"{self.out}/rows")
+        new = spark.read.schema(rows.schema).parquet(f"{self.out}/rows/{BATCH_COL}={batch_id}").groupBy(*keys, "_bucket").agg(
+            F.min(F.struct("sequence", "src_ord")).alias("_new")).persist()
+        try:
+            touched = [r[0] for r in new.select("_bucket").distinct().collect()]
+            # A version of this batch itself is left from an attempt that failed.
+            slots = {b: slot for b, slot in current_slots(spark, f"{self.out}/campaigns", before=batch_id).items() if b in touched}
+            stored = (read_slots(spark, f"{self.out}/campaigns", CAMPAIGN_STORE_SCHEMA, slots) if slots
+                      else spark.createDataFrame([], CAMPAIGN_STORE_SCHEMA)).select(*CAMPAIGN_STREAM_COLS, "first_row")
+            # A campaign's start and a row's position compare as (sequence, source order).
+            start = F.struct(F.col("sequence").alias("sequence"), F.col("first_row").alias("src_ord"))
+            starts = stored.join(new, keys).filter(start < F.col("_new")).groupBy(*keys).agg(F.max(start).alias("_from"))
+            bounds = new.join(starts, keys, "left").select(*keys, "_from", F.lit(True).alias("_touched"))
+            redo = arrived.filter(F.col("_bucket").isin(touched)).join(bounds, keys).filter(
+                F.col("_from").isNull() | (F.struct("sequence", "src_ord") >= F.col("_from"))).drop("_bucket", "_from", "_touched")
+            redone = campaigns_from_rows(redo, None, self.cfg, keep_first_row=True).select(*CAMPAIGN_STREAM_COLS, "first_row")
+            kept = stored.join(bounds, keys, "left").filter(F.col("_touched").isNull() | (start < F.col("_from"))).select(*redone.columns)
+            kept.unionByName(redone).withColumns({BATCH_COL: F.lit(batch_id).cast("long"), "_bucket": bucket}).withColumn(
+                "_slot", F.when(F.col("_bucket").isin([b for b, slot in slots.items() if slot == 0]), 1).otherwise(0)).hint(
+                "rebalance", "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "_slot", "_bucket").parquet(f"{self.out}/campaigns")
+        finally:
+            new.unpersist()
 
 
 def start_campaigns(schedule_rows: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -287,9 +258,4 @@ def start_campaigns(schedule_rows: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def read_campaigns(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current campaigns of every schedule the stream has seen."""
-    path = f"{out_dir.rstrip('/')}/campaigns"
-    try:
-        camps = spark.read.schema(CAMPAIGN_STREAM_SCHEMA).parquet(path)
-    except AnalysisException:  # no batch has published yet
-        return spark.createDataFrame([], CAMPAIGN_STREAM_SCHEMA)
-    return camps.select(*CAMPAIGN_STREAM_COLS)
+    return read_latest(spark, f"{out_dir.rstrip('/')}/campaigns", CAMPAIGN_STREAM_SCHEMA)

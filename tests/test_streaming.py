@@ -120,3 +120,17 @@ def test_sink_keeps_current_rows_in_a_fixed_number_of_folders(spark, tmp_path):
         found = inc.read_latest(spark, path, schema).collect()
         assert len(found) == len(expected) and {(r.k, r.day): r.total for r in found} == expected
     assert len(list((tmp_path / "t").glob("_slot=*/_bucket=*"))) <= 8
+
+
+def test_campaign_folders_do_not_grow_with_schedules(spark, tmp_path):
+    """Many schedules, a late row and a batch that comes twice."""
+    rows = [(k, "1", f"EX-{k % 80}", "EX", "PLANT A1", "20001", "AB"[k // 80 % 2], 10 * k, "2021-07-01", "01:00:00", "2021-07-01", "02:00:00",
+             100.0, float(k), 1.0, "missing", "P1") for k in range(320)]
+    late = [(999, "1", "EX-3", "EX", "PLANT A1", "20001", "A", 100, *rows[0][8:])]
+    sink = inc.CampaignSink(str(tmp_path / "out"), buckets=8)
+    for batch_id, part in enumerate((rows[:200], rows[200:], late, late)):
+        sink(_schedule(spark, part), min(batch_id, 2))
+    whole = rep.campaigns_from_rows(rep.clean_extrusion(_schedule(spark, rows + late), keep_src_ord=True), None)
+    got = sorted(tuple(r) for r in inc.read_campaigns(spark, str(tmp_path / "out")).collect())
+    assert got == sorted(tuple(r) for r in whole.select(*inc.CAMPAIGN_STREAM_COLS).collect())
+    assert sum(p.is_dir() for p in (tmp_path / "out").rglob("*")) <= 2 + 3 + 2 + 2 * 8
