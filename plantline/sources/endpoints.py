@@ -155,9 +155,8 @@ def read_endpoint_tables(spark: SparkSession, urls: dict[str, str], staging: str
     All URLs are read by a single scan with one partition per URL, so the fetches run at the same
     time on different executors, and each URL is fetched once: the text rows are landed in
     ``staging`` (a new folder under the shared work folder by default) and every table is typed
-    from there.
+    from there. A fetch writes its rows as they come, one table to a file, without sorting them into folders.
     """
-    from plantline.functions.exprs import recode
     from plantline.session import scratch_path
 
     _register(spark)
@@ -171,12 +170,11 @@ def read_endpoint_tables(spark: SparkSession, urls: dict[str, str], staging: str
                         + [StructField(f, StringType()) for f in fields])
     raw = spark.read.format(FORMAT).schema(schema).option("urls", json.dumps([urls[t] for t in names])).load()
     staging = staging or scratch_path(spark, "endpoint-extracts")
-    raw.withColumn("_table", recode("_url", {u: t for t, u in urls.items()})).write.mode("overwrite").partitionBy(
-        "_table").parquet(staging)
-    landed = spark.read.schema(StructType(schema.fields + [StructField("_table", StringType())])).parquet(staging)
+    raw.write.mode("overwrite").parquet(staging)
+    landed = spark.read.schema(schema).parquet(staging)
     out = {}
     for t in names:
-        part = landed.filter(F.col("_table") == t)
+        part = landed.filter(F.col("_url") == urls[t])
         own = TABLES[t].fields
         if "src_ord" in TABLES[t].names:
             order = F.coalesce(F.col("src_ord"), F.col("_pos").cast("string"))

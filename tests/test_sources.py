@@ -175,3 +175,14 @@ def test_arrays_are_parsed_as_they_arrive(size):
             list(parse_array([bad[i:i + size].encode() for i in range(0, len(bad), size)]))
     endless = itertools.chain([b"["], itertools.repeat(b'{"a": 1}, '))
     assert len(list(itertools.islice(parse_array(endless), 1000))) == 1000, "records come before the array ends"
+
+
+def test_fetched_tables_are_stored_as_they_come(spark, tmp_path):
+    # Made-up extract records for the test.
+    urls = {}
+    for name, n in (("inventory", 4), ("bom", 7)):
+        (tmp_path / f"{name}.json").write_text(json.dumps([{"item_number": f"{name}{i}"} for i in range(n)]))
+        urls[name] = f"file://{tmp_path}/{name}.json"
+    got = read_endpoint_tables(spark, urls, staging=str(tmp_path / "stage"))
+    assert {name: df.filter(F.col("item_number").startswith(name)).count() for name, df in got.items()} == {"inventory": 4, "bom": 7}
+    assert len(list((tmp_path / "stage").glob("*.parquet"))) == 2  # one file a fetch, not sorted into folders
