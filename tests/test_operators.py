@@ -7,6 +7,7 @@ one partition key holds most of the rows.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import random
 
 import pytest
@@ -259,3 +260,13 @@ def test_multiset_overlap_counts_multiplicity(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k long, v string")
     b = spark.createDataFrame([(1, None), (2, "x"), (2, "x"), (3, "y")], "k long, v string")
     assert multiset_overlap(a, b).first().matching == 2
+
+
+def test_multiset_overlap_compares_every_value_and_shuffles_once(spark):
+    schema = "x double, v string, w string, d decimal(9,2), l array<string>"
+    one = decimal.Decimal(1)
+    a = spark.createDataFrame([(0.0, "a", None, one, ["p"]), (float("nan"), "1:a", "", one, None), (1.0, None, "a", one, ["p, q"])], schema)
+    b = spark.createDataFrame([(-0.0, "a", None, one, ["p"]), (float("nan"), "1:a", "", one, None), (1.0, "a", None, one, ["p", "q"])], schema)
+    both = multiset_overlap(a, b)
+    assert both.first().matching == 2
+    assert both._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
