@@ -186,3 +186,10 @@ def test_fetched_tables_are_stored_as_they_come(spark, tmp_path):
     got = read_endpoint_tables(spark, urls, staging=str(tmp_path / "stage"))
     assert {name: df.filter(F.col("item_number").startswith(name)).count() for name, df in got.items()} == {"inventory": 4, "bom": 7}
     assert len(list((tmp_path / "stage").glob("*.parquet"))) == 2  # one file a fetch, not sorted into folders
+
+
+def test_slices_have_few_files_however_many_tasks_write(spark, tmp_path):
+    rows = spark.range(0, 2000, 1, 16).selectExpr("id", "date'2026-06-01' as process_date", "cast(id % 40 as string) as run")
+    back = replace_slices(rows, str(tmp_path / "t"))
+    assert back.count() == 2000 and back.select("run").distinct().count() == 40
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) == 40
