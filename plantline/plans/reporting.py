@@ -36,8 +36,8 @@ from plantline.plans.planning import (
     shared_checks,
     stock_pounds,
 )
-from plantline.session import scratch_path, shared_dir
-from plantline.sources.stores import replace_slices
+from plantline.session import scratch_path
+from plantline.sources.stores import computed_once, replace_slices
 from plantline.tables import Tables
 
 EXTRUSION_COLS = (
@@ -269,8 +269,7 @@ def assigned_campaigns(t: Tables, cfg: PlanningConfig = DEFAULT_CONFIG, process_
     """Campaigns matched to the open intermediate order nearest in size."""
     # Campaigns come from the largest table through ordered scans; keep one computed copy for
     # the several branches of the nearest-size match.
-    shared_dir(t.spark)
-    camps = campaigns(t, cfg, process_date, run, chk).checkpoint()
+    camps = computed_once(campaigns(t, cfg, process_date, run, chk), "campaigns")
     orders = open_work_orders_published(t, cfg, process_date, run)
     return assign_work_orders(camps, orders, cfg)
 
