@@ -10,6 +10,7 @@ from plantline.config import DEFAULT_CONFIG, PlanningConfig
 from plantline.functions.exprs import recode
 from plantline.operators.graph import flow_down
 from plantline.plans.planning import DemandCheck, extrusion_rates, item_attributes, packing_rates
+from plantline.sources.stores import computed_once
 from plantline.tables import Tables
 
 
@@ -100,8 +101,10 @@ def attainment_model(t: Tables, test_fraction: float = 0.2, optimism: float = 0.
         sums = train.groupBy(key).agg(F.sum("attained").alias("_attained"), F.sum("planned").alias("_planned"))
         others = [F.coalesce(F.col(f"_{c}") - F.when(learned, F.col(c)).otherwise(0.0), F.lit(0.0)) for c in ("attained", "planned")]
         ratio = F.try_divide(others[0] + typical * overall, others[1] + typical)
-        df = df.join(sums, key, "left").withColumn(
+        # Machines are few, so only the items' totals need the rows to be dealt out.
+        df = df.join(F.broadcast(sums) if key == "machine" else sums, key, "left").withColumn(
             f"_by_{key}", F.col("planned") * F.coalesce(ratio, F.lit(overall))).drop("_attained", "_planned")
+    df = computed_once(df, "attainment-features")  # read by the fit and by the scoring
     stages = [
         VectorAssembler(inputCols=["planned", "hours", "_by_machine", "_by_item_number"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="attained", predictionCol="predicted", regParam=1e-3),

@@ -179,3 +179,9 @@ def test_campaign_size_quantiles_are_near_their_ranks(spark, data_dir):
         for value, share in ((r.p50, 0.5), (r.p90, 0.9)):
             ranks = [i for i, v in enumerate(values, 1) if v == value]
             assert ranks and min(abs(i - share * len(values)) for i in ranks) <= 0.01 * len(values) + 1
+
+
+def test_attainment_features_are_joined_once(spark, data_dir):
+    """Fit and scoring read stored features, so the result's own plan joins and shuffles nothing."""
+    plan = analytics.attainment_model(Tables(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
