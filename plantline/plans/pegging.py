@@ -67,7 +67,7 @@ def outage_delays(t: Tables, outage_hours: float = 24.0) -> DataFrame:
     machine, order = ["run", "machine"], ["start", "src_ord"]
     rows = t.schedule_bulk.withColumns({"first_day": text_date("starting"), "last_day": text_date("ending")}).select(
         *machine, "src_ord", at_hour("first_day", "starting_hour").alias("start"), at_hour("last_day", "ending_hour").alias("end"))
-    rows = next_in_order(rows.filter("end >= start"), machine, order, ["start"], "following")
+    rows = next_in_order(rows.filter("end >= start"), machine, order, ["start"], "following", keep_slices=True)
     idle = F.greatest(F.coalesce(seconds_between("end", "following.start"), F.lit(0)), F.lit(0))
     made_up = running_total(rows.withColumn("idle", idle), machine, order, "idle", "total")
     return made_up.select(*machine, "src_ord", F.greatest(

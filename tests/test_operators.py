@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from plantline.functions.exprs import round_even, text_date, week_label, week_start
 from plantline.operators.intervals import split_by_day
 from plantline.operators.keyed import first_per_key, multiset_overlap, share_of_total
-from plantline.operators.ordered import collapse_runs, in_slices, label_runs, nearest_match, next_in_order
+from plantline.operators.ordered import collapse_runs, in_slices, label_runs, nearest_match, next_in_order, running_total
 from plantline.operators.sets import fill_report_nulls
+from plantline.plans.reporting import at_hour
 
 
 def _schedule_rows(seed: int = 3, n: int = 400, repeated: int = 150):
@@ -270,3 +271,17 @@ def test_multiset_overlap_compares_every_value_and_shuffles_once(spark):
     both = multiset_overlap(a, b)
     assert both.first().matching == 2
     assert both._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_scans_in_the_same_order_share_their_slices(spark):
+    df = spark.createDataFrame([("m", k, k % 5) for k in range(50)], "m string, k long, v long")
+    following = next_in_order(df, ["m"], ["k"], ["v"], "n", slices=4, keep_slices=True)
+    got = running_total(following.withColumn("up", F.coalesce("n.v", F.lit(0))), ["m"], ["k"], "up").collect()
+    assert {r.k: r.total for r in got} == {k: sum(j % 5 for j in range(1, min(k + 1, 49) + 1)) for k in range(50)}
+
+
+def test_at_hour_takes_valid_times_only(spark):
+    day = dt.date(2026, 2, 28)
+    times = {"23:59:59": dt.datetime(2026, 2, 28, 23, 59, 59), "00:00:00": dt.datetime(2026, 2, 28), "24:00:00": None, "12:60:00": None, "1:00:00": None, None: None}
+    got = spark.createDataFrame([(day, h) for h in times], "d date, h string").select("h", at_hour("d", "h").alias("t")).collect()
+    assert {r.h: r.t for r in got} == times
