@@ -138,7 +138,7 @@ def publish_tables(t: Tables, save: Callable[[str, DataFrame, str], DataFrame],
         .withColumn("_e", rep.at_hour("ending_date", "ending_hour")),
         "_s", "_e").select(*rep.UNIFIED_COLS)
     daily = save("daily_facts", daily, run)
-    camps = rep.campaigns(t, cfg, process_date, run, chk)
+    camps = computed_once(rep.campaigns(t, cfg, process_date, run, chk), "campaigns")
     assigned = save("assigned_campaigns", rep.assign_work_orders(camps, orders, cfg), run)
     return {"open_work_orders_published": orders, "unified_facts": unified, "daily_facts": daily, "assigned_campaigns": assigned}
 
